@@ -34,8 +34,8 @@ def _first_line() -> Column:
     return F.struct("upload_id", "line_no", "emp_code", "position_name", "branch_name")
 
 
-def receipt_employee_rows(typed: DataFrame) -> DataFrame:
-    """Step 1: one row per (receipt, employee), NULL names included."""
+def receipt_employee_rows(typed: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
+    """Step 1: one row per (key, receipt, employee), NULL names included."""
     aggs = [F.bool_or("real_item").alias("real_any")]
     for part in _PARTS:
         cond = _part(part)
@@ -49,19 +49,19 @@ def receipt_employee_rows(typed: DataFrame) -> DataFrame:
             aggs.append(F.bool_or(c).alias(f"has_{part}_{ch}"))
         for i, s in enumerate(SHIFTS):
             aggs.append(F.count_if(cond & (F.col("shift") == s)).alias(f"shift_{part}_{i}"))
-    return typed.groupBy(*RECEIPT_KEY, F.col("full_name").alias("emp_name")).agg(*aggs)
+    return typed.groupBy(*key, *RECEIPT_KEY, F.col("full_name").alias("emp_name")).agg(*aggs)
 
 
 def _zero(c: Column, dtype: str = "decimal(18,4)") -> Column:
     return F.coalesce(c, F.lit(0).cast(dtype))
 
 
-def resolve_receipts(rows: DataFrame) -> DataFrame:
+def resolve_receipts(rows: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     """Step 2: kept and excluded quantities of each (receipt, employee) row."""
-    w = Window.partitionBy(*RECEIPT_KEY)
+    w = Window.partitionBy(*key, *RECEIPT_KEY)
     r = rows.withColumn("has_real", F.bool_or("real_any").over(w))
     keep_f = F.col("has_real")
-    cols = [*RECEIPT_KEY, "emp_name"]
+    cols = [*key, *RECEIPT_KEY, "emp_name"]
     sel = [F.col(c) for c in cols]
     for ch in CHANNELS:
         sel.append((_zero(F.col(f"sales_a_{ch}")) + F.when(keep_f, _zero(F.col(f"sales_f_{ch}")))
@@ -83,14 +83,14 @@ def resolve_receipts(rows: DataFrame) -> DataFrame:
     return r.select(*sel)
 
 
-def employee_activity(typed: DataFrame) -> DataFrame:
+def employee_activity(typed: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     """Step 3: one row per employee with kept lines; NULL names are never scored.
 
     Columns: emp_name, first (upload_id, line_no, raw code, raw title, raw
     branch of the first kept line), working_days, per channel sales / units /
     receipts, the main shift and the excluded totals.
     """
-    rows = resolve_receipts(receipt_employee_rows(typed)).filter(F.col("emp_name").isNotNull())
+    rows = resolve_receipts(receipt_employee_rows(typed, key), key).filter(F.col("emp_name").isNotNull())
     aggs = [F.min("first_kept").alias("first"),
             F.size(F.collect_set(F.when(F.col("kept_lines") > 0, F.col("sale_date")))).alias("days"),
             F.sum("kept_lines").alias("kept_lines"),
@@ -102,7 +102,7 @@ def employee_activity(typed: DataFrame) -> DataFrame:
                  F.sum(f"units_{ch}").alias(f"units_{ch}"),
                  F.count_if(f"has_{ch}").alias(f"receipts_{ch}")]
     aggs += [F.sum(f"shift_{i}").alias(f"shift_{i}") for i in range(len(SHIFTS))]
-    emp = rows.groupBy("emp_name").agg(*aggs).filter(F.col("first").isNotNull())
+    emp = rows.groupBy(*key, "emp_name").agg(*aggs).filter(F.col("first").isNotNull())
     # Most lines wins; among equal counts the alphabetically first shift, which
     # carries the larger priority number in this struct comparison.
     best = F.greatest(*[F.struct(F.col(f"shift_{i}").alias("n"), F.lit(len(SHIFTS) - i).alias("p"),
@@ -112,7 +112,7 @@ def employee_activity(typed: DataFrame) -> DataFrame:
                .withColumn("shift_lines", best["n"]))
 
 
-def channel_rows(activity: DataFrame) -> DataFrame:
+def channel_rows(activity: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     """Four rows per employee, one per channel, with the rates that tiers score.
 
     Generated with ``inline`` from the employee row, so the output keeps the
@@ -133,4 +133,4 @@ def channel_rows(activity: DataFrame) -> DataFrame:
             F.when(rec > 0, sales.cast("double") / rec).otherwise(0.0).alias("avg_receipt"),
             F.when(rec > 0, units.cast("double") / rec).otherwise(0.0).alias("units_per_receipt"),
         ))
-    return activity.select("emp_name", F.inline(F.array(*structs)))
+    return activity.select(*key, "emp_name", F.inline(F.array(*structs)))

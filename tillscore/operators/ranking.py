@@ -1,10 +1,12 @@
 """Consecutive 1-based positions over a total order, without a single-partition window.
 
-``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the rows are range-partitioned on the sort keys and sorted within each
-partition; ``monotonically_increasing_id`` then carries (partition, offset in
-partition).  A per-partition row count, one row per partition and therefore
-broadcast safely, gives each partition its starting position.
+``row_number()`` over an unpartitioned window (or one partitioned by a key with
+few values) moves whole groups into one task.  Instead the rows are
+range-partitioned on (group, sort keys) and sorted within each partition;
+``monotonically_increasing_id`` then carries (partition, offset in partition).
+A count per (partition, group), a table of at most partitions × groups rows and
+therefore broadcast safely, gives each group's rows in each partition their
+starting position.
 
 The range exchange uses an explicit partition count, which adaptive execution
 never coalesces, so both reads of the exchange see the same partitions.
@@ -19,23 +21,28 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
-    """Adds ``name``: the 1-based position of each row in ``order``.
+                  group: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: the 1-based position of each row in ``order`` within its ``group``.
 
-    ``order`` must be a total order (end it with a unique key) for positions to be
-    deterministic across retries.
+    ``order`` must be a total order within a group (end it with a unique key) for
+    positions to be deterministic across retries.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc() for g in group] + list(order)
     mid = "__mid"
-    sorted_df = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    sorted_df = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                  .withColumn(mid, F.monotonically_increasing_id()))
-    part = F.shiftright(F.col(mid), 33)
-    with_part = sorted_df.withColumn("__part", part).withColumn("__idx", F.col(mid).bitwiseAND(F.lit(_LOW_BITS)))
-    counts = with_part.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: this window is over at most ``n`` rows.
-    offsets = counts.withColumn("__start", F.coalesce(F.sum("__n").over(w), F.lit(0))).select("__part", "__start")
-    out = with_part.join(F.broadcast(offsets), "__part", "inner")
-    out = out.withColumn(name, (F.col("__start") + F.col("__idx") + 1).cast("bigint"))
-    return out.drop(mid, "__part", "__idx", "__start")
+    with_part = (sorted_df.withColumn("__part", F.shiftright(F.col(mid), 33))
+                 .withColumn("__idx", F.col(mid).bitwiseAND(F.lit(_LOW_BITS))))
+    counts = with_part.groupBy("__part", *group).agg(F.count(F.lit(1)).alias("__n"),
+                                                     F.min("__idx").alias("__first"))
+    w = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # At most partitions x groups rows: small enough for any window and a broadcast.
+    offsets = counts.withColumn("__start", F.coalesce(F.sum("__n").over(w), F.lit(0)))
+    offsets = offsets.select("__part", *group, "__start", "__first")
+    cond = [with_part["__part"] == offsets["__part"]] + [with_part[g].eqNullSafe(offsets[g]) for g in group]
+    out = with_part.join(F.broadcast(offsets), cond, "inner").select(
+        with_part["*"], offsets["__start"], offsets["__first"])
+    out = out.withColumn(name, (F.col("__start") + F.col("__idx") - F.col("__first") + 1).cast("bigint"))
+    return out.drop(mid, "__part", "__idx", "__start", "__first")

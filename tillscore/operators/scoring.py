@@ -20,11 +20,11 @@ RATE_OF_METRIC = {"receipts": "daily_receipts", "sales": "daily_sales",
                   "avg_receipt": "avg_receipt", "units": "units_per_receipt"}
 
 
-def profile(activity: DataFrame) -> DataFrame:
+def profile(activity: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     """Code, job and branch of each employee's first kept line."""
     first = F.col("first")
     return activity.select(
-        "emp_name",
+        *key, "emp_name",
         P.canonical_code(first["emp_code"]).alias("emp_code"),
         P.normalize_job(first["position_name"]).alias("job_title"),
         F.coalesce(first["branch_name"], F.lit("N/A")).alias("branch"),
@@ -33,25 +33,26 @@ def profile(activity: DataFrame) -> DataFrame:
     )
 
 
-def channel_metric_values(channels: DataFrame) -> DataFrame:
-    """Long form (emp_name, category, metric, value): the 16 rates each employee is scored on."""
+def channel_metric_values(channels: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
+    """Long form (key, emp_name, category, metric, value): the 16 rates each employee is scored on."""
     structs = [F.struct(F.lit(m).alias("metric"), F.col(r).alias("value")) for m, r in RATE_OF_METRIC.items()]
-    return channels.select("emp_name", F.col("channel").alias("category"), F.inline(F.array(*structs)))
+    return channels.select(*key, "emp_name", F.col("channel").alias("category"), F.inline(F.array(*structs)))
 
 
-def channel_points(channels: DataFrame, arrays: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
+def channel_points(channels: DataFrame, arrays: DataFrame, key: tuple[str, ...] = (),
+                   rule_key: tuple[str, ...] = ()) -> DataFrame:
     """Points per employee and channel: one column per tier metric plus ``channel_pts``.
 
-    ``arrays`` holds the tier arrays of one rule set (``key`` empty) or of several
-    sets (``key`` naming the set column, which multiplies the rows by the sets).
+    ``arrays`` holds the tier arrays of one rule set (``rule_key`` empty) or of
+    several sets (``rule_key`` naming the set column, which multiplies the rows by
+    the number of sets).  ``key`` groups employees, e.g. by month.
     """
-    long = channel_metric_values(channels)
-    scored = T.score_long(long, arrays.select(*key, "category", "metric", "mode", "ceil", "rng")
-                          if key else arrays.select("category", "metric", "mode", "ceil", "rng"),
+    long = channel_metric_values(channels, key)
+    scored = T.score_long(long, arrays.select(*rule_key, "category", "metric", "mode", "ceil", "rng"),
                           ["category", "metric"])
     pts = [F.sum(F.when(F.col("metric") == m, F.col("points")).otherwise(0)).cast("bigint").alias(f"{m}_pts")
            for m in RATE_OF_METRIC]
-    out = scored.groupBy(*key, "emp_name", F.col("category").alias("channel")).agg(*pts)
+    out = scored.groupBy(*key, *rule_key, "emp_name", F.col("category").alias("channel")).agg(*pts)
     return out.withColumn("channel_pts", sum(F.col(f"{m}_pts") for m in RATE_OF_METRIC))
 
 
@@ -62,34 +63,30 @@ def channel_totals(points: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
           .alias(f"{ch.lower()}_pts") for ch in CHANNELS])
 
 
+
 def rank_scorecard(card: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``rank``: total descending, ties by the employee's first kept line in file order."""
     order = [F.col("total_score").desc(), F.col("first_upload_id").asc(), F.col("first_line_no").asc(),
              F.col("emp_name").asc()]
-    if not key:
-        return with_position(card, order, "rank")
-    # Ranking per rule set or period: a window keyed by the set, a bounded number of
-    # groups each holding one scorecard.
-    from pyspark.sql import Window
-    w = Window.partitionBy(*key).orderBy(*order)
-    return card.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    return with_position(card, order, "rank", group=key)
 
 
 def assemble(activity: DataFrame, arrays: DataFrame, extras: DataFrame | None = None,
-             key: tuple[str, ...] = ()) -> DataFrame:
+             key: tuple[str, ...] = (), rule_key: tuple[str, ...] = ()) -> DataFrame:
     """Scorecard rows from employee activity and tier arrays (not yet ranked).
 
     ``extras`` (emp_name, eval_pts, push_pts) adds evaluation and push points.
     """
-    channels = channel_rows(activity)
-    totals = channel_totals(channel_points(channels, arrays, key), key)
-    prof = profile(activity)
-    base = activity.select("emp_name", "main_shift", "working_days",
+    channels = channel_rows(activity, key)
+    totals = channel_totals(channel_points(channels, arrays, key, rule_key), (*key, *rule_key))
+    prof = profile(activity, key)
+    base = activity.select(*key, "emp_name", "main_shift", "working_days",
                            F.col("excluded_sales").cast("decimal(28,4)").alias("excluded_sales"),
                            F.col("excluded_receipts").cast("bigint").alias("excluded_receipts"))
-    card = totals.join(base, "emp_name").join(prof, "emp_name")
+    on = [*key, "emp_name"]
+    card = totals.join(base, on).join(prof, on)
     if extras is not None:
-        card = card.join(extras.select("emp_name", "eval_pts", "push_pts"), "emp_name", "left")
+        card = card.join(extras.select(*key, "emp_name", "eval_pts", "push_pts"), on, "left")
         card = (card.withColumn("eval_pts", F.coalesce("eval_pts", F.lit(0)).cast("bigint"))
                     .withColumn("push_pts", F.coalesce("push_pts", F.lit(0)).cast("bigint")))
     else:
@@ -98,18 +95,19 @@ def assemble(activity: DataFrame, arrays: DataFrame, extras: DataFrame | None =
     return card.withColumn("total_score", total.cast("bigint"))
 
 
-def score_activity(activity: DataFrame, rules: DataFrame, extras: DataFrame | None = None) -> DataFrame:
-    """Ranked scorecard of one period under one effective rule set."""
-    arrays = T.tier_arrays(rules.drop("rule_set"), key=())
-    card = rank_scorecard(assemble(activity, arrays, extras))
-    return card.select(*SCORECARD_COLUMNS, "first_upload_id", "first_line_no")
+def score_activity(activity: DataFrame, rules: DataFrame, extras: DataFrame | None = None,
+                   key: tuple[str, ...] = (), rule_key: tuple[str, ...] = ()) -> DataFrame:
+    """Ranked scorecards (one per ``key`` value and rule set) under effective rules."""
+    arrays = T.tier_arrays(rules, key=rule_key)
+    card = rank_scorecard(assemble(activity, arrays, extras, key, rule_key), (*key, *rule_key))
+    return card.select(*key, *rule_key, *SCORECARD_COLUMNS, "first_upload_id", "first_line_no")
 
 
-def score_typed_lines(typed: DataFrame, rules: DataFrame, extras_fn=None) -> DataFrame:
+def score_typed_lines(typed: DataFrame, rules: DataFrame, extras_fn=None, key: tuple[str, ...] = ()) -> DataFrame:
     """Scorecard of typed period lines; ``extras_fn(profile)`` may add evaluation and push points."""
-    activity = employee_activity(typed)
-    extras = extras_fn(profile(activity)) if extras_fn is not None else None
-    return score_activity(activity, rules, extras)
+    activity = employee_activity(typed, key)
+    extras = extras_fn(profile(activity, key)) if extras_fn is not None else None
+    return score_activity(activity, rules, extras, key)
 
 
 # ---------------------------------------------------------------- side sheets

@@ -30,7 +30,8 @@ def stored_tiers(tier_rows: DataFrame) -> DataFrame:
             .dropDuplicates(["rule_set", *RULE_KEY]))
 
 
-def merge_over_defaults(sets: DataFrame, defaults: DataFrame, set_col: str) -> DataFrame:
+def merge_over_defaults(sets: DataFrame, defaults: DataFrame, set_col: str,
+                        ids: DataFrame | None = None) -> DataFrame:
     """Tier rows of each set, with defaults for the known categories a set lacks.
 
     A category present in a set replaces the default category whole.  Missing
@@ -38,7 +39,7 @@ def merge_over_defaults(sets: DataFrame, defaults: DataFrame, set_col: str) -> D
     anti join, so no cross product is formed.
     """
     present = sets.select(set_col, "category").distinct()
-    ids = sets.select(set_col).distinct()
+    ids = sets.select(set_col).distinct() if ids is None else ids.select(set_col).distinct()
     wanted = ids.select(set_col, F.explode(F.array(*[F.lit(c) for c in CATEGORIES])).alias("category"))
     missing = wanted.join(present, [set_col, "category"], "left_anti")
     filled = missing.join(defaults, "category", "inner")

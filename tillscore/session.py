@@ -20,8 +20,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     if master:
         builder = builder.master(master)
     parts = shuffle_partitions or int(os.environ.get("TILLSCORE_SHUFFLE_PARTITIONS", "8"))
+    memory = os.environ.get("TILLSCORE_DRIVER_MEMORY", "16g")
     builder = (
         builder.config("spark.sql.shuffle.partitions", str(parts))
+        .config("spark.driver.memory", memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
