@@ -107,9 +107,8 @@ def employee_activity(typed: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     # carries the larger priority number in this struct comparison.
     best = F.greatest(*[F.struct(F.col(f"shift_{i}").alias("n"), F.lit(len(SHIFTS) - i).alias("p"),
                                  F.lit(s).alias("s")) for i, s in enumerate(SHIFTS)])
-    return (emp.withColumn("working_days", F.greatest(F.col("days").cast("bigint"), F.lit(1).cast("bigint")))
-               .withColumn("main_shift", best["s"])
-               .withColumn("shift_lines", best["n"]))
+    return emp.select("*", F.greatest(F.col("days").cast("bigint"), F.lit(1).cast("bigint")).alias("working_days"),
+                      best["s"].alias("main_shift"), best["n"].alias("shift_lines"))
 
 
 def channel_rows(activity: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:

@@ -41,7 +41,8 @@ def period_predicate(start: str | dt.date, end: str | dt.date, ts: Column | None
 def with_sale_time(lines: DataFrame) -> DataFrame:
     """Adds ``sale_ts`` and replaces the text ``sale_date`` by its calendar day."""
     ts = P.sale_timestamp("sale_date")
-    return lines.withColumn("sale_ts", ts).withColumn("sale_date", F.to_date("sale_ts"))
+    others = [F.col(c) for c in lines.columns if c != "sale_date"]
+    return lines.select(*others, ts.alias("sale_ts"), F.to_date(ts).alias("sale_date"))
 
 
 def period_lines(pos_lines: DataFrame, sales_uploads: DataFrame, start, end,
@@ -57,19 +58,17 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     Expects ``sale_date`` already converted to a day (``with_sale_time``).
     """
     grp = P.customer_group_key("customer_group")
-    flags = P.channel_flags(F.col("grp"))
-    out = (lines
-           .withColumn("price", P.line_price("sales_price"))
-           .withColumn("qty", P.line_qty("quantity"))
-           .withColumn("grp", grp))
-    out = out.select(
+    flags = P.channel_flags(grp)
+    return lines.select(
         "*",
+        P.line_price("sales_price").alias("price"),
+        P.line_qty("quantity").alias("qty"),
+        grp.alias("grp"),
         *[flags[c].alias(f"in_{c.lower()}") for c in CHANNELS],
-        F.col("grp").contains("NORMAL DELIVERY").alias("normal_delivery"),
+        grp.contains("NORMAL DELIVERY").alias("normal_delivery"),
         P.is_real_item("material_desc").alias("real_item"),
         P.classify_shift("sale_hour").alias("shift"),
     )
-    return out
 
 
 def receipt_key() -> Column:

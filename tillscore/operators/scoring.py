@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions import parsing as P
 from tillscore.operators import tiers as T
-from tillscore.operators.metrics import channel_rows, employee_activity
+from tillscore.operators.metrics import employee_activity
 from tillscore.operators.period import CHANNELS
 from tillscore.operators.ranking import with_position
 
@@ -20,48 +20,70 @@ RATE_OF_METRIC = {"receipts": "daily_receipts", "sales": "daily_sales",
                   "avg_receipt": "avg_receipt", "units": "units_per_receipt"}
 
 
-def profile(activity: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
-    """Code, job and branch of each employee's first kept line."""
-    first = F.col("first")
-    return activity.select(
-        *key, "emp_name",
-        P.canonical_code(first["emp_code"]).alias("emp_code"),
-        P.normalize_job(first["position_name"]).alias("job_title"),
-        F.coalesce(first["branch_name"], F.lit("N/A")).alias("branch"),
-        first["upload_id"].alias("first_upload_id"),
-        first["line_no"].alias("first_line_no"),
-    )
+CHANNEL_PAIRS = [(ch, m) for ch in CHANNELS for m in RATE_OF_METRIC]
 
 
-def channel_metric_values(channels: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
-    """Long form (key, emp_name, category, metric, value): the 16 rates each employee is scored on."""
-    structs = [F.struct(F.lit(m).alias("metric"), F.col(r).alias("value")) for m, r in RATE_OF_METRIC.items()]
-    return channels.select(*key, "emp_name", F.col("channel").alias("category"), F.inline(F.array(*structs)))
+def profile_columns() -> list[Column]:
+    """Code, job and branch of the employee's first kept line (from the ``first`` struct)."""
+    first = F.col("first")
+    return [P.canonical_code(first["emp_code"]).alias("emp_code"),
+            P.normalize_job(first["position_name"]).alias("job_title"),
+            F.coalesce(first["branch_name"], F.lit("N/A")).alias("branch"),
+            first["upload_id"].alias("first_upload_id"),
+            first["line_no"].alias("first_line_no")]
 
 
-def channel_points(channels: DataFrame, arrays: DataFrame, key: tuple[str, ...] = (),
-                   rule_key: tuple[str, ...] = ()) -> DataFrame:
-    """Points per employee and channel: one column per tier metric plus ``channel_pts``.
+def profile(activity: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
+    """Code, job and branch of each employee's first kept line."""
+    return activity.select(*key, "emp_name", *profile_columns())
 
-    ``arrays`` holds the tier arrays of one rule set (``rule_key`` empty) or of
-    several sets (``rule_key`` naming the set column, which multiplies the rows by
-    the number of sets).  ``key`` groups employees, e.g. by month.
-    """
-    long = channel_metric_values(channels, key)
-    scored = T.score_long(long, arrays.select(*rule_key, "category", "metric", "mode", "ceil", "rng"),
-                          ["category", "metric"])
-    pts = [F.sum(F.when(F.col("metric") == m, F.col("points")).otherwise(0)).cast("bigint").alias(f"{m}_pts")
-           for m in RATE_OF_METRIC]
-    out = scored.groupBy(*key, *rule_key, "emp_name", F.col("category").alias("channel")).agg(*pts)
-    return out.withColumn("channel_pts", sum(F.col(f"{m}_pts") for m in RATE_OF_METRIC))
+
+def rate_columns(ch: str) -> dict[str, Column]:
+    """The per-day and per-receipt rates of one channel that tiers score."""
+    wd = F.col("working_days")
+    sales, units, rec = F.col(f"sales_{ch}"), F.col(f"units_{ch}"), F.col(f"receipts_{ch}")
+    return {"daily_receipts": rec.cast("double") / wd,
+            "daily_sales": sales.cast("double") / wd,
+            "avg_receipt": F.when(rec > 0, sales.cast("double") / rec).otherwise(0.0),
+            "units_per_receipt": F.when(rec > 0, units.cast("double") / rec).otherwise(0.0)}
 
 
-def channel_totals(points: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
-    """One row per employee with ``regular_pts`` … ``insurance_pts``."""
-    return points.groupBy(*key, "emp_name").agg(
-        *[F.sum(F.when(F.col("channel") == ch, F.col("channel_pts")).otherwise(0)).cast("bigint")
-          .alias(f"{ch.lower()}_pts") for ch in CHANNELS])
+def scored_activity(activity: DataFrame, rules: DataFrame) -> DataFrame:
+    """Employee activity with every channel rate and its points as columns.
 
+    ``activity`` carries a ``rule_set`` column; the tier side is one row per rule
+    set (``tiers.rule_rows``), joined with a broadcast, so the 16 lookups are
+    expressions of one projection: no exchange and no regrouping.
+    """
+    tiers = T.rule_rows(rules, CHANNEL_PAIRS)
+    a = activity.join(F.broadcast(tiers), "rule_set")
+    base = [F.col(c) for c in activity.columns]
+    rates = [r.alias(f"{ch}_{name}") for ch in CHANNELS for name, r in rate_columns(ch).items()]
+    a = a.select(*base, *rates, *[F.col(f"t_{ch}_{m}") for ch, m in CHANNEL_PAIRS])
+    pts = {(ch, m): T.points_of(f"{ch}_{rate}", f"t_{ch}_{m}") for ch, m in CHANNEL_PAIRS
+           for rate in [RATE_OF_METRIC[m]]}
+    totals = [sum(pts[(ch, m)] for m in RATE_OF_METRIC).alias(f"{ch.lower()}_pts") for ch in CHANNELS]
+    keep = [F.col(c) for c in activity.columns] + [F.col(f"{ch}_{r}") for ch in CHANNELS for r in RATE_OF_METRIC.values()]
+    return a.select(*keep, *[p.alias(f"{ch}_{m}_pts") for (ch, m), p in pts.items()], *totals)
+
+
+def channel_points_long(scored: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
+    """Four rows per employee: the points of each channel metric and their sum."""
+    return scored.select(*key, "emp_name", F.inline(F.array(*[F.struct(
+        F.lit(ch).alias("channel"),
+        *[F.col(f"{ch}_{m}_pts").alias(f"{m}_pts") for m in RATE_OF_METRIC],
+        F.col(f"{ch.lower()}_pts").alias("channel_pts")) for ch in CHANNELS])))
+
+
+def card_columns(key: tuple[str, ...], extras: bool) -> list[Column]:
+    pts = [F.col(f"{ch.lower()}_pts") for ch in CHANNELS]
+    ev = F.coalesce(F.col("eval_pts"), F.lit(0)).cast("bigint") if extras else F.lit(0).cast("bigint")
+    pu = F.coalesce(F.col("push_pts"), F.lit(0)).cast("bigint") if extras else F.lit(0).cast("bigint")
+    return [*[F.col(k) for k in key], F.col("emp_name"), *profile_columns(), F.col("main_shift"),
+            F.col("working_days"), *pts, ev.alias("eval_pts"), pu.alias("push_pts"),
+            (sum(pts) + ev + pu).cast("bigint").alias("total_score"),
+            F.col("excluded_sales").cast("decimal(28,4)").alias("excluded_sales"),
+            F.col("excluded_receipts").cast("bigint").alias("excluded_receipts")]
 
 
 def rank_scorecard(card: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
@@ -71,43 +93,39 @@ def rank_scorecard(card: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     return with_position(card, order, "rank", group=key)
 
 
-def assemble(activity: DataFrame, arrays: DataFrame, extras: DataFrame | None = None,
-             key: tuple[str, ...] = (), rule_key: tuple[str, ...] = ()) -> DataFrame:
-    """Scorecard rows from employee activity and tier arrays (not yet ranked).
+def unranked_card(activity: DataFrame, rules: DataFrame, rule_set: int | None = T.DEFAULT_RULE_SET,
+                  extras: DataFrame | None = None, key: tuple[str, ...] = ()) -> DataFrame:
+    """Scorecard rows before ranking.
 
-    ``extras`` (emp_name, eval_pts, push_pts) adds evaluation and push points.
+    With ``rule_set`` None, ``activity`` must already carry a ``rule_set`` column
+    (one copy of each employee per rule set to score).
     """
-    channels = channel_rows(activity, key)
-    totals = channel_totals(channel_points(channels, arrays, key, rule_key), (*key, *rule_key))
-    prof = profile(activity, key)
-    base = activity.select(*key, "emp_name", "main_shift", "working_days",
-                           F.col("excluded_sales").cast("decimal(28,4)").alias("excluded_sales"),
-                           F.col("excluded_receipts").cast("bigint").alias("excluded_receipts"))
-    on = [*key, "emp_name"]
-    card = totals.join(base, on).join(prof, on)
-    if extras is not None:
-        card = card.join(extras.select(*key, "emp_name", "eval_pts", "push_pts"), on, "left")
-        card = (card.withColumn("eval_pts", F.coalesce("eval_pts", F.lit(0)).cast("bigint"))
-                    .withColumn("push_pts", F.coalesce("push_pts", F.lit(0)).cast("bigint")))
+    if rule_set is not None:
+        activity = activity.withColumn("rule_set", F.lit(rule_set).cast("bigint"))
+        key_out = key
     else:
-        card = card.withColumn("eval_pts", F.lit(0).cast("bigint")).withColumn("push_pts", F.lit(0).cast("bigint"))
-    total = sum(F.col(f"{ch.lower()}_pts") for ch in CHANNELS) + F.col("eval_pts") + F.col("push_pts")
-    return card.withColumn("total_score", total.cast("bigint"))
+        key_out = (*key, "rule_set")
+    scored = scored_activity(activity, rules)
+    if extras is not None:
+        scored = scored.join(extras.select(*key, "emp_name", "eval_pts", "push_pts"), [*key, "emp_name"], "left")
+    return scored.select(*card_columns(key_out, extras is not None))
 
 
-def score_activity(activity: DataFrame, rules: DataFrame, extras: DataFrame | None = None,
-                   key: tuple[str, ...] = (), rule_key: tuple[str, ...] = ()) -> DataFrame:
-    """Ranked scorecards (one per ``key`` value and rule set) under effective rules."""
-    arrays = T.tier_arrays(rules, key=rule_key)
-    card = rank_scorecard(assemble(activity, arrays, extras, key, rule_key), (*key, *rule_key))
-    return card.select(*key, *rule_key, *SCORECARD_COLUMNS, "first_upload_id", "first_line_no")
+def score_activity(activity: DataFrame, rules: DataFrame, rule_set: int | None = T.DEFAULT_RULE_SET,
+                   extras: DataFrame | None = None, key: tuple[str, ...] = ()) -> DataFrame:
+    """Ranked scorecards, one per ``key`` value (and per rule set when ``rule_set`` is None)."""
+    card = unranked_card(activity, rules, rule_set, extras, key)
+    key_out = key if rule_set is not None else (*key, "rule_set")
+    card = rank_scorecard(card, key_out)
+    return card.select(*key_out, *SCORECARD_COLUMNS, "first_upload_id", "first_line_no")
 
 
-def score_typed_lines(typed: DataFrame, rules: DataFrame, extras_fn=None, key: tuple[str, ...] = ()) -> DataFrame:
+def score_typed_lines(typed: DataFrame, rules: DataFrame, rule_set: int = T.DEFAULT_RULE_SET, extras_fn=None,
+                      key: tuple[str, ...] = ()) -> DataFrame:
     """Scorecard of typed period lines; ``extras_fn(profile)`` may add evaluation and push points."""
     activity = employee_activity(typed, key)
     extras = extras_fn(profile(activity, key)) if extras_fn is not None else None
-    return score_activity(activity, rules, extras, key)
+    return score_activity(activity, rules, rule_set, extras, key)
 
 
 # ---------------------------------------------------------------- side sheets

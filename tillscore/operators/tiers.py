@@ -83,20 +83,50 @@ def tier_arrays(rules: DataFrame, key: tuple[str, ...] = ("rule_set",)) -> DataF
     )
 
 
-def tier_points(value: Column, mode: Column, ceil: Column, rng: Column) -> Column:
-    """Points of ``value`` against sorted tiers (see ``tier_arrays``).
+def tier_points_sql(value: str, mode: str, ceil: str, rng: str) -> str:
+    """SQL for the points of ``value`` against sorted tiers (see ``tier_arrays``).
 
     Negative values and metrics without tiers score 0.  Ceiling: first target
     reaching the value, else the last tier.  Range: first tier holding the value;
-    above the largest target the last tier by target; in a gap 0.
+    above the largest target the last tier by target; in a gap 0.  Written as
+    one SQL expression so that Spark parses it in a single call.
     """
-    last = F.element_at(ceil, -1)
-    ceiling = F.coalesce(F.get(F.filter(ceil, lambda t: t["target"] >= value), 0)["points"], last["points"])
-    held = F.get(F.filter(rng, lambda t: (t["lo"] <= value) & (value <= t["target"])), 0)["points"]
-    ranged = F.coalesce(held, F.when(value > last["target"], last["points"]), F.lit(0).cast("bigint"))
-    return (F.when(ceil.isNull() | (F.size(ceil) == 0) | (value < 0), F.lit(0).cast("bigint"))
-            .when(mode == "range", ranged)
-            .otherwise(ceiling))
+    last = f"element_at({ceil}, -1)"
+    ceiling = f"coalesce(get(filter({ceil}, t -> t.target >= {value}), 0).points, {last}.points)"
+    held = f"get(filter({rng}, t -> t.lo <= {value} AND {value} <= t.target), 0).points"
+    ranged = f"coalesce({held}, CASE WHEN {value} > {last}.target THEN {last}.points END, CAST(0 AS BIGINT))"
+    return (f"CASE WHEN {ceil} IS NULL OR size({ceil}) = 0 OR {value} < 0 THEN CAST(0 AS BIGINT) "
+            f"WHEN {mode} = 'range' THEN {ranged} ELSE {ceiling} END")
+
+
+def tier_points(value: str, mode: str, ceil: str, rng: str) -> Column:
+    """Points of column ``value`` against tier columns (all given by name)."""
+    return F.expr(tier_points_sql(f"`{value}`", f"`{mode}`", f"`{ceil}`", f"`{rng}`"))
+
+
+def rule_rows(rules: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """One row per rule set; column ``t_<category>_<metric>`` holds that metric's sorted tiers.
+
+    ``rules`` are effective tiers (``effective_rules``).  One aggregation builds
+    every column: the result has as many rows as there are rule sets and one
+    column per pair, a bounded configuration table, safe to broadcast next to
+    any data.  A metric without tiers gets an empty tier list and scores 0.
+    """
+    aggs = []
+    for c, m in pairs:
+        this = (F.col("category") == c) & (F.col("metric") == m)
+        ceil = F.array_sort(F.collect_list(F.when(this, F.struct("target", "tier_idx", "points"))))
+        rng = F.array_sort(F.collect_list(F.when(this, F.struct(
+            F.coalesce("lo", F.lit(0.0)).alias("lo"), "target", "tier_idx", "points"))))
+        ranged = F.bool_or(this & F.col("lo").isNotNull())
+        mode = F.when(ranged, F.lit("range")).otherwise(F.lit("ceiling"))
+        aggs.append(F.struct(mode.alias("mode"), ceil.alias("ceil"), rng.alias("rng")).alias(f"t_{c}_{m}"))
+    return rules.groupBy("rule_set").agg(*aggs)
+
+
+def points_of(value: str, tiers: str) -> Column:
+    """Points of column ``value`` against one ``rule_rows`` tier column (both by name)."""
+    return F.expr(tier_points_sql(f"`{value}`", f"`{tiers}`.mode", f"`{tiers}`.ceil", f"`{tiers}`.rng"))
 
 
 def score_long(values: DataFrame, arrays: DataFrame, on: list[str]) -> DataFrame:
@@ -106,4 +136,4 @@ def score_long(values: DataFrame, arrays: DataFrame, on: list[str]) -> DataFrame
     editor, hence the broadcast hint; a metric without tiers scores 0.
     """
     j = values.join(F.broadcast(arrays), on, "left")
-    return j.withColumn("points", tier_points(F.col("value"), F.col("mode"), F.col("ceil"), F.col("rng")))
+    return j.withColumn("points", tier_points("value", "mode", "ceil", "rng"))

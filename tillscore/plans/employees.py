@@ -46,8 +46,8 @@ def channel_metrics(spark: SparkSession, data_dir: str, start: str = PERIOD[0],
 def channel_points(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1],
                    rule_set: int = T.DEFAULT_RULE_SET) -> DataFrame:
     """Points of each employee's four channel rates and their sum per channel."""
-    arrays = T.tier_arrays(rules_of(spark, data_dir, rule_set), key=())
-    return S.channel_points(channel_rows(activity(spark, data_dir, start, end)), arrays)
+    act = activity(spark, data_dir, start, end).withColumn("rule_set", F.lit(rule_set).cast("bigint"))
+    return S.channel_points_long(S.scored_activity(act, rules_of(spark, data_dir, rule_set)))
 
 
 def excluded_stats(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
@@ -61,7 +61,7 @@ def evaluation_points(spark: SparkSession, data_dir: str, start: str = PERIOD[0]
                       rule_set: int = 3) -> DataFrame:
     """Evaluation ratings and points of each employee, matched by code then name."""
     t = Tables(spark, data_dir)
-    arrays = T.tier_arrays(rules_of(spark, data_dir, rule_set), key=())
+    arrays = T.tier_arrays(rules_of(spark, data_dir, rule_set).drop("rule_set"), key=())
     return S.evaluation_points(employee_profile(spark, data_dir, start, end), t.eval_sheet, arrays).select(
         "emp_name", "match", *T.EVALUATION_METRICS, *[f"{m}_pts" for m in T.EVALUATION_METRICS], "eval_pts")
 
@@ -70,5 +70,5 @@ def push_points(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end:
                 rule_set: int = 3) -> DataFrame:
     """Promoted-item quantity and points of each employee, by staff code."""
     t = Tables(spark, data_dir)
-    arrays = T.tier_arrays(rules_of(spark, data_dir, rule_set), key=())
+    arrays = T.tier_arrays(rules_of(spark, data_dir, rule_set).drop("rule_set"), key=())
     return S.push_points(employee_profile(spark, data_dir, start, end), t.push_sheet, arrays)

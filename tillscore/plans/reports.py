@@ -28,10 +28,10 @@ from tillscore.sources.tables import Tables
 def _scored(spark, data_dir, start=PERIOD[0], end=PERIOD[1], rule_set=T.DEFAULT_RULE_SET):
     act = activity(spark, data_dir, start, end)
     rules = rules_of(spark, data_dir, rule_set)
-    arrays = T.tier_arrays(rules, key=())
-    card = S.score_activity(act, rules)
-    channels = channel_rows(act)
-    return act, card, channels, S.channel_points(channels, arrays)
+    card = S.score_activity(act, rules, rule_set)
+    points = S.channel_points_long(S.scored_activity(act.withColumn("rule_set", F.lit(rule_set).cast("bigint")),
+                                                     rules))
+    return act, card, channel_rows(act), points
 
 
 def score_detail(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
@@ -73,9 +73,7 @@ def sort_report(spark: SparkSession, data_dir: str, column: str = "branch", asce
 
 def channel_scores(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
     """Channel points of a period per employee with code and first-line position (no rank)."""
-    act = activity(spark, data_dir, start, end)
-    arrays = T.tier_arrays(rules_of(spark, data_dir), key=())
-    return S.assemble(act, arrays)
+    return S.unranked_card(activity(spark, data_dir, start, end), rules_of(spark, data_dir))
 
 
 def compare_periods(spark: SparkSession, data_dir: str, p1: tuple[str, str] = PERIOD,
@@ -122,9 +120,12 @@ def rule_set_impact(spark: SparkSession, data_dir: str, start: str = PERIOD[0],
     The period's activity is computed once; the tier lookup joins every rule
     set's arrays, so rows multiply by the number of sets only after aggregation.
     """
-    act = activity(spark, data_dir, start, end)
     rules = T.effective_rules(Tables(spark, data_dir).tier_rows)
-    cards = S.score_activity(act, rules, rule_key=("rule_set",))
+    # The stored rule-set ids: a handful of configuration rows.
+    ids = sorted(r["rule_set"] for r in rules.select("rule_set").distinct().collect())
+    act = activity(spark, data_dir, start, end).withColumn(
+        "rule_set", F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])))
+    cards = S.score_activity(act, rules, rule_set=None)
     base = cards.filter(F.col("rule_set") == T.DEFAULT_RULE_SET).select(
         "emp_name", F.col("total_score").alias("base_total"))
     out = cards.join(base, "emp_name", "left")

@@ -43,7 +43,8 @@ def typed_period_lines(spark: SparkSession, data_dir: str, start: str, end: str,
 
 
 def rules_of(spark: SparkSession, data_dir: str, rule_set: int = T.DEFAULT_RULE_SET) -> DataFrame:
-    return T.effective_rules(Tables(spark, data_dir).tier_rows, rule_set).drop("rule_set")
+    """Effective tiers of one rule set (with its ``rule_set`` column)."""
+    return T.effective_rules(Tables(spark, data_dir).tier_rows, rule_set)
 
 
 def score_period(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1],
@@ -55,7 +56,7 @@ def score_period(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end
     ``tillscore.operators.metrics``; the rest is employee-sized.
     """
     typed = typed_period_lines(spark, data_dir, start, end)
-    card = S.score_typed_lines(typed, rules_of(spark, data_dir, rule_set))
+    card = S.score_typed_lines(typed, rules_of(spark, data_dir, rule_set), rule_set)
     return card if with_order else card.select(*S.SCORECARD_COLUMNS)
 
 
@@ -95,7 +96,8 @@ def score_period_with_extras(spark: SparkSession, data_dir: str, start: str = PE
     """
     extras, eval_sheet, push_sheet = extras_for(spark, data_dir, rule_set)
     typed = typed_period_lines(spark, data_dir, start, end)
-    card = S.score_typed_lines(typed, rules_of(spark, data_dir, rule_set), extras).select(*S.SCORECARD_COLUMNS)
+    card = S.score_typed_lines(typed, rules_of(spark, data_dir, rule_set), rule_set, extras)
+    card = card.select(*S.SCORECARD_COLUMNS)
     for name, sheet in (("evaluation", eval_sheet), ("push", push_sheet)):
         if not sheet.limit(1).count():
             if on_empty == "raise":

@@ -30,8 +30,8 @@ def upload_status(sales_uploads: DataFrame) -> DataFrame:
 
 
 def superseded_uploads(sales_uploads: DataFrame) -> DataFrame:
-    """upload_id of every upload replaced by a later one of the same file name."""
-    return upload_status(sales_uploads).filter("superseded").select("upload_id").distinct()
+    """upload_id of every upload replaced by a later one of the same file name (ids are unique)."""
+    return upload_status(sales_uploads).filter("superseded").select("upload_id")
 
 
 def current_lines(pos_lines: DataFrame, sales_uploads: DataFrame,
@@ -41,14 +41,16 @@ def current_lines(pos_lines: DataFrame, sales_uploads: DataFrame,
     Lines whose upload is missing from ``sales_uploads`` stay (an anti join keeps
     them).  ``line_filter`` is applied before de-duplication: copies are identical,
     so filtering first is equivalent and shrinks the de-duplication shuffle to the
-    lines a job needs.  De-duplication is a hash aggregate with map-side partial
-    aggregation, so a heavily repeated line collapses before it is shuffled.
+    lines a job needs.  Because rows sharing (upload_id, line_no) are identical
+    copies, de-duplication is a ``distinct`` on the whole row: a hash aggregate
+    without buffers and with map-side partial aggregation, so a heavily repeated
+    line collapses before it is shuffled.
     """
     lines = pos_lines.select(*LINE_COLUMNS)
     if line_filter is not None:
         lines = lines.filter(line_filter)
     lines = lines.join(superseded_uploads(sales_uploads), "upload_id", "left_anti")
-    return lines.dropDuplicates(list(LINE_KEY))
+    return lines.distinct()
 
 
 def upload_lines(pos_lines: DataFrame, upload_id: int | None = None) -> DataFrame:
@@ -59,4 +61,4 @@ def upload_lines(pos_lines: DataFrame, upload_id: int | None = None) -> DataFram
     lines = pos_lines.select(*LINE_COLUMNS)
     if upload_id is not None:
         lines = lines.filter(F.col("upload_id") == F.lit(upload_id))
-    return lines.dropDuplicates(list(LINE_KEY))
+    return lines.distinct()
