@@ -32,10 +32,21 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_US_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+
+
 def sale_timestamp(c: Column | str) -> Column:
-    """Sale time from export text; date-only values fall at midnight, bad text is NULL."""
+    """Sale time from export text in one of ``DATE_FORMATS``; bad text is NULL.
+
+    Date-only values fall at midnight.  The text's shape picks the format and a
+    single cast reads it (an impossible day or hour gives NULL), instead of
+    trying each format in turn: a failed format parse costs an exception per row.
+    """
     t = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in DATE_FORMATS]).cast("timestamp_ntz")
+    us = F.concat(F.substring(t, 7, 4), F.lit("-"), F.substring(t, 1, 2), F.lit("-"), F.substring(t, 4, 2))
+    return (F.when(t.rlike(_ISO_SHAPE), t.try_cast("timestamp_ntz"))
+            .when(t.rlike(_US_SHAPE), us.try_cast("timestamp_ntz")))
 
 
 def decimal_or_null(c: Column | str, strip_commas: bool = True) -> Column:

@@ -48,14 +48,14 @@ def rate_columns(ch: str) -> dict[str, Column]:
             "units_per_receipt": F.when(rec > 0, units.cast("double") / rec).otherwise(0.0)}
 
 
-def scored_activity(activity: DataFrame, rules: DataFrame) -> DataFrame:
+def scored_activity(activity: DataFrame, tier_rows: DataFrame, rule_sets: list[int]) -> DataFrame:
     """Employee activity with every channel rate and its points as columns.
 
     ``activity`` carries a ``rule_set`` column; the tier side is one row per rule
     set (``tiers.rule_rows``), joined with a broadcast, so the 16 lookups are
     expressions of one projection: no exchange and no regrouping.
     """
-    tiers = T.rule_rows(rules, CHANNEL_PAIRS)
+    tiers = T.rule_rows(tier_rows, rule_sets, CHANNEL_PAIRS)
     a = activity.join(F.broadcast(tiers), "rule_set")
     base = [F.col(c) for c in activity.columns]
     rates = [r.alias(f"{ch}_{name}") for ch in CHANNELS for name, r in rate_columns(ch).items()]
@@ -93,44 +93,48 @@ def rank_scorecard(card: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     return with_position(card, order, "rank", group=key)
 
 
-def unranked_card(activity: DataFrame, rules: DataFrame, rule_set: int | None = T.DEFAULT_RULE_SET,
+def unranked_card(activity: DataFrame, tier_rows: DataFrame, rule_set: int | list[int] = T.DEFAULT_RULE_SET,
                   extras: DataFrame | None = None, key: tuple[str, ...] = ()) -> DataFrame:
-    """Scorecard rows before ranking.
-
-    With ``rule_set`` None, ``activity`` must already carry a ``rule_set`` column
-    (one copy of each employee per rule set to score).
-    """
-    if rule_set is not None:
+    """Scorecard rows before ranking, under one rule set or (given a list) under each of them."""
+    if isinstance(rule_set, int):
         activity = activity.withColumn("rule_set", F.lit(rule_set).cast("bigint"))
-        key_out = key
+        key_out, sets = key, [rule_set]
     else:
+        sets = list(rule_set)
+        activity = activity.withColumn("rule_set", F.explode(F.array(*[F.lit(i).cast("bigint") for i in sets])))
         key_out = (*key, "rule_set")
-    scored = scored_activity(activity, rules)
+    scored = scored_activity(activity, tier_rows, sets)
     if extras is not None:
         scored = scored.join(extras.select(*key, "emp_name", "eval_pts", "push_pts"), [*key, "emp_name"], "left")
     return scored.select(*card_columns(key_out, extras is not None))
 
 
-def score_activity(activity: DataFrame, rules: DataFrame, rule_set: int | None = T.DEFAULT_RULE_SET,
+def score_activity(activity: DataFrame, tier_rows: DataFrame, rule_set: int | list[int] = T.DEFAULT_RULE_SET,
                    extras: DataFrame | None = None, key: tuple[str, ...] = ()) -> DataFrame:
-    """Ranked scorecards, one per ``key`` value (and per rule set when ``rule_set`` is None)."""
-    card = unranked_card(activity, rules, rule_set, extras, key)
-    key_out = key if rule_set is not None else (*key, "rule_set")
+    """Ranked scorecards, one per ``key`` value (and per rule set when given a list)."""
+    card = unranked_card(activity, tier_rows, rule_set, extras, key)
+    key_out = key if isinstance(rule_set, int) else (*key, "rule_set")
     card = rank_scorecard(card, key_out)
     return card.select(*key_out, *SCORECARD_COLUMNS, "first_upload_id", "first_line_no")
 
 
-def score_typed_lines(typed: DataFrame, rules: DataFrame, rule_set: int = T.DEFAULT_RULE_SET, extras_fn=None,
+def score_typed_lines(typed: DataFrame, tier_rows: DataFrame, rule_set: int = T.DEFAULT_RULE_SET, extras_fn=None,
                       key: tuple[str, ...] = ()) -> DataFrame:
     """Scorecard of typed period lines; ``extras_fn(profile)`` may add evaluation and push points."""
     activity = employee_activity(typed, key)
     extras = extras_fn(profile(activity, key)) if extras_fn is not None else None
-    return score_activity(activity, rules, rule_set, extras, key)
+    return score_activity(activity, tier_rows, rule_set, extras, key)
 
 
 # ---------------------------------------------------------------- side sheets
 
-def evaluation_points(employees: DataFrame, eval_sheet: DataFrame, arrays: DataFrame) -> DataFrame:
+def _sheet_tiers(employees: DataFrame, tier_rows: DataFrame, rule_set: int, pairs) -> DataFrame:
+    tiers = T.rule_rows(tier_rows, [rule_set], pairs)
+    return employees.withColumn("rule_set", F.lit(rule_set).cast("bigint")).join(F.broadcast(tiers), "rule_set")
+
+
+def evaluation_points(employees: DataFrame, eval_sheet: DataFrame, tier_rows: DataFrame,
+                      rule_set: int) -> DataFrame:
     """Evaluation ratings matched by canonical code, falling back to exact name.
 
     The first sheet row (smallest sheet_row) of a code, or else of a name, is the
@@ -148,22 +152,18 @@ def evaluation_points(employees: DataFrame, eval_sheet: DataFrame, arrays: DataF
     e = (employees.select("emp_name", "emp_code")
          .join(by_code, F.col("emp_code") == F.col("code"), "left")
          .join(by_name, F.col("emp_name") == F.col("name"), "left"))
-    e = e.withColumn("match", F.when(F.col("code").isNotNull(), "code")
-                     .when(F.col("name").isNotNull(), "name").otherwise("none"))
-    r = F.when(F.col("match") == "code", F.col("r_code")).when(F.col("match") == "name", F.col("r_name"))
-    e = e.select("emp_name", "match", *[F.coalesce(r[m], F.lit(0.0)).alias(m) for m in T.EVALUATION_METRICS])
-    long = e.select("emp_name", F.inline(F.array(*[
-        F.struct(F.lit("EVALUATION").alias("category"), F.lit(m).alias("metric"), F.col(m).alias("value"))
-        for m in T.EVALUATION_METRICS])))
-    scored = T.score_long(long, arrays.select("category", "metric", "mode", "ceil", "rng"), ["category", "metric"])
-    pts = scored.groupBy("emp_name").agg(*[
-        F.sum(F.when(F.col("metric") == m, F.col("points")).otherwise(0)).cast("bigint").alias(f"{m}_pts")
-        for m in T.EVALUATION_METRICS])
-    out = e.join(pts, "emp_name")
-    return out.withColumn("eval_pts", sum(F.col(f"{m}_pts") for m in T.EVALUATION_METRICS))
-
-
-def push_points(employees: DataFrame, push_sheet: DataFrame, arrays: DataFrame) -> DataFrame:
+    match = F.when(F.col("code").isNotNull(), "code").when(F.col("name").isNotNull(), "name").otherwise("none")
+    r = F.when(F.col("code").isNotNull(), F.col("r_code")).when(F.col("name").isNotNull(), F.col("r_name"))
+    e = e.select("emp_name", match.alias("match"),
+                 *[F.coalesce(r[m], F.lit(0.0)).alias(m) for m in T.EVALUATION_METRICS])
+    pairs = [("EVALUATION", m) for m in T.EVALUATION_METRICS]
+    e = _sheet_tiers(e, tier_rows, rule_set, pairs)
+    pts = {m: T.points_of(m, f"t_EVALUATION_{m}") for m in T.EVALUATION_METRICS}
+    return e.select("emp_name", "match", *T.EVALUATION_METRICS, *[p.alias(f"{m}_pts") for m, p in pts.items()],
+                    sum(pts.values()).alias("eval_pts"))
+
+
+def push_points(employees: DataFrame, push_sheet: DataFrame, tier_rows: DataFrame, rule_set: int) -> DataFrame:
     """Promoted-item quantity per employee code, summed before the join, then scored.
 
     Unreadable quantities are skipped; employees without a sheet row get 0.
@@ -175,7 +175,5 @@ def push_points(employees: DataFrame, push_sheet: DataFrame, arrays: DataFrame)
     e = (employees.select("emp_name", "emp_code")
          .join(qty, F.col("emp_code") == F.col("code"), "left")
          .select("emp_name", F.coalesce("push_qty", F.lit(0.0)).alias("push_qty")))
-    long = e.select("emp_name", "push_qty", F.lit("PUSH_LIST").alias("category"),
-                    F.lit(T.PUSH_METRIC).alias("metric"), F.col("push_qty").alias("value"))
-    scored = T.score_long(long, arrays.select("category", "metric", "mode", "ceil", "rng"), ["category", "metric"])
-    return scored.select("emp_name", "push_qty", F.coalesce("points", F.lit(0)).cast("bigint").alias("push_pts"))
+    e = _sheet_tiers(e, tier_rows, rule_set, [("PUSH_LIST", T.PUSH_METRIC)])
+    return e.select("emp_name", "push_qty", T.points_of("push_qty", f"t_PUSH_LIST_{T.PUSH_METRIC}").alias("push_pts"))

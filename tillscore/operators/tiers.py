@@ -104,24 +104,45 @@ def tier_points(value: str, mode: str, ceil: str, rng: str) -> Column:
     return F.expr(tier_points_sql(f"`{value}`", f"`{mode}`", f"`{ceil}`", f"`{rng}`"))
 
 
-def rule_rows(rules: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """One row per rule set; column ``t_<category>_<metric>`` holds that metric's sorted tiers.
-
-    ``rules`` are effective tiers (``effective_rules``).  One aggregation builds
-    every column: the result has as many rows as there are rule sets and one
-    column per pair, a bounded configuration table, safe to broadcast next to
-    any data.  A metric without tiers gets an empty tier list and scores 0.
+def rule_rows(tier_rows: DataFrame, rule_sets: list[int], pairs: list[tuple[str, str]]) -> DataFrame:
+    """One row per requested rule set; column ``t_<category>_<metric>`` holds its sorted tiers.
+
+    Built from the stored form rows in a single aggregation: every row of the
+    default set is also offered to each requested set as a default, and per
+    category the set's own rows win when it has any (even blank ones).  Blank
+    tiers are dropped and points truncated, as in ``effective_rules``.  The
+    result has one row per rule set and one column per pair: a bounded
+    configuration table, safe to broadcast next to any data.
     """
-    aggs = []
+    ids = sorted(set(rule_sets))
+    rows = stored_tiers(tier_rows).filter(F.col("rule_set").isin(*ids, DEFAULT_RULE_SET))
+    targets = [F.when(F.col("rule_set") == i, F.struct(F.lit(i).cast("bigint").alias("s"), F.lit(False).alias("d")))
+               for i in ids]
+    targets += [F.when(F.col("rule_set") == DEFAULT_RULE_SET,
+                       F.struct(F.lit(i).cast("bigint").alias("s"), F.lit(True).alias("d"))) for i in ids]
+    rows = rows.select("*", F.explode(F.array(*targets)).alias("to")).filter(F.col("to").isNotNull())
+    usable = F.col("target").isNotNull() & F.col("points").isNotNull()
+    tier = F.struct(F.coalesce("lo", F.lit(0.0)).alias("lo"), F.col("target").cast("double").alias("target"),
+                    F.col("tier_idx").cast("int").alias("tier_idx"),
+                    F.col("points").cast("bigint").alias("points"), F.col("lo").isNotNull().alias("has_lo"))
+    aggs, cats = [], sorted({c for c, _ in pairs})
+    for c in cats:
+        aggs.append(F.bool_or(~F.col("to.d") & (F.col("category") == c)).alias(f"own_{c}"))
+    for c, m in pairs:
+        this = (F.col("category") == c) & (F.col("metric") == m) & usable
+        aggs.append(F.array_sort(F.collect_set(F.when(this & ~F.col("to.d"), tier))).alias(f"o_{c}_{m}"))
+        aggs.append(F.array_sort(F.collect_set(F.when(this & F.col("to.d"), tier))).alias(f"d_{c}_{m}"))
+    g = rows.groupBy(F.col("to.s").alias("rule_set")).agg(*aggs)
+    g = g.select("rule_set", *[F.when(F.col(f"own_{c}"), F.col(f"o_{c}_{m}")).otherwise(F.col(f"d_{c}_{m}"))
+                               .alias(f"r_{c}_{m}") for c, m in pairs])
+    out = [F.col("rule_set")]
     for c, m in pairs:
-        this = (F.col("category") == c) & (F.col("metric") == m)
-        ceil = F.array_sort(F.collect_list(F.when(this, F.struct("target", "tier_idx", "points"))))
-        rng = F.array_sort(F.collect_list(F.when(this, F.struct(
-            F.coalesce("lo", F.lit(0.0)).alias("lo"), "target", "tier_idx", "points"))))
-        ranged = F.bool_or(this & F.col("lo").isNotNull())
-        mode = F.when(ranged, F.lit("range")).otherwise(F.lit("ceiling"))
-        aggs.append(F.struct(mode.alias("mode"), ceil.alias("ceil"), rng.alias("rng")).alias(f"t_{c}_{m}"))
-    return rules.groupBy("rule_set").agg(*aggs)
+        r = f"`r_{c}_{m}`"
+        out.append(F.expr(
+            f"named_struct('mode', CASE WHEN exists({r}, t -> t.has_lo) THEN 'range' ELSE 'ceiling' END, "
+            f"'ceil', array_sort(transform({r}, t -> named_struct('target', t.target, 'tier_idx', t.tier_idx, "
+            f"'points', t.points))), 'rng', {r})").alias(f"t_{c}_{m}"))
+    return g.select(*out)
 
 
 def points_of(value: str, tiers: str) -> Column:

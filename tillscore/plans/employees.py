@@ -14,7 +14,7 @@ from tillscore.operators import scoring as S
 from tillscore.operators import tiers as T
 from tillscore.operators.metrics import channel_rows, employee_activity
 from tillscore.plans.lines import typed_period
-from tillscore.plans.scorecard import PERIOD, rules_of
+from tillscore.plans.scorecard import PERIOD
 from tillscore.sources.tables import Tables
 
 
@@ -47,7 +47,7 @@ def channel_points(spark: SparkSession, data_dir: str, start: str = PERIOD[0], e
                    rule_set: int = T.DEFAULT_RULE_SET) -> DataFrame:
     """Points of each employee's four channel rates and their sum per channel."""
     act = activity(spark, data_dir, start, end).withColumn("rule_set", F.lit(rule_set).cast("bigint"))
-    return S.channel_points_long(S.scored_activity(act, rules_of(spark, data_dir, rule_set)))
+    return S.channel_points_long(S.scored_activity(act, Tables(spark, data_dir).tier_rows, [rule_set]))
 
 
 def excluded_stats(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
@@ -61,14 +61,11 @@ def evaluation_points(spark: SparkSession, data_dir: str, start: str = PERIOD[0]
                       rule_set: int = 3) -> DataFrame:
     """Evaluation ratings and points of each employee, matched by code then name."""
     t = Tables(spark, data_dir)
-    arrays = T.tier_arrays(rules_of(spark, data_dir, rule_set).drop("rule_set"), key=())
-    return S.evaluation_points(employee_profile(spark, data_dir, start, end), t.eval_sheet, arrays).select(
-        "emp_name", "match", *T.EVALUATION_METRICS, *[f"{m}_pts" for m in T.EVALUATION_METRICS], "eval_pts")
+    return S.evaluation_points(employee_profile(spark, data_dir, start, end), t.eval_sheet, t.tier_rows, rule_set)
 
 
 def push_points(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1],
                 rule_set: int = 3) -> DataFrame:
     """Promoted-item quantity and points of each employee, by staff code."""
     t = Tables(spark, data_dir)
-    arrays = T.tier_arrays(rules_of(spark, data_dir, rule_set).drop("rule_set"), key=())
-    return S.push_points(employee_profile(spark, data_dir, start, end), t.push_sheet, arrays)
+    return S.push_points(employee_profile(spark, data_dir, start, end), t.push_sheet, t.tier_rows, rule_set)

@@ -20,17 +20,17 @@ from tillscore.operators import tiers as T
 from tillscore.operators.metrics import channel_rows
 from tillscore.operators.period import typed_lines, with_sale_time
 from tillscore.plans.employees import activity
-from tillscore.plans.scorecard import NEXT_PERIOD, PERIOD, require_columns, rules_of, score_period
+from tillscore.plans.scorecard import NEXT_PERIOD, PERIOD, require_columns, score_period
 from tillscore.sources.lines import current_lines, upload_lines
 from tillscore.sources.tables import Tables
 
 
 def _scored(spark, data_dir, start=PERIOD[0], end=PERIOD[1], rule_set=T.DEFAULT_RULE_SET):
     act = activity(spark, data_dir, start, end)
-    rules = rules_of(spark, data_dir, rule_set)
+    rules = Tables(spark, data_dir).tier_rows
     card = S.score_activity(act, rules, rule_set)
     points = S.channel_points_long(S.scored_activity(act.withColumn("rule_set", F.lit(rule_set).cast("bigint")),
-                                                     rules))
+                                                     rules, [rule_set]))
     return act, card, channel_rows(act), points
 
 
@@ -73,7 +73,17 @@ def sort_report(spark: SparkSession, data_dir: str, column: str = "branch", asce
 
 def channel_scores(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
     """Channel points of a period per employee with code and first-line position (no rank)."""
-    return S.unranked_card(activity(spark, data_dir, start, end), rules_of(spark, data_dir))
+    return S.unranked_card(activity(spark, data_dir, start, end), Tables(spark, data_dir).tier_rows)
+
+
+def compare_lines(pos_lines: DataFrame, sales_uploads: DataFrame, tier_rows: DataFrame,
+                  p1: tuple[str, str], p2: tuple[str, str]) -> DataFrame:
+    """Comparison of two periods of any sales-line table (period 2 on channel points only)."""
+    from tillscore.operators.metrics import employee_activity
+    from tillscore.operators.period import period_lines
+    from tillscore.plans.scorecard import score_lines
+    act2 = employee_activity(typed_lines(period_lines(pos_lines, sales_uploads, *p2)))
+    return R.compare(score_lines(pos_lines, sales_uploads, tier_rows, *p1), S.unranked_card(act2, tier_rows))
 
 
 def compare_periods(spark: SparkSession, data_dir: str, p1: tuple[str, str] = PERIOD,
@@ -120,12 +130,10 @@ def rule_set_impact(spark: SparkSession, data_dir: str, start: str = PERIOD[0],
     The period's activity is computed once; the tier lookup joins every rule
     set's arrays, so rows multiply by the number of sets only after aggregation.
     """
-    rules = T.effective_rules(Tables(spark, data_dir).tier_rows)
+    tier_rows = Tables(spark, data_dir).tier_rows
     # The stored rule-set ids: a handful of configuration rows.
-    ids = sorted(r["rule_set"] for r in rules.select("rule_set").distinct().collect())
-    act = activity(spark, data_dir, start, end).withColumn(
-        "rule_set", F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])))
-    cards = S.score_activity(act, rules, rule_set=None)
+    ids = sorted(r["rule_set"] for r in tier_rows.select("rule_set").distinct().collect())
+    cards = S.score_activity(activity(spark, data_dir, start, end), tier_rows, rule_set=ids)
     base = cards.filter(F.col("rule_set") == T.DEFAULT_RULE_SET).select(
         "emp_name", F.col("total_score").alias("base_total"))
     out = cards.join(base, "emp_name", "left")
@@ -149,7 +157,7 @@ def monthly_scorecards(spark: SparkSession, data_dir: str, year: int = 2024) ->
     pred = (ts >= start) & (ts < end) & (ts <= month_end)
     lines = with_sale_time(current_lines(t.pos_lines, t.sales_uploads, line_filter=pred))
     typed = typed_lines(lines).withColumn("month", F.trunc("sale_date", "month"))
-    card = S.score_typed_lines(typed, rules_of(spark, data_dir), key=("month",))
+    card = S.score_typed_lines(typed, t.tier_rows, key=("month",))
     return card.select("month", *S.SCORECARD_COLUMNS)
 
 
@@ -173,7 +181,7 @@ def replay_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = Tables(spark, data_dir).pos_lines
     require_columns(pos)
     typed = typed_lines(upload_period_lines(pos))
-    card = S.score_typed_lines(typed, rules_of(spark, data_dir), key=("upload_id",))
+    card = S.score_typed_lines(typed, Tables(spark, data_dir).tier_rows, key=("upload_id",))
     return card.select("upload_id", *S.SCORECARD_COLUMNS)
 
 
@@ -182,7 +190,7 @@ def replay_snapshot(spark: SparkSession, data_dir: str, upload_id: int = 1) -> D
     pos = Tables(spark, data_dir).pos_lines
     require_columns(pos)
     typed = typed_lines(upload_period_lines(pos, upload_id))
-    return S.score_typed_lines(typed, rules_of(spark, data_dir)).select(*S.SCORECARD_COLUMNS)
+    return S.score_typed_lines(typed, Tables(spark, data_dir).tier_rows).select(*S.SCORECARD_COLUMNS)
 
 
 def score_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:

@@ -29,6 +29,7 @@ class MissingColumns(ValueError):
 
 
 def require_columns(lines: DataFrame) -> None:
+    """Fails when the sales input lacks a column that scoring cannot do without."""
     missing = [c for c in REQUIRED_COLUMNS if c not in lines.columns]
     if missing:
         raise MissingColumns(f"sales lines lack required columns: {', '.join(missing)}")
@@ -47,6 +48,24 @@ def rules_of(spark: SparkSession, data_dir: str, rule_set: int = T.DEFAULT_RULE_
     return T.effective_rules(Tables(spark, data_dir).tier_rows, rule_set)
 
 
+def score_lines(pos_lines: DataFrame, sales_uploads: DataFrame, tier_rows: DataFrame, start: str, end: str,
+                rule_set: int = T.DEFAULT_RULE_SET, eval_sheet: DataFrame | None = None,
+                push_sheet: DataFrame | None = None, whole_end_day: bool = False) -> DataFrame:
+    """Ranked scorecard of any sales-line table (pos_lines columns) for a period.
+
+    Evaluation and push points are added when both side sheets are given.
+    """
+    require_columns(pos_lines)
+    typed = typed_lines(period_lines(pos_lines, sales_uploads, start, end, whole_end_day))
+    extras = None
+    if eval_sheet is not None and push_sheet is not None:
+        def extras(prof: DataFrame) -> DataFrame:
+            ev = S.evaluation_points(prof, eval_sheet, tier_rows, rule_set).select("emp_name", "eval_pts")
+            pu = S.push_points(prof, push_sheet, tier_rows, rule_set).select("emp_name", "push_pts")
+            return ev.join(pu, "emp_name", "inner")
+    return S.score_typed_lines(typed, tier_rows, rule_set, extras).select(*S.SCORECARD_COLUMNS)
+
+
 def score_period(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1],
                  rule_set: int = T.DEFAULT_RULE_SET, with_order: bool = False) -> DataFrame:
     """Scorecard of every employee with kept lines in the period, ranked by total.
@@ -56,7 +75,7 @@ def score_period(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end
     ``tillscore.operators.metrics``; the rest is employee-sized.
     """
     typed = typed_period_lines(spark, data_dir, start, end)
-    card = S.score_typed_lines(typed, rules_of(spark, data_dir, rule_set), rule_set)
+    card = S.score_typed_lines(typed, Tables(spark, data_dir).tier_rows, rule_set)
     return card if with_order else card.select(*S.SCORECARD_COLUMNS)
 
 
@@ -71,12 +90,11 @@ def line_counts(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end:
 def extras_for(spark: SparkSession, data_dir: str, rule_set: int):
     """Evaluation and push points for a profile, failing on an empty side sheet."""
     t = Tables(spark, data_dir)
-    eval_sheet, push_sheet = t.eval_sheet, t.push_sheet
-    arrays = T.tier_arrays(T.effective_rules(t.tier_rows, rule_set).drop("rule_set"), key=())
+    eval_sheet, push_sheet, tier_rows = t.eval_sheet, t.push_sheet, t.tier_rows
 
     def extras(prof: DataFrame) -> DataFrame:
-        ev = S.evaluation_points(prof, eval_sheet, arrays).select("emp_name", "eval_pts")
-        pu = S.push_points(prof, push_sheet, arrays).select("emp_name", "push_pts")
+        ev = S.evaluation_points(prof, eval_sheet, tier_rows, rule_set).select("emp_name", "eval_pts")
+        pu = S.push_points(prof, push_sheet, tier_rows, rule_set).select("emp_name", "push_pts")
         return ev.join(pu, "emp_name", "inner")
 
     return extras, eval_sheet, push_sheet
@@ -96,7 +114,7 @@ def score_period_with_extras(spark: SparkSession, data_dir: str, start: str = PE
     """
     extras, eval_sheet, push_sheet = extras_for(spark, data_dir, rule_set)
     typed = typed_period_lines(spark, data_dir, start, end)
-    card = S.score_typed_lines(typed, rules_of(spark, data_dir, rule_set), rule_set, extras)
+    card = S.score_typed_lines(typed, Tables(spark, data_dir).tier_rows, rule_set, extras)
     card = card.select(*S.SCORECARD_COLUMNS)
     for name, sheet in (("evaluation", eval_sheet), ("push", push_sheet)):
         if not sheet.limit(1).count():

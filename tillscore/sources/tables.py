@@ -9,9 +9,37 @@ TABLES = ("pos_lines", "sales_uploads", "export_files", "eval_sheet", "push_shee
           "tier_rows", "rule_docs", "run_archive")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One stored table of ``data_dir``; Parquet keeps filters and projections at the scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+# Column types of the stored side tables.  Reading with a known schema skips
+# footer inference, which on a folder of many files is a job of its own.  The
+# sales lines are read with their own schema so that a missing required column
+# is seen and reported instead of being read as NULLs.
+SCHEMAS = {
+    "sales_uploads": "upload_id bigint, file_name string, uploaded_at timestamp_ntz, uploaded_by string, "
+                     "period_from date, period_to date",
+    "export_files": "file_id bigint, file_name string, content binary",
+    "eval_sheet": "sheet_row bigint, emp_code string, emp_name string, branch string, performance string, "
+                  "customer_service string, knowledge string",
+    "push_sheet": "sheet_row bigint, emp_code string, item_code string, item_name string, quantity string",
+    "tier_rows": "rule_set bigint, saved_at timestamp_ntz, category string, metric string, tier_idx int, "
+                 "lo double, target double, points double",
+    "rule_docs": "doc_id bigint, saved_at timestamp_ntz, body string",
+    "run_archive": "run_id bigint, saved_at timestamp_ntz, start_date string, end_date string, emp_name string, "
+                   "emp_code string, branch string, shift string, working_days double, reg_pts double, "
+                   "digital_pts double, delivery_pts double, insurance_pts double, eval_pts double, "
+                   "push_pts double, grand_total double, job_title string, excluded_sales double",
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, infer: bool = False) -> DataFrame:
+    """One stored table of ``data_dir``; Parquet keeps filters and projections at the scan.
+
+    Known tables are read with their declared schema unless ``infer`` is set
+    (for inputs whose columns differ, such as exports missing a column).
+    """
+    reader = spark.read
+    if name in SCHEMAS and not infer:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
