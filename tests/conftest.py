@@ -13,9 +13,9 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from tillscore.session import build_session
     s = build_session("local[4]", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         # Tests run on one machine: a fresh scratch folder stands in for shared storage.
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillscore-ckpt-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillscore-ckpt-"))
     yield s
 
 
