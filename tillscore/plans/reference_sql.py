@@ -69,13 +69,16 @@ def job_sql(c: str) -> str:
 
 
 def _period_lines(start: str, end: str) -> str:
+    lo = f"TIMESTAMP '{start} 00:00:00'" if start else "(SELECT CAST(min(CAST(x.t AS DATE)) AS TIMESTAMP) FROM xs x)"
+    hi = f"TIMESTAMP '{end} 00:00:00'" if end else "(SELECT CAST(max(CAST(x.t AS DATE)) AS TIMESTAMP) FROM xs x)"
     return f"""
+xs AS (SELECT {_TS} AS t FROM cur),
 pl AS (
   SELECT c.*, ts, CAST(ts AS DATE) AS d, {_PRICE} AS price, {_QTY} AS qty,
          coalesce(upper(customer_group), 'REGULAR') AS grp,
          (material_desc IS NULL OR NOT contains(upper(material_desc), 'DELIVERY FEES')) AS real_item
   FROM (SELECT *, {_TS} AS ts FROM cur) c
-  WHERE ts >= TIMESTAMP '{start} 00:00:00' AND ts <= TIMESTAMP '{end} 00:00:00'
+  WHERE ts >= {lo} AND ts <= {hi}
 ),
 fl AS (
   SELECT *, contains(grp, 'DELIVERY') AS in_del,
@@ -181,7 +184,44 @@ cp AS (
 )"""
 
 
-def _scorecard(rank_sql: bool = True) -> str:
+def _extras() -> str:
+    ratings = ",\n         ".join(
+        f"CASE WHEN m.code_hit THEN m.c_{r} WHEN m.name_hit THEN m.n_{r} END AS {r}"
+        for r in ("performance", "customer_service", "knowledge"))
+
+    def num(c: str) -> str:
+        return (f"coalesce(CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+(\\.[0-9]+)?') "
+                f"THEN CAST(trim({c}) AS DOUBLE) END, 0)")
+    pts = " + ".join(points_sql(num(r), "'EVALUATION'", f"'{r}'")
+                     for r in ("performance", "customer_service", "knowledge"))
+    return f"""
+codes AS (SELECT emp_name, {code_sql("f.code")} AS emp_code FROM prof),
+ev AS (SELECT sheet_row, {code_sql("emp_code", None)} AS code, emp_name, performance, customer_service, knowledge
+       FROM eval_sheet),
+bc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY sheet_row) AS rn FROM ev
+       WHERE code IS NOT NULL) WHERE rn = 1),
+bn AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY emp_name ORDER BY sheet_row) AS rn FROM ev
+       WHERE emp_name IS NOT NULL) WHERE rn = 1),
+m AS (
+  SELECT k.emp_name, c.code IS NOT NULL AS code_hit, n.emp_name IS NOT NULL AS name_hit,
+         c.performance AS c_performance, c.customer_service AS c_customer_service, c.knowledge AS c_knowledge,
+         n.performance AS n_performance, n.customer_service AS n_customer_service, n.knowledge AS n_knowledge
+  FROM codes k LEFT JOIN bc c ON c.code = k.emp_code LEFT JOIN bn n ON n.emp_name = k.emp_name
+),
+evr AS (SELECT emp_name, {ratings} FROM m m),
+evp AS (SELECT emp_name, CAST({pts} AS BIGINT) AS eval_pts FROM evr),
+pq AS (SELECT {code_sql("emp_code", None)} AS code,
+              CASE WHEN regexp_full_match(trim(quantity), '-?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(quantity) AS DOUBLE) END
+                AS q FROM push_sheet),
+pqs AS (SELECT code, sum(q) AS q FROM pq WHERE code IS NOT NULL GROUP BY code),
+pup AS (SELECT k.emp_name, CAST({points_sql("coalesce(s.q, 0)", "'PUSH_LIST'", "'quantity'")} AS BIGINT) AS push_pts
+        FROM codes k LEFT JOIN pqs s ON s.code = k.emp_code),"""
+
+
+def _scorecard(extras: bool = False) -> str:
+    ev = "coalesce(any_value(x.eval_pts), 0)" if extras else "0"
+    pu = "coalesce(any_value(y.push_pts), 0)" if extras else "0"
+    joins = ("LEFT JOIN evp x USING (emp_name) LEFT JOIN pup y USING (emp_name)" if extras else "")
     return """
 card AS (
   SELECT p.emp_name,
@@ -197,13 +237,15 @@ card AS (
               FILTER (WHERE cp.channel = 'DIGITAL') AS BIGINT) AS digital_pts,
          CAST(sum(cp.receipts_pts + cp.sales_pts + cp.avg_receipt_pts + cp.units_pts)
               FILTER (WHERE cp.channel = 'INSURANCE') AS BIGINT) AS insurance_pts,
-         CAST(0 AS BIGINT) AS eval_pts, CAST(0 AS BIGINT) AS push_pts,
-         CAST(sum(cp.receipts_pts + cp.sales_pts + cp.avg_receipt_pts + cp.units_pts) AS BIGINT) AS total_score,
+         CAST(""" + ev + """ AS BIGINT) AS eval_pts, CAST(""" + pu + """ AS BIGINT) AS push_pts,
+         CAST(sum(cp.receipts_pts + cp.sales_pts + cp.avg_receipt_pts + cp.units_pts) + """ + ev + " + " + pu + """
+              AS BIGINT) AS total_score,
          CAST(coalesce(e.excluded_sales, 0) AS DECIMAL(28,4)) AS excluded_sales,
          CAST(coalesce(e.excluded_receipts, 0) AS BIGINT) AS excluded_receipts,
          p.f.u AS fu, p.f.l AS fl
   FROM prof p JOIN shifts s USING (emp_name) JOIN cp USING (emp_name) LEFT JOIN excl e USING (emp_name)
-  GROUP BY ALL
+  """ + joins + """
+  GROUP BY p.emp_name, p.f, s.main_shift, p.working_days, e.excluded_sales, e.excluded_receipts
 ),
 ranked AS (
   SELECT * EXCLUDE (fu, fl),
@@ -212,10 +254,21 @@ ranked AS (
 )"""
 
 
-def scorecard_sql(start: str = "2024-03-01", end: str = "2024-03-31", rule_set: int = 1) -> str:
-    """The ranked scorecard of a period (extras off), ending in the CTE ``ranked``."""
-    return ("WITH" + _CURRENT + "," + _period_lines(start, end) + "," + _employees() + "," + _rules(rule_set)
-            + "," + _channel_points() + "," + _scorecard())
+def _upload(upload_id: int) -> str:
+    return f"""
+cur AS (SELECT DISTINCT ON (upload_id, line_no) * FROM pos_lines WHERE upload_id = {upload_id})"""
+
+
+def scorecard_sql(start: str | None = "2024-03-01", end: str | None = "2024-03-31", rule_set: int = 1,
+                  extras: bool = False, upload_id: int | None = None) -> str:
+    """The ranked scorecard of a period, ending in the CTE ``ranked``.
+
+    ``upload_id`` scores that upload's own lines over their own date range
+    (``start`` and ``end`` None) instead of current lines.
+    """
+    lines = _CURRENT if upload_id is None else _upload(upload_id)
+    return ("WITH" + lines + "," + _period_lines(start, end) + "," + _employees() + "," + _rules(rule_set)
+            + "," + _channel_points() + "," + (_extras() if extras else "") + _scorecard(extras))
 
 
 SCORE_PERIOD_SQL = scorecard_sql() + "\nSELECT * FROM ranked"
@@ -528,14 +581,14 @@ SELECT full_name AS emp_name, d AS day, count(*) AS lines, count(DISTINCT rk) AS
 FROM b WHERE NOT excluded AND full_name IS NOT NULL GROUP BY full_name, d"""
 
 _RULES_ALL = """
-tr AS (SELECT DISTINCT ON (rule_set, category, metric, tier_idx) * FROM tier_rows
+tra AS (SELECT DISTINCT ON (rule_set, category, metric, tier_idx) * FROM tier_rows
        WHERE category IN ('REGULAR','DELIVERY','DIGITAL','INSURANCE','EVALUATION','PUSH_LIST')),
-sets AS (SELECT DISTINCT rule_set FROM tr),
+sets AS (SELECT DISTINCT rule_set FROM tra),
 merged AS (
-  SELECT * FROM tr
+  SELECT * FROM tra
   UNION ALL
-  SELECT s.rule_set, d.* EXCLUDE (rule_set) FROM sets s JOIN tr d ON d.rule_set = 1
-  WHERE NOT EXISTS (SELECT 1 FROM tr x WHERE x.rule_set = s.rule_set AND x.category = d.category)
+  SELECT s.rule_set, d.* EXCLUDE (rule_set) FROM sets s JOIN tra d ON d.rule_set = 1
+  WHERE NOT EXISTS (SELECT 1 FROM tra x WHERE x.rule_set = s.rule_set AND x.category = d.category)
 ),
 rules_all AS (
   SELECT rule_set, category, metric, CAST(tier_idx AS INTEGER) AS tier_idx, lo, target,
@@ -567,3 +620,159 @@ SELECT v.rule_set, v.category, v.metric, v.value, """
 
 CEILING_TIER_POINTS_SQL = _stand_in_sql("ceiling")
 RANGE_TIER_POINTS_SQL = _stand_in_sql("range")
+
+
+def _num(c: str) -> str:
+    """A side-sheet number: trimmed decimal text, commas not removed, else NULL."""
+    return (f"CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+(\\.[0-9]+)?') "
+            f"THEN CAST(trim({c}) AS DOUBLE) END")
+
+
+_SC3X = scorecard_sql(rule_set=3, extras=True)
+
+SCORE_PERIOD_WITH_EXTRAS_SQL = _SC3X + "\nSELECT * FROM ranked"
+
+EVALUATION_POINTS_SQL = _SC3X + """,
+r AS (SELECT evr.emp_name, CASE WHEN m.code_hit THEN 'code' WHEN m.name_hit THEN 'name' ELSE 'none' END AS match,
+             coalesce(""" + _num("performance") + """, 0) AS performance,
+             coalesce(""" + _num("customer_service") + """, 0) AS customer_service,
+             coalesce(""" + _num("knowledge") + """, 0) AS knowledge
+      FROM evr JOIN m USING (emp_name)),
+s AS (SELECT r.*, CAST(""" + points_sql("performance", "'EVALUATION'", "'performance'") + """ AS BIGINT) AS performance_pts,
+             CAST(""" + points_sql("customer_service", "'EVALUATION'", "'customer_service'") + """ AS BIGINT)
+               AS customer_service_pts,
+             CAST(""" + points_sql("knowledge", "'EVALUATION'", "'knowledge'") + """ AS BIGINT) AS knowledge_pts
+      FROM r)
+SELECT *, performance_pts + customer_service_pts + knowledge_pts AS eval_pts FROM s"""
+
+PUSH_POINTS_SQL = _SC3X + """
+SELECT k.emp_name, coalesce(s.q, 0) AS push_qty, y.push_pts FROM codes k LEFT JOIN pqs s ON s.code = k.emp_code
+JOIN pup y ON y.emp_name = k.emp_name"""
+
+_P2 = scorecard_sql("2024-04-01", "2024-04-30") + """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY emp_code ORDER BY fu DESC, fl DESC) AS rn2 FROM card)
+WHERE rn2 = 1"""
+
+COMPARE_PERIODS_SQL = f"""
+SELECT a.emp_name, a.emp_code, a.branch, a.job_title, a.total_score AS p1_total,
+       CAST(coalesce(b.total_score, 0) AS BIGINT) AS p2_total,
+       CASE WHEN a.total_score > 0 THEN (coalesce(b.total_score, 0) - a.total_score) / a.total_score * 100
+            WHEN coalesce(b.total_score, 0) > 0 THEN 100.0 ELSE 0.0 END AS growth_pct,
+       CAST(coalesce(b.regular_pts, 0) - a.regular_pts AS BIGINT) AS regular_diff,
+       CAST(coalesce(b.delivery_pts, 0) - a.delivery_pts AS BIGINT) AS delivery_diff,
+       CAST(coalesce(b.digital_pts, 0) - a.digital_pts AS BIGINT) AS digital_diff,
+       CAST(coalesce(b.insurance_pts, 0) - a.insurance_pts AS BIGINT) AS insurance_diff
+FROM ({SCORE_PERIOD_SQL}) a LEFT JOIN ({_P2}) b ON a.emp_code = b.emp_code"""
+
+FILTER_COMPARISON_SQL = f"""
+SELECT * FROM ({COMPARE_PERIODS_SQL}) WHERE (contains(lower(emp_name), 'a') OR contains(lower(emp_code), 'a'))
+  AND branch = 'Nakheel Square'"""
+
+
+def _signed(c: str) -> str:
+    return f"CASE WHEN {c} < 0 THEN CAST({c} AS VARCHAR) ELSE '+' || CAST({c} AS VARCHAR) END"
+
+
+FORMAT_REPORT_SQL = f"""
+SELECT emp_name AS name, emp_code AS code, branch, job_title AS job, CAST(p1_total AS VARCHAR) AS p1_total,
+       CAST(p2_total AS VARCHAR) AS p2_total,
+       (CASE WHEN round_even(growth_pct, 1) < 0 THEN '-' ELSE '+' END)
+         || regexp_replace(printf('%.1f', abs(round_even(growth_pct, 1))), '\\.0$', '') || '%' AS growth,
+       {_signed("regular_diff")} AS regular_diff, {_signed("delivery_diff")} AS delivery_diff,
+       {_signed("digital_diff")} AS digital_diff, {_signed("insurance_diff")} AS insurance_diff
+FROM ({COMPARE_PERIODS_SQL})"""
+
+TOP_MOVERS_SQL = f"""
+WITH c AS ({COMPARE_PERIODS_SQL})
+SELECT * FROM (
+  SELECT 'up' AS direction, row_number() OVER (ORDER BY growth_pct DESC, p1_total DESC, emp_name COLLATE "C")
+           AS position, emp_name, emp_code, p1_total, p2_total, growth_pct FROM c) WHERE position <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'down' AS direction, row_number() OVER (ORDER BY growth_pct ASC, p1_total DESC, emp_name COLLATE "C")
+           AS position, emp_name, emp_code, p1_total, p2_total, growth_pct FROM c) WHERE position <= 10"""
+
+UNMATCHED_PUSH_ROWS_SQL = f"""
+SELECT sheet_row, emp_code,
+       CASE WHEN emp_code IS NULL OR trim(emp_code) = '' THEN 'blank_code' ELSE 'unknown_code' END AS reason
+FROM (SELECT *, {code_sql("emp_code", None)} AS code FROM push_sheet)
+WHERE code IS NULL OR code NOT IN (SELECT emp_code FROM ({SCORE_PERIOD_SQL}))"""
+
+REPLAY_SNAPSHOT_SQL = scorecard_sql(None, None, upload_id=1) + "\nSELECT * FROM ranked"
+
+
+def _month_end(m: int) -> str:
+    import calendar
+    return f"2024-{m:02d}-{calendar.monthrange(2024, m)[1]:02d}"
+
+
+MONTHLY_SCORECARDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '2024-{m:02d}-01' AS month, * FROM ({scorecard_sql(f'2024-{m:02d}-01', _month_end(m))}\n"
+    f"SELECT * FROM ranked)" for m in range(1, 13))
+
+ARCHIVE_RUN_SQL = SCORE_PERIOD_SQL.replace("\nSELECT * FROM ranked", "") + """
+SELECT CAST(999999999999 AS BIGINT) AS run_id, TIMESTAMP '2025-01-31 12:00:00' AS saved_at,
+       '2024-03-01' AS start_date, '2024-03-31' AS end_date, emp_name, emp_code, branch, main_shift AS shift,
+       CAST(working_days AS DOUBLE) AS working_days, CAST(regular_pts AS DOUBLE) AS reg_pts,
+       CAST(digital_pts AS DOUBLE) AS digital_pts, CAST(delivery_pts AS DOUBLE) AS delivery_pts,
+       CAST(insurance_pts AS DOUBLE) AS insurance_pts, CAST(eval_pts AS DOUBLE) AS eval_pts,
+       CAST(push_pts AS DOUBLE) AS push_pts, CAST(total_score AS DOUBLE) AS grand_total, job_title,
+       CAST(excluded_sales AS DOUBLE) AS excluded_sales
+FROM ranked"""
+
+SAVE_SNAPSHOT_SQL = "WITH" + _CURRENT + "\nSELECT CAST(999999999999 AS BIGINT) AS snapshot_id, * FROM cur"
+
+RULE_SET_IMPACT_SQL = _SC + "," + _RULES_ALL + """,
+cps AS (
+  SELECT s.rule_set, cm.emp_name,
+         """ + " + ".join(points_sql(v, "cm.channel", f"'{m}'", table="rules_all", rs="s.rule_set")
+                          for m, v in (("receipts", "cm.daily_receipts"), ("sales", "cm.daily_sales"),
+                                       ("avg_receipt", "cm.avg_receipt"), ("units", "cm.units_per_receipt"))) + """
+           AS pts
+  FROM cm CROSS JOIN sets s
+),
+tot AS (SELECT rule_set, emp_name, CAST(sum(pts) AS BIGINT) AS total_score FROM cps GROUP BY rule_set, emp_name),
+rk AS (
+  SELECT t.rule_set, t.emp_name, t.total_score,
+         row_number() OVER (PARTITION BY t.rule_set ORDER BY t.total_score DESC, p.f.u, p.f.l, t.emp_name) AS rank
+  FROM tot t JOIN prof p USING (emp_name)
+)
+SELECT r.rule_set, r.emp_name, r.total_score, r.rank, b.total_score AS base_total,
+       r.total_score - b.total_score AS delta
+FROM rk r JOIN rk b ON b.emp_name = r.emp_name AND b.rule_set = 1"""
+
+NORMALIZE_TIERS_SQL = """
+WITH tr AS (SELECT DISTINCT ON (rule_set, category, metric, tier_idx) * FROM tier_rows),
+rows AS (SELECT * FROM tr WHERE target IS NOT NULL OR points IS NOT NULL),
+failed AS (SELECT DISTINCT rule_set FROM rows WHERE target IS NULL OR points IS NULL),
+ok AS (SELECT * FROM rows WHERE rule_set NOT IN (SELECT rule_set FROM failed)),
+f AS (SELECT *, coalesce(lo, CAST(lag(CAST(trunc(target) AS BIGINT) + 1)
+                  OVER (PARTITION BY rule_set, category, metric ORDER BY tier_idx) AS DOUBLE), 0) AS lo2 FROM ok)
+SELECT rule_set, category, metric,
+       CAST(row_number() OVER (PARTITION BY rule_set, category, metric ORDER BY lo2, target, tier_idx) - 1
+            AS INTEGER) AS tier_idx,
+       CAST(lo2 AS DOUBLE) AS lo, target, CAST(trunc(points) AS BIGINT) AS points
+FROM f"""
+
+LOAD_RULE_SET_SQL = """
+WITH docs AS (SELECT doc_id, CAST(body AS JSON) AS j FROM rule_docs WHERE json_valid(body)),
+cats AS (SELECT doc_id, unnest(json_keys(j)) AS category, j FROM docs),
+kc AS (SELECT * FROM cats WHERE category IN ('REGULAR','DELIVERY','DIGITAL','INSURANCE','EVALUATION','PUSH_LIST')),
+mets AS (SELECT doc_id, category, unnest(json_keys(json_extract(j, '$."' || category || '"'))) AS metric, j
+         FROM kc),
+lst AS (SELECT doc_id, category, metric, json_extract(j, '$."' || category || '"."' || metric || '"') AS l FROM mets),
+tiers AS (SELECT doc_id, category, metric, unnest(range(CAST(json_array_length(l) AS BIGINT))) AS i, l FROM lst),
+own AS (
+  SELECT doc_id, category, metric, CAST(i AS INTEGER) AS tier_idx,
+         TRY_CAST(json_extract_string(l, '$[' || i || '].from') AS DOUBLE) AS lo,
+         TRY_CAST(json_extract_string(l, '$[' || i || '].target') AS DOUBLE) AS target,
+         CAST(trunc(TRY_CAST(json_extract_string(l, '$[' || i || '].points') AS DOUBLE)) AS BIGINT) AS points
+  FROM tiers
+),
+d AS (SELECT category, metric, CAST(tier_idx AS INTEGER) AS tier_idx, lo, target, CAST(trunc(points) AS BIGINT) AS points
+      FROM tier_rows WHERE rule_set = 1 AND target IS NOT NULL AND points IS NOT NULL
+        AND category IN ('REGULAR','DELIVERY','DIGITAL','INSURANCE','EVALUATION','PUSH_LIST'))
+SELECT * FROM own
+UNION ALL
+SELECT x.doc_id, d.* FROM docs x JOIN d ON NOT EXISTS (
+  SELECT 1 FROM kc WHERE kc.doc_id = x.doc_id AND kc.category = d.category)"""
