@@ -51,20 +51,31 @@ def rate_columns(ch: str) -> dict[str, Column]:
 def scored_activity(activity: DataFrame, tier_rows: DataFrame, rule_sets: list[int]) -> DataFrame:
     """Employee activity with every channel rate and its points as columns.
 
-    ``activity`` carries a ``rule_set`` column; the tier side is one row per rule
-    set (``tiers.rule_rows``), joined with a broadcast, so the 16 lookups are
-    expressions of one projection: no exchange and no regrouping.
+    ``activity`` carries a ``rule_set`` column.  Each employee row is unpivoted
+    into its 16 (channel, metric) rates, joined with the broadcast tier table on
+    (rule_set, category, metric), scored, and pivoted back.  The unpivot and the
+    broadcast join keep the employee partitioning, so the regrouping (keyed by
+    all activity columns, which depend on the employee) needs no exchange.
     """
-    tiers = T.rule_rows(tier_rows, rule_sets, CHANNEL_PAIRS)
-    a = activity.join(F.broadcast(tiers), "rule_set")
-    base = [F.col(c) for c in activity.columns]
-    rates = [r.alias(f"{ch}_{name}") for ch in CHANNELS for name, r in rate_columns(ch).items()]
-    a = a.select(*base, *rates, *[F.col(f"t_{ch}_{m}") for ch, m in CHANNEL_PAIRS])
-    pts = {(ch, m): T.points_of(f"{ch}_{rate}", f"t_{ch}_{m}") for ch, m in CHANNEL_PAIRS
-           for rate in [RATE_OF_METRIC[m]]}
-    totals = [sum(pts[(ch, m)] for m in RATE_OF_METRIC).alias(f"{ch.lower()}_pts") for ch in CHANNELS]
-    keep = [F.col(c) for c in activity.columns] + [F.col(f"{ch}_{r}") for ch in CHANNELS for r in RATE_OF_METRIC.values()]
-    return a.select(*keep, *[p.alias(f"{ch}_{m}_pts") for (ch, m), p in pts.items()], *totals)
+    act_cols = activity.columns
+    values = []
+    for ch in CHANNELS:
+        rates = rate_columns(ch)
+        for m, rate in RATE_OF_METRIC.items():
+            values.append(F.struct(F.lit(ch).alias("category"), F.lit(m).alias("metric"),
+                                   rates[rate].alias("value")))
+    long = activity.select("*", F.inline(F.array(*values)))
+    tiers = T.tier_table(tier_rows, rule_sets, CHANNEL_PAIRS)
+    j = long.join(F.broadcast(tiers), ["rule_set", "category", "metric"], "left")
+    j = j.select(*act_cols, "category", "metric", "value", T.points_of("value", "t").alias("points"))
+    aggs = []
+    for ch, m in CHANNEL_PAIRS:
+        hit = (F.col("category") == ch) & (F.col("metric") == m)
+        aggs.append(F.max(F.when(hit, F.col("value"))).alias(f"{ch}_{RATE_OF_METRIC[m]}"))
+        aggs.append(F.max(F.when(hit, F.col("points"))).alias(f"{ch}_{m}_pts"))
+    g = j.groupBy(*act_cols).agg(*aggs)
+    totals = [sum(F.col(f"{ch}_{m}_pts") for m in RATE_OF_METRIC).alias(f"{ch.lower()}_pts") for ch in CHANNELS]
+    return g.select("*", *totals)
 
 
 def channel_points_long(scored: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
@@ -128,19 +139,16 @@ def score_typed_lines(typed: DataFrame, tier_rows: DataFrame, rule_set: int = T.
 
 # ---------------------------------------------------------------- side sheets
 
-def _sheet_tiers(employees: DataFrame, tier_rows: DataFrame, rule_set: int, pairs) -> DataFrame:
-    tiers = T.rule_rows(tier_rows, [rule_set], pairs)
-    return employees.withColumn("rule_set", F.lit(rule_set).cast("bigint")).join(F.broadcast(tiers), "rule_set")
-
-
-def evaluation_points(employees: DataFrame, eval_sheet: DataFrame, tier_rows: DataFrame,
+def side_sheet_points(employees: DataFrame, eval_sheet: DataFrame, push_sheet: DataFrame, tier_rows: DataFrame,
                       rule_set: int) -> DataFrame:
-    """Evaluation ratings matched by canonical code, falling back to exact name.
-
-    The first sheet row (smallest sheet_row) of a code, or else of a name, is the
-    match; a code match wins even with blank ratings.  Both lookups are
-    pre-aggregated to one row per code and per name with ``min_by``, so the joins
-    never multiply employees.
+    """Evaluation and push points of each employee (emp_name, emp_code).
+
+    Evaluation: the first sheet row (smallest sheet_row) of the canonical code,
+    else of the exact name; a code match wins even with blank ratings; missing or
+    unreadable ratings are 0.  Push: quantities summed per canonical code,
+    unreadable ones skipped, no name fallback.  Both sheets are pre-aggregated to
+    one row per key before joining, so no join multiplies employees.  The four
+    values are scored in long form against the broadcast tier table.
     """
     sheet = eval_sheet.select(
         "sheet_row", P.canonical_code("emp_code", null_as=None).alias("code"), "emp_name",
@@ -149,31 +157,38 @@ def evaluation_points(employees: DataFrame, eval_sheet: DataFrame, tier_rows: Da
                .agg(F.min_by("r", "sheet_row").alias("r_code")))
     by_name = (sheet.filter(F.col("emp_name").isNotNull()).groupBy(F.col("emp_name").alias("name"))
                .agg(F.min_by("r", "sheet_row").alias("r_name")))
+    qty = (push_sheet.select(P.canonical_code("emp_code", null_as=None).alias("pcode"),
+                             P.sheet_number("quantity").alias("q"))
+           .filter(F.col("pcode").isNotNull()).groupBy("pcode").agg(F.sum("q").alias("push_qty")))
     e = (employees.select("emp_name", "emp_code")
          .join(by_code, F.col("emp_code") == F.col("code"), "left")
-         .join(by_name, F.col("emp_name") == F.col("name"), "left"))
+         .join(by_name, F.col("emp_name") == F.col("name"), "left")
+         .join(qty, F.col("emp_code") == F.col("pcode"), "left"))
     match = F.when(F.col("code").isNotNull(), "code").when(F.col("name").isNotNull(), "name").otherwise("none")
     r = F.when(F.col("code").isNotNull(), F.col("r_code")).when(F.col("name").isNotNull(), F.col("r_name"))
     e = e.select("emp_name", match.alias("match"),
-                 *[F.coalesce(r[m], F.lit(0.0)).alias(m) for m in T.EVALUATION_METRICS])
-    pairs = [("EVALUATION", m) for m in T.EVALUATION_METRICS]
-    e = _sheet_tiers(e, tier_rows, rule_set, pairs)
-    pts = {m: T.points_of(m, f"t_EVALUATION_{m}") for m in T.EVALUATION_METRICS}
-    return e.select("emp_name", "match", *T.EVALUATION_METRICS, *[p.alias(f"{m}_pts") for m, p in pts.items()],
-                    sum(pts.values()).alias("eval_pts"))
-
+                 *[F.coalesce(r[m], F.lit(0.0)).alias(m) for m in T.EVALUATION_METRICS],
+                 F.coalesce("push_qty", F.lit(0.0)).alias("push_qty"))
+    pairs = [("EVALUATION", m) for m in T.EVALUATION_METRICS] + [("PUSH_LIST", T.PUSH_METRIC)]
+    cols = e.columns
+    long = e.select("*", F.lit(rule_set).cast("bigint").alias("rule_set"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("category"), F.lit(m).alias("metric"),
+                 F.col(m if c == "EVALUATION" else "push_qty").alias("value")) for c, m in pairs])))
+    j = long.join(F.broadcast(T.tier_table(tier_rows, [rule_set], pairs)), ["rule_set", "category", "metric"], "left")
+    j = j.select(*cols, "metric", T.points_of("value", "t").alias("points"))
+    g = j.groupBy(*cols).agg(*[F.max(F.when(F.col("metric") == m, F.col("points"))).alias(f"{m}_pts")
+                               for m in [*T.EVALUATION_METRICS, T.PUSH_METRIC]])
+    g = g.withColumnRenamed(f"{T.PUSH_METRIC}_pts", "push_pts")
+    return g.select("*", sum(F.col(f"{m}_pts") for m in T.EVALUATION_METRICS).alias("eval_pts"))
+
+
+def evaluation_points(employees: DataFrame, eval_sheet: DataFrame, push_sheet: DataFrame, tier_rows: DataFrame,
+                      rule_set: int) -> DataFrame:
+    return side_sheet_points(employees, eval_sheet, push_sheet, tier_rows, rule_set).select(
+        "emp_name", "match", *T.EVALUATION_METRICS, *[f"{m}_pts" for m in T.EVALUATION_METRICS], "eval_pts")
 
-def push_points(employees: DataFrame, push_sheet: DataFrame, tier_rows: DataFrame, rule_set: int) -> DataFrame:
-    """Promoted-item quantity per employee code, summed before the join, then scored.
 
-    Unreadable quantities are skipped; employees without a sheet row get 0.
-    """
-    qty = (push_sheet.select(P.canonical_code("emp_code", null_as=None).alias("code"),
-                             P.sheet_number("quantity").alias("q"))
-           .filter(F.col("code").isNotNull())
-           .groupBy("code").agg(F.sum("q").alias("push_qty")))
-    e = (employees.select("emp_name", "emp_code")
-         .join(qty, F.col("emp_code") == F.col("code"), "left")
-         .select("emp_name", F.coalesce("push_qty", F.lit(0.0)).alias("push_qty")))
-    e = _sheet_tiers(e, tier_rows, rule_set, [("PUSH_LIST", T.PUSH_METRIC)])
-    return e.select("emp_name", "push_qty", T.points_of("push_qty", f"t_PUSH_LIST_{T.PUSH_METRIC}").alias("push_pts"))
+def push_points(employees: DataFrame, eval_sheet: DataFrame, push_sheet: DataFrame, tier_rows: DataFrame,
+                rule_set: int) -> DataFrame:
+    return side_sheet_points(employees, eval_sheet, push_sheet, tier_rows, rule_set).select(
+        "emp_name", "push_qty", "push_pts")

@@ -145,6 +145,17 @@ def rule_rows(tier_rows: DataFrame, rule_sets: list[int], pairs: list[tuple[str,
     return g.select(*out)
 
 
+def tier_table(tier_rows: DataFrame, rule_sets: list[int], pairs: list[tuple[str, str]]) -> DataFrame:
+    """``rule_rows`` in long form: one row per (rule_set, category, metric) with its tiers ``t``.
+
+    A handful of rows per rule set, hence broadcast wherever it is joined.
+    """
+    wide = rule_rows(tier_rows, rule_sets, pairs)
+    return wide.select("rule_set", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("category"), F.lit(m).alias("metric"), F.col(f"t_{c}_{m}").alias("t"))
+        for c, m in pairs])))
+
+
 def points_of(value: str, tiers: str) -> Column:
     """Points of column ``value`` against one ``rule_rows`` tier column (both by name)."""
     return F.expr(tier_points_sql(f"`{value}`", f"`{tiers}`.mode", f"`{tiers}`.ceil", f"`{tiers}`.rng"))

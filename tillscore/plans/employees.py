@@ -61,11 +61,13 @@ def evaluation_points(spark: SparkSession, data_dir: str, start: str = PERIOD[0]
                       rule_set: int = 3) -> DataFrame:
     """Evaluation ratings and points of each employee, matched by code then name."""
     t = Tables(spark, data_dir)
-    return S.evaluation_points(employee_profile(spark, data_dir, start, end), t.eval_sheet, t.tier_rows, rule_set)
+    return S.evaluation_points(employee_profile(spark, data_dir, start, end), t.eval_sheet, t.push_sheet,
+                               t.tier_rows, rule_set)
 
 
 def push_points(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1],
                 rule_set: int = 3) -> DataFrame:
     """Promoted-item quantity and points of each employee, by staff code."""
     t = Tables(spark, data_dir)
-    return S.push_points(employee_profile(spark, data_dir, start, end), t.push_sheet, t.tier_rows, rule_set)
+    return S.push_points(employee_profile(spark, data_dir, start, end), t.eval_sheet, t.push_sheet, t.tier_rows,
+                         rule_set)

@@ -60,9 +60,7 @@ def score_lines(pos_lines: DataFrame, sales_uploads: DataFrame, tier_rows: DataF
     extras = None
     if eval_sheet is not None and push_sheet is not None:
         def extras(prof: DataFrame) -> DataFrame:
-            ev = S.evaluation_points(prof, eval_sheet, tier_rows, rule_set).select("emp_name", "eval_pts")
-            pu = S.push_points(prof, push_sheet, tier_rows, rule_set).select("emp_name", "push_pts")
-            return ev.join(pu, "emp_name", "inner")
+            return S.side_sheet_points(prof, eval_sheet, push_sheet, tier_rows, rule_set)
     return S.score_typed_lines(typed, tier_rows, rule_set, extras).select(*S.SCORECARD_COLUMNS)
 
 
@@ -93,9 +91,7 @@ def extras_for(spark: SparkSession, data_dir: str, rule_set: int):
     eval_sheet, push_sheet, tier_rows = t.eval_sheet, t.push_sheet, t.tier_rows
 
     def extras(prof: DataFrame) -> DataFrame:
-        ev = S.evaluation_points(prof, eval_sheet, tier_rows, rule_set).select("emp_name", "eval_pts")
-        pu = S.push_points(prof, push_sheet, tier_rows, rule_set).select("emp_name", "push_pts")
-        return ev.join(pu, "emp_name", "inner")
+        return S.side_sheet_points(prof, eval_sheet, push_sheet, tier_rows, rule_set)
 
     return extras, eval_sheet, push_sheet
 
