@@ -66,8 +66,9 @@ def test_score_period_plan_shape(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    formatted = df._jdf.queryExecution().simpleString()
-    scans = [ln for ln in formatted.splitlines() if "FileScan parquet" in ln and "pos_lines" in ln]
+    adaptive = df._jdf.queryExecution().executedPlan()
+    final = adaptive.finalPhysicalPlan().toString()
+    scans = [ln for ln in final.splitlines() if "FileScan parquet" in ln and "pos_lines" in ln]
     assert len(scans) == 1, scans
 
 

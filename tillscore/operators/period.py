@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions import parsing as P
-from tillscore.sources.lines import current_lines
+from tillscore.sources.lines import current_lines, superseded_uploads
 
 CHANNELS = ("REGULAR", "DELIVERY", "DIGITAL", "INSURANCE")
 RECEIPT_KEY = ("receipt_no", "branch_name", "pos_no", "sale_date")
@@ -52,6 +52,28 @@ def period_lines(pos_lines: DataFrame, sales_uploads: DataFrame, start, end,
     return with_sale_time(current_lines(pos_lines, sales_uploads, line_filter=pred))
 
 
+SCORING_COLUMNS = ("upload_id", "line_no", "full_name", "emp_code", "position_name", "branch_name", "pos_no",
+                   "receipt_no", "sale_hour")
+
+
+def typed_period_lines(pos_lines: DataFrame, sales_uploads: DataFrame, start, end,
+                       whole_end_day: bool = False) -> DataFrame:
+    """Current lines of the period, already typed and narrowed to what scoring reads.
+
+    The parsed columns (time, day, amounts, channel and fee flags, shift) are
+    computed before de-duplication.  Copies of a line are identical rows, so
+    their parsed values are identical too, and the de-duplication shuffle
+    carries a few small typed values instead of the raw export text.
+    """
+    pred = period_predicate(start, end, whole_end_day=whole_end_day)
+    lines = pos_lines.filter(pred)
+    typed = typed_lines(with_sale_time(lines))
+    keep = [*SCORING_COLUMNS, "sale_ts", "sale_date", "price", "qty", "in_regular", "in_delivery", "in_digital",
+            "in_insurance", "normal_delivery", "real_item", "shift"]
+    typed = typed.select(*keep)
+    return typed.join(superseded_uploads(sales_uploads), "upload_id", "left_anti").distinct()
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Adds the parsed amounts, channel flags, fee flags and shift of each line.
 

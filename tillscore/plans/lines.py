@@ -53,8 +53,10 @@ def filter_period(spark: SparkSession, data_dir: str, start: str = PERIOD[0], en
 
 
 def typed_period(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
+    """Typed current lines of the period, each line once (parsed before de-duplication)."""
+    from tillscore.operators.period import typed_period_lines
     t = Tables(spark, data_dir)
-    return typed_lines(period_lines(t.pos_lines, t.sales_uploads, start, end))
+    return typed_period_lines(t.pos_lines, t.sales_uploads, start, end)
 
 
 def receipts(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:

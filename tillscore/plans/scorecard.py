@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillscore.operators import scoring as S
 from tillscore.operators import tiers as T
-from tillscore.operators.period import period_lines, typed_lines
+from tillscore.operators.period import typed_period_lines as typed_period
 from tillscore.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def typed_period_lines(spark: SparkSession, data_dir: str, start: str, end: str,
     t = Tables(spark, data_dir)
     pos = t.pos_lines
     require_columns(pos)
-    return typed_lines(period_lines(pos, t.sales_uploads, start, end, whole_end_day))
+    return typed_period(pos, t.sales_uploads, start, end, whole_end_day)
 
 
 def rules_of(spark: SparkSession, data_dir: str, rule_set: int = T.DEFAULT_RULE_SET) -> DataFrame:
@@ -56,7 +56,7 @@ def score_lines(pos_lines: DataFrame, sales_uploads: DataFrame, tier_rows: DataF
     Evaluation and push points are added when both side sheets are given.
     """
     require_columns(pos_lines)
-    typed = typed_lines(period_lines(pos_lines, sales_uploads, start, end, whole_end_day))
+    typed = typed_period(pos_lines, sales_uploads, start, end, whole_end_day)
     extras = None
     if eval_sheet is not None and push_sheet is not None:
         def extras(prof: DataFrame) -> DataFrame:
