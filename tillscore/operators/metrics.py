@@ -23,63 +23,54 @@ from pyspark.sql import functions as F
 from tillscore.functions.parsing import SHIFTS
 from tillscore.operators.period import CHANNELS, RECEIPT_KEY
 
-_PARTS = ("a", "f")  # a: lines kept whatever the receipt; f: normal-delivery lines
-
-
-def _part(part: str) -> Column:
-    return ~F.col("normal_delivery") if part == "a" else F.col("normal_delivery")
-
-
-def _first_line() -> Column:
-    return F.struct("upload_id", "line_no", "emp_code", "position_name", "branch_name")
+# Line parts: "a" lines are kept whatever the receipt; "f" (normal-delivery) lines only when
+# their receipt holds a real item.
+_PARTS = ("a", "f")
 
 
 def receipt_employee_rows(typed: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
-    """Step 1: one row per (key, receipt, employee), NULL names included."""
-    aggs = [F.bool_or("real_item").alias("real_any")]
+    """Step 1: one row per (key, receipt, employee), NULL names included.
+
+    The ~60 aggregates are written as SQL text, parsed once each.
+    """
+    aggs = [F.expr("bool_or(real_item)").alias("real_any")]
     for part in _PARTS:
-        cond = _part(part)
-        aggs.append(F.count_if(cond).alias(f"lines_{part}"))
-        aggs.append(F.sum(F.when(cond, F.col("price"))).alias(f"price_{part}"))
-        aggs.append(F.min(F.when(cond, _first_line())).alias(f"first_{part}"))
+        cond = "NOT normal_delivery" if part == "a" else "normal_delivery"
+        aggs.append(F.expr(f"count_if({cond})").alias(f"lines_{part}"))
+        aggs.append(F.expr(f"sum(CASE WHEN {cond} THEN price END)").alias(f"price_{part}"))
+        aggs.append(F.expr(f"min(CASE WHEN {cond} THEN named_struct('upload_id', upload_id, 'line_no', line_no, "
+                           f"'emp_code', emp_code, 'position_name', position_name, 'branch_name', branch_name) END)")
+                    .alias(f"first_{part}"))
         for ch in CHANNELS:
-            c = cond & F.col(f"in_{ch.lower()}")
-            aggs.append(F.sum(F.when(c, F.col("price"))).alias(f"sales_{part}_{ch}"))
-            aggs.append(F.sum(F.when(c, F.col("qty"))).alias(f"units_{part}_{ch}"))
-            aggs.append(F.bool_or(c).alias(f"has_{part}_{ch}"))
-        for i, s in enumerate(SHIFTS):
-            aggs.append(F.count_if(cond & (F.col("shift") == s)).alias(f"shift_{part}_{i}"))
+            c = f"{cond} AND in_{ch.lower()}"
+            aggs.append(F.expr(f"sum(CASE WHEN {c} THEN price END)").alias(f"sales_{part}_{ch}"))
+            aggs.append(F.expr(f"sum(CASE WHEN {c} THEN qty END)").alias(f"units_{part}_{ch}"))
+            aggs.append(F.expr(f"bool_or({c})").alias(f"has_{part}_{ch}"))
+        for i, s_ in enumerate(SHIFTS):
+            aggs.append(F.expr(f"count_if({cond} AND shift = '{s_}')").alias(f"shift_{part}_{i}"))
     return typed.groupBy(*key, *RECEIPT_KEY, F.col("full_name").alias("emp_name")).agg(*aggs)
 
 
-def _zero(c: Column, dtype: str = "decimal(18,4)") -> Column:
-    return F.coalesce(c, F.lit(0).cast(dtype))
-
-
 def resolve_receipts(rows: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     """Step 2: kept and excluded quantities of each (receipt, employee) row."""
     w = Window.partitionBy(*key, *RECEIPT_KEY)
     r = rows.withColumn("has_real", F.bool_or("real_any").over(w))
-    keep_f = F.col("has_real")
-    cols = [*key, *RECEIPT_KEY, "emp_name"]
-    sel = [F.col(c) for c in cols]
+    z = "CAST(0 AS DECIMAL(18,4))"
+    sel = [F.col(c) for c in (*key, *RECEIPT_KEY, "emp_name")]
     for ch in CHANNELS:
-        sel.append((_zero(F.col(f"sales_a_{ch}")) + F.when(keep_f, _zero(F.col(f"sales_f_{ch}")))
-                    .otherwise(F.lit(0).cast("decimal(18,4)"))).alias(f"sales_{ch}"))
-        sel.append((_zero(F.col(f"units_a_{ch}")) + F.when(keep_f, _zero(F.col(f"units_f_{ch}")))
-                    .otherwise(F.lit(0).cast("decimal(18,4)"))).alias(f"units_{ch}"))
-        sel.append((F.coalesce(F.col(f"has_a_{ch}"), F.lit(False))
-                    | (keep_f & F.coalesce(F.col(f"has_f_{ch}"), F.lit(False)))).alias(f"has_{ch}"))
+        for v in ("sales", "units"):
+            sel.append(F.expr(f"coalesce({v}_a_{ch}, {z}) + CASE WHEN has_real THEN coalesce({v}_f_{ch}, {z}) "
+                              f"ELSE {z} END").alias(f"{v}_{ch}"))
+        sel.append(F.expr(f"coalesce(has_a_{ch}, false) OR (has_real AND coalesce(has_f_{ch}, false))")
+                   .alias(f"has_{ch}"))
     for i in range(len(SHIFTS)):
-        sel.append((F.col(f"shift_a_{i}") + F.when(keep_f, F.col(f"shift_f_{i}")).otherwise(0))
-                   .alias(f"shift_{i}"))
-    sel.append(F.least(F.col("first_a"), F.when(keep_f, F.col("first_f"))).alias("first_kept"))
-    sel.append((F.col("lines_a") + F.when(keep_f, F.col("lines_f")).otherwise(0)).alias("kept_lines"))
-    excl = ~keep_f & (F.col("lines_f") > 0)
-    sel.append(F.when(excl, F.col("lines_f")).otherwise(0).alias("excluded_lines"))
-    sel.append(F.when(excl, _zero(F.col("price_f"))).otherwise(F.lit(0).cast("decimal(18,4)"))
-               .alias("excluded_price"))
-    sel.append(excl.alias("excluded_receipt"))
+        sel.append(F.expr(f"shift_a_{i} + CASE WHEN has_real THEN shift_f_{i} ELSE 0 END").alias(f"shift_{i}"))
+    sel.append(F.expr("least(first_a, CASE WHEN has_real THEN first_f END)").alias("first_kept"))
+    sel.append(F.expr("lines_a + CASE WHEN has_real THEN lines_f ELSE 0 END").alias("kept_lines"))
+    excl = "(NOT has_real AND lines_f > 0)"
+    sel.append(F.expr(f"CASE WHEN {excl} THEN lines_f ELSE 0 END").alias("excluded_lines"))
+    sel.append(F.expr(f"CASE WHEN {excl} THEN coalesce(price_f, {z}) ELSE {z} END").alias("excluded_price"))
+    sel.append(F.expr(excl).alias("excluded_receipt"))
     return r.select(*sel)
 
 

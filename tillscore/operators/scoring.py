@@ -58,23 +58,26 @@ def scored_activity(activity: DataFrame, tier_rows: DataFrame, rule_sets: list[i
     all activity columns, which depend on the employee) needs no exchange.
     """
     act_cols = activity.columns
-    values = []
-    for ch in CHANNELS:
-        rates = rate_columns(ch)
-        for m, rate in RATE_OF_METRIC.items():
-            values.append(F.struct(F.lit(ch).alias("category"), F.lit(m).alias("metric"),
-                                   rates[rate].alias("value")))
-    long = activity.select("*", F.inline(F.array(*values)))
+    rate_sql = {
+        "daily_receipts": "CAST(receipts_{ch} AS DOUBLE) / working_days",
+        "daily_sales": "CAST(sales_{ch} AS DOUBLE) / working_days",
+        "avg_receipt": "CASE WHEN receipts_{ch} > 0 THEN CAST(sales_{ch} AS DOUBLE) / receipts_{ch} ELSE 0D END",
+        "units_per_receipt": "CASE WHEN receipts_{ch} > 0 THEN CAST(units_{ch} AS DOUBLE) / receipts_{ch} ELSE 0D END",
+    }
+    rows = ", ".join(f"'{ch}', '{m}', {rate_sql[rate].format(ch=ch)}" for ch, m in CHANNEL_PAIRS
+                     for rate in [RATE_OF_METRIC[m]])
+    long = activity.selectExpr("*", f"stack({len(CHANNEL_PAIRS)}, {rows}) AS (category, metric, value)")
     tiers = T.tier_table(tier_rows, rule_sets, CHANNEL_PAIRS)
     j = long.join(F.broadcast(tiers), ["rule_set", "category", "metric"], "left")
     j = j.select(*act_cols, "category", "metric", "value", T.points_of("value", "t").alias("points"))
     aggs = []
     for ch, m in CHANNEL_PAIRS:
-        hit = (F.col("category") == ch) & (F.col("metric") == m)
-        aggs.append(F.max(F.when(hit, F.col("value"))).alias(f"{ch}_{RATE_OF_METRIC[m]}"))
-        aggs.append(F.max(F.when(hit, F.col("points"))).alias(f"{ch}_{m}_pts"))
+        hit = f"category = '{ch}' AND metric = '{m}'"
+        aggs.append(F.expr(f"max(CASE WHEN {hit} THEN value END)").alias(f"{ch}_{RATE_OF_METRIC[m]}"))
+        aggs.append(F.expr(f"max(CASE WHEN {hit} THEN points END)").alias(f"{ch}_{m}_pts"))
     g = j.groupBy(*act_cols).agg(*aggs)
-    totals = [sum(F.col(f"{ch}_{m}_pts") for m in RATE_OF_METRIC).alias(f"{ch.lower()}_pts") for ch in CHANNELS]
+    totals = [F.expr(" + ".join(f"`{ch}_{m}_pts`" for m in RATE_OF_METRIC)).alias(f"{ch.lower()}_pts")
+              for ch in CHANNELS]
     return g.select("*", *totals)
 
 

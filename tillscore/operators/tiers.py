@@ -125,19 +125,19 @@ def rule_rows(tier_rows: DataFrame, rule_sets: list[int], pairs: list[tuple[str,
     tier = F.struct(F.coalesce("lo", F.lit(0.0)).alias("lo"), F.col("target").cast("double").alias("target"),
                     F.col("tier_idx").cast("int").alias("tier_idx"),
                     F.col("points").cast("bigint").alias("points"), F.col("lo").isNotNull().alias("has_lo"))
-    aggs, cats = [], sorted({c for c, _ in pairs})
-    for c in cats:
-        aggs.append(F.bool_or(~F.col("to.d") & (F.col("category") == c)).alias(f"own_{c}"))
+    rows = rows.select(F.col("to.s").alias("s"), F.col("to.d").alias("d"), "category", "metric",
+                       usable.alias("usable"), tier.alias("tier"))
+    # Aggregates as SQL text: one parse each instead of many small expression calls.
+    cats = sorted({c for c, _ in pairs})
+    aggs = [F.expr(f"bool_or(NOT d AND category = '{c}')").alias(f"own_{c}") for c in cats]
     for c, m in pairs:
-        this = (F.col("category") == c) & (F.col("metric") == m) & usable
-        aggs.append(F.array_sort(F.collect_set(F.when(this & ~F.col("to.d"), tier))).alias(f"o_{c}_{m}"))
-        aggs.append(F.array_sort(F.collect_set(F.when(this & F.col("to.d"), tier))).alias(f"d_{c}_{m}"))
-    g = rows.groupBy(F.col("to.s").alias("rule_set")).agg(*aggs)
-    g = g.select("rule_set", *[F.when(F.col(f"own_{c}"), F.col(f"o_{c}_{m}")).otherwise(F.col(f"d_{c}_{m}"))
-                               .alias(f"r_{c}_{m}") for c, m in pairs])
+        this = f"category = '{c}' AND metric = '{m}' AND usable"
+        aggs.append(F.expr(f"array_sort(collect_set(CASE WHEN {this} AND NOT d THEN tier END))").alias(f"o_{c}_{m}"))
+        aggs.append(F.expr(f"array_sort(collect_set(CASE WHEN {this} AND d THEN tier END))").alias(f"d_{c}_{m}"))
+    g = rows.groupBy(F.col("s").alias("rule_set")).agg(*aggs)
     out = [F.col("rule_set")]
     for c, m in pairs:
-        r = f"`r_{c}_{m}`"
+        r = f"CASE WHEN own_{c} THEN `o_{c}_{m}` ELSE `d_{c}_{m}` END"
         out.append(F.expr(
             f"named_struct('mode', CASE WHEN exists({r}, t -> t.has_lo) THEN 'range' ELSE 'ceiling' END, "
             f"'ceil', array_sort(transform({r}, t -> named_struct('target', t.target, 'tier_idx', t.tier_idx, "
@@ -151,9 +151,8 @@ def tier_table(tier_rows: DataFrame, rule_sets: list[int], pairs: list[tuple[str
     A handful of rows per rule set, hence broadcast wherever it is joined.
     """
     wide = rule_rows(tier_rows, rule_sets, pairs)
-    return wide.select("rule_set", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("category"), F.lit(m).alias("metric"), F.col(f"t_{c}_{m}").alias("t"))
-        for c, m in pairs])))
+    rows = ", ".join(f"'{c}', '{m}', `t_{c}_{m}`" for c, m in pairs)
+    return wide.selectExpr("rule_set", f"stack({len(pairs)}, {rows}) AS (category, metric, t)")
 
 
 def points_of(value: str, tiers: str) -> Column:
