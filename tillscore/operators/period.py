@@ -22,14 +22,35 @@ def as_date(d: str | dt.date) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
+def month_prefilter(start: dt.date, end: dt.date, col: str = "sale_date") -> Column:
+    """A cheap superset of the period on the raw date text, for the scan.
+
+    Every readable date of the period starts with one of its months as
+    ``yyyy-MM`` or ``MM/`` (ending ``/yyyy``); text with surrounding blanks is let
+    through for the exact check.  Prefix tests need no parsing, and Parquet can
+    skip row groups on them.
+    """
+    c = F.col(col)
+    cond = c.startswith(" ") | c.endswith(" ")
+    y, m = start.year, start.month
+    while (y, m) <= (end.year, end.month):
+        cond = cond | c.startswith(f"{y:04d}-{m:02d}") | (c.startswith(f"{m:02d}/") & c.endswith(f"/{y:04d}"))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return cond
+
+
 def period_predicate(start: str | dt.date, end: str | dt.date, ts: Column | None = None,
                      whole_end_day: bool = False) -> Column:
     """``start 00:00 <= sale time <= end 00:00``: timed sales later on the end day drop out.
 
     ``whole_end_day`` keeps the whole end day instead; lines with an unreadable
-    date never match.
+    date never match.  On the raw ``sale_date`` text the exact test is preceded
+    by ``month_prefilter``.
     """
-    ts = P.sale_timestamp("sale_date") if ts is None else ts
+    if ts is None:
+        last = as_date(end) + dt.timedelta(days=1) if whole_end_day else as_date(end)
+        pre = month_prefilter(as_date(start), last)
+        return pre & period_predicate(start, end, P.sale_timestamp("sale_date"), whole_end_day)
     lo = F.lit(dt.datetime.combine(as_date(start), dt.time())).cast("timestamp_ntz")
     if whole_end_day:
         hi = F.lit(dt.datetime.combine(as_date(end) + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")

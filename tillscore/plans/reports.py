@@ -154,7 +154,8 @@ def monthly_scorecards(spark: SparkSession, data_dir: str, year: int = 2024) ->
     start = F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz")
     end = F.lit(dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")
     month_end = F.last_day(F.to_date(ts)).cast("timestamp_ntz")
-    pred = (ts >= start) & (ts < end) & (ts <= month_end)
+    from tillscore.operators.period import month_prefilter
+    pred = month_prefilter(dt.date(year, 1, 1), dt.date(year, 12, 31)) & (ts >= start) & (ts < end) & (ts <= month_end)
     lines = with_sale_time(current_lines(t.pos_lines, t.sales_uploads, line_filter=pred))
     typed = typed_lines(lines).withColumn("month", F.trunc("sale_date", "month"))
     card = S.score_typed_lines(typed, t.tier_rows, key=("month",))
