@@ -58,3 +58,15 @@ def test_replay_all_agrees_with_single_replay(spark, sf0001):
     ok, msg = rows_equal(all_runs.collect(), [tuple(r) for r in one.select(*all_runs.columns).collect()],
                          all_runs.columns)
     assert ok, msg
+
+
+def test_export_report_round_trip(spark, sf0001, scratch):
+    from tillscore.sources.report_files import SCORECARD_HEADERS, export_report
+    card = scorecard.score_period(spark, sf0001)
+    export_report(card, f"{scratch}/csv", SCORECARD_HEADERS, partition_by="branch")
+    back = spark.read.option("header", True).csv(f"{scratch}/csv")
+    assert back.count() == card.count()
+    assert set(back.columns) == set(SCORECARD_HEADERS.values())
+    export_report(card, f"{scratch}/pq", SCORECARD_HEADERS, fmt="parquet")
+    rows = spark.read.parquet(f"{scratch}/pq").select("Employee Name", "TOTAL SCORE").collect()
+    assert sorted(tuple(r) for r in rows) == sorted((r["emp_name"], r["total_score"]) for r in card.collect())

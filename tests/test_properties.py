@@ -122,3 +122,24 @@ def test_forecast_has_one_row_per_scored_employee(spark, sf0001):
     f = reports.score_forecast(spark, sf0001)
     m = reports.monthly_scorecards(spark, sf0001).select("emp_name").distinct()
     assert f.count() == m.count()
+
+
+def test_duplicate_lines_flags_differing_copies(spark, scratch):
+    from tillscore.plans.quality import duplicate_lines
+    from example import lines_df
+    rows = lines_df(spark)
+    # Invented copies: line 1 stored twice identically, line 2 twice with NULL moved between columns.
+    same = rows.filter("line_no = 1")
+    moved = rows.filter("line_no = 2").withColumn("emp_code", F.lit(None).cast("string")).withColumn(
+        "position_name", F.lit("101"))
+    folder = f"{scratch}/dups"
+    rows.unionByName(same).unionByName(moved).write.parquet(f"{folder}/pos_lines.parquet")
+    got = {r["line_no"]: (r["copies"], r["identical"]) for r in duplicate_lines(spark, folder).collect()}
+    assert got == {1: (2, True), 2: (2, False)}
+
+
+def test_line_counts_agree_with_fee_split(spark, sf001):
+    counts = scorecard.line_counts(spark, sf001).first()
+    split = lines.split_fee_only(spark, sf001)
+    assert counts["kept_lines"] + counts["excluded_lines"] == split.count()
+    assert counts["excluded_lines"] == split.filter("excluded").count()
