@@ -88,26 +88,32 @@ def tagged_stream(spark: SparkSession, lines_dir: str, uploads_dir: str, max_fil
 
 def land_batch(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame]:
     """Writes one micro-batch's lines and uploads to its own folders (replaced on replay)."""
-    lines = batch.filter(F.col("kind") == "line").select(*LINE_COLUMNS)
+    lines = batch.filter(F.col("kind") == "line").select(
+        *LINE_COLUMNS, F.to_date(P.sale_timestamp("sale_date")).alias("day"))
     ups = batch.filter(F.col("kind") == "upload").select("upload_id", "file_name", "uploaded_at", "uploaded_by",
                                                          "period_from", "period_to")
-    lines.write.mode("overwrite").parquet(f"{root}/landed/lines/batch_id={batch_id}")
+    # Lines land partitioned by sale day, so day-scoped recomputation reads only its days.
+    lines.write.mode("overwrite").partitionBy("day").parquet(f"{root}/landed/lines/batch_id={batch_id}")
     ups.write.mode("overwrite").parquet(f"{root}/landed/uploads/batch_id={batch_id}")
     spark = batch.sparkSession
     return (spark.read.parquet(f"{root}/landed/lines/batch_id={batch_id}"),
             spark.read.parquet(f"{root}/landed/uploads/batch_id={batch_id}"))
 
 
-def landed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """All landed lines and uploads so far (empty frames before the first batch)."""
+def landed(spark: SparkSession, root: str, with_day: bool = False) -> tuple[DataFrame, DataFrame]:
+    """All landed lines and uploads so far (empty frames before the first batch).
+
+    ``with_day`` keeps the lines' ``day`` partition column for pruning.
+    """
     def read(kind: str, schema: str) -> DataFrame:
         try:
             return spark.read.parquet(f"{root}/landed/{kind}").drop("batch_id")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return spark.createDataFrame([], schema)
+                return spark.createDataFrame([], schema + (", day date" if kind == "lines" else ""))
             raise
-    return read("lines", LINE_SCHEMA), read("uploads", UPLOAD_SCHEMA)
+    lines = read("lines", LINE_SCHEMA)
+    return (lines if with_day else lines.drop("day")), read("uploads", UPLOAD_SCHEMA)
 
 
 def resolved_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -135,11 +141,11 @@ def run(spark: SparkSession, lines_dir: str, uploads_dir: str, root: str, on_bat
 
 def touched_days(spark: SparkSession, root: str, new_lines: DataFrame, new_ups: DataFrame) -> DataFrame:
     """Sale days whose results a batch can change: days of its lines and of lines it superseded."""
-    days = new_lines.select(F.to_date(P.sale_timestamp("sale_date")).alias("day"))
-    lines, ups = landed(spark, root)
+    days = new_lines.select("day")
+    lines, ups = landed(spark, root, with_day=True)
     files = new_ups.select("file_name").distinct()
     replaced = (upload_status(ups).join(files, "file_name").filter("superseded").select("upload_id"))
-    old = lines.join(replaced, "upload_id").select(F.to_date(P.sale_timestamp("sale_date")).alias("day"))
+    old = lines.join(replaced, "upload_id").select("day")
     return days.unionByName(old).filter(F.col("day").isNotNull()).distinct()
 
 
