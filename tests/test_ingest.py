@@ -142,3 +142,13 @@ def test_unreadable_workbook_is_quarantined(spark):
     bad = X.unreadable_workbooks(X.workbook_cells(files)).collect()
     assert [r["file_name"] for r in bad] == ["broken.xlsx"]
     assert X.ingest_xlsx(files).count() == 0
+
+
+def test_write_conformed_skips_written_files(spark, scratch):
+    files = _files(spark, [("a.csv", _csv_bytes("utf-8")), ("b.csv", _csv_bytes("cp1256"))])
+    out, bad = f"{scratch}/lines", f"{scratch}/rejected"
+    X.write_conformed(X.bind_headers(X.csv_cells(files)), out, bad)
+    first = spark.read.parquet(out).count()
+    # A rerun over the same files (as after a restart) writes nothing twice.
+    X.write_conformed(X.bind_headers(X.csv_cells(files)), out, bad)
+    assert spark.read.parquet(out).count() == first == 4
