@@ -52,10 +52,18 @@ def _cells(parsed: Column) -> Column:
     return F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
 
 
+# Windows-1256 as a character map: byte b read as ISO-8859-1 is the character chr(b); it stands
+# for the character at position b of this string.  Generated from Python's codec, so Spark's
+# always-available ISO-8859-1 decoding plus ``translate`` needs no extra charset support.
+_LATIN1 = "".join(chr(b) for b in range(256))
+_CP1256 = bytes(range(256)).decode("cp1256")
+
+
 def decoded_text(content: Column) -> Column:
     """File text: UTF-8 when the bytes are valid UTF-8, else Windows-1256; a leading BOM removed."""
     valid = F.is_valid_utf8(content.cast("string"))
-    text = F.when(valid, F.decode(content, "UTF-8")).otherwise(F.decode(content, "windows-1256"))
+    arabic = F.translate(F.decode(content, "ISO-8859-1"), _LATIN1, _CP1256)
+    text = F.when(valid, F.decode(content, "UTF-8")).otherwise(arabic)
     return F.regexp_replace(text, r"^\x{FEFF}", "")
 
 
