@@ -5,8 +5,9 @@ and, for CSV, three encodings (UTF-8, UTF-8 with byte-order mark, Windows-1256).
 Each file is one row of ``export_files`` holding its whole content, so decoding
 runs file by file inside tasks with no shuffle:
 
-* CSV: the content is decoded in the JVM (``decode``, UTF-8 when the bytes are
-  valid UTF-8, else Windows-1256), split into lines and parsed with ``from_csv``.
+* CSV: the content is decoded in the JVM (UTF-8 when the bytes are valid UTF-8,
+  else Windows-1256), split into lines, and each line split into its fields by
+  one regular expression that understands double-quoted fields.
 * Workbooks: an Arrow-batched ``mapInArrow`` reads the first sheet of each
   ``.xlsx`` (a zip of XML parts) into the same (file, row, cells) form.
 
@@ -40,16 +41,10 @@ HEADER_ALIASES = {
 REQUIRED = ("full_name", "receipt_no", "sales_price", "customer_group")
 # Cell texts read as missing values.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
-# Widest header a file may have; wider rows keep their first cells.
+# Widest workbook row read; wider rows keep their first cells.
 MAX_COLUMNS = 64
 
 CONFORMED = tuple(c for c in LINE_COLUMNS if c not in ("upload_id", "line_no"))
-_CSV_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
-_CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
-
-
-def _cells(parsed: Column) -> Column:
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
 
 
 # Windows-1256 as a character map: byte b read as ISO-8859-1 is the character chr(b); it stands
@@ -73,8 +68,21 @@ def csv_cells(export_files: DataFrame) -> DataFrame:
     text = files.select("file_id", "file_name", decoded_text(F.col("content")).alias("text"))
     rows = text.select("file_id", "file_name", F.posexplode(
         F.filter(F.split(F.col("text"), "\r?\n"), lambda l: l != "")).alias("row_no", "line"))
-    return rows.select("file_id", "file_name", "row_no",
-                       _cells(F.from_csv(F.col("line"), _CSV_SCHEMA, _CSV_OPTIONS)).alias("cells"))
+    return rows.select("file_id", "file_name", "row_no", csv_fields(F.col("line")).alias("cells"))
+
+
+# One CSV field after its comma: a double-quoted field (quotes doubled inside) or plain text up
+# to the next comma.  The line gets a leading comma, so every match consumes its comma and an
+# empty field is never a zero-length match.  Possessive quantifiers keep long fields linear.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV record as an array, quotes removed and doubled quotes undone."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.transform(raw, lambda x: F.when(
+        x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
+        F.regexp_replace(F.substring(x, 2, F.length(x) - 2), '""', '"')).otherwise(x))
 
 
 def bind_headers(cells: DataFrame) -> DataFrame:
