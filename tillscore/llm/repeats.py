@@ -119,7 +119,6 @@ class Wordings:
     start: np.ndarray
     count: np.ndarray
     anchor: np.ndarray
-    digest: np.ndarray
     weight: np.ndarray
     runs: Runs
     of_run: np.ndarray
@@ -138,7 +137,7 @@ def wordings(chunk: Chunk, ids: np.ndarray, w: Windows, again: np.ndarray, group
     number[order] = np.cumsum(new) - 1
     first = order[new]
     weight = w.combine.reduceat(w.weigh(ids)[found.owner][order], np.flatnonzero(new)) if len(order) else np.zeros(0, np.int64)
-    return Wordings(found.start[first], found.count[first], found.anchor[first], digest[first], weight, found, number)
+    return Wordings(found.start[first], found.count[first], found.anchor[first], weight, found, number)
 
 
 def group_of(anchor: np.ndarray, groups: int) -> np.ndarray:
@@ -162,7 +161,7 @@ def binary(rows: dict[str, list], schema: pa.Schema) -> pa.Table:
 
 ANCHORS = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("twice", pa.binary())])
 AGAIN = pa.schema([("chunk", pa.int64()), ("keys", pa.binary())])
-SENT = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), *((x, pa.binary()) for x in ("count", "anchor", "digest", "weight", "values"))])
+SENT = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), *((x, pa.binary()) for x in ("count", "anchor", "weight", "values"))])
 FOUND = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("at", pa.binary()), ("weight", pa.binary())])
 KIND = {"int64": "long", "binary": "binary"}
 
@@ -174,11 +173,12 @@ def ddl(schema: pa.Schema) -> str:
 def solve_group(table: pa.Table, w: Windows, kind: np.dtype) -> pa.Table:
     """Weights of all windows of one group, for each chunk that sent some of them."""
     parts = {n: [np.frombuffer(x, t) for x in table.column(n).to_pylist()]
-             for n, t in (("count", np.int32), ("anchor", np.uint64), ("digest", np.uint64), ("weight", np.int64), ("values", kind))}
+             for n, t in (("count", np.uint8), ("anchor", np.uint32), ("weight", np.int64), ("values", kind))}
     sent = [len(x) for x in parts["count"]]
-    count, anchor, digest, weight, values = (np.concatenate(parts[n]) for n in parts)
+    count, anchor, weight, values = (np.concatenate(parts[n]) for n in parts)
     size = count.astype(np.int64) + w.length - 1
     begin = np.cumsum(size) - size
+    digest = Rolling(values.astype(np.uint64) + np.uint64(1)).spans(begin, begin + size)
     order = np.lexsort((digest, anchor))
     new = np.ones(len(order), bool)
     new[1:] = digest[order][1:] != digest[order][:-1]
@@ -231,7 +231,7 @@ def repeated_windows(docs: DataFrame, w: Windows, kind: np.dtype, report: Callab
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     chunks = max(1, -(-size // chunk_bytes))
-    groups = max(1, -(-size // (8 * chunk_bytes)))
+    groups = max(1, -(-size // (3 * chunk_bytes)))
     docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(chunks)))
 
     def anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -279,8 +279,8 @@ def repeated_windows(docs: DataFrame, w: Windows, kind: np.dtype, report: Callab
                 own = order[a:b]
                 size = found.count[own] + w.length - 1
                 pick = np.arange(size.sum()) + np.repeat(found.start[own] - (np.cumsum(size) - size), size)
-                for name, x in zip(SENT.names, (key[0].as_py(), g, found.count[own].astype(np.int32).tobytes(), found.anchor[own].tobytes(),
-                                                found.digest[own].tobytes(), found.weight[own].tobytes(), chunk.values[pick].astype(kind).tobytes())):
+                for name, x in zip(SENT.names, (key[0].as_py(), g, found.count[own].astype(np.uint8).tobytes(),
+                                                found.anchor[own].astype(np.uint32).tobytes(), found.weight[own].tobytes(), chunk.values[pick].astype(kind).tobytes())):
                     rows[name].append(x)
         return binary(rows, SENT)
 

@@ -112,7 +112,7 @@ def report_kept(table: pa.Table, chunk: Chunk, covered) -> pa.Table:
                      "spans": pa.ListArray.from_arrays(pa.array(at, pa.int32()), spans)})
 
 
-def remove_earlier_text(docs: DataFrame, length: int = 50, gram: int = 24) -> DataFrame:
+def remove_earlier_text(docs: DataFrame, length: int = 50, gram: int = 20) -> DataFrame:
     """Cut every byte covered by a `length`-byte string that also starts in an earlier document.
 
     Takes doc_id and text; other columns are ignored.  Returns doc_id, n_bytes, kept (the
