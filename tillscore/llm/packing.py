@@ -69,7 +69,7 @@ def cut_pieces(docs: DataFrame, room: int, tokenizer: str, end: int) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text", 4 << 20):
                 ids, offsets = encode(part.column("text"), end)
                 sizes = np.diff(offsets)
                 pieces = -(-sizes // room)

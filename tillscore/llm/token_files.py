@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillscore.llm.storage import shared_folder
+from tillscore.llm.storage import shared_folder, stored
 from tillscore.llm.symbols import slices
 from tillscore.llm.tokens import default_tokenizer, encoder
 from tillscore.sources.tables import read_table
@@ -106,40 +106,56 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end: int = 0) -> Non
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part_number, number = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for part in slices(batch, "text", 4 << 20):
+                ids, offsets = encoder(tokenizer).encode(part.column("text"), end)
+                counts = np.bincount(ids, minlength=1 << 16)
+                lengths = code_lengths(counts)
+                bits, checkpoints = encode_bits(ids, lengths, canonical_codes(lengths))
+                doc_ids = part.column("doc_id")
+                known = np.packbits(doc_ids.is_valid().to_numpy(zero_copy_only=False)).tobytes()
+                row = (part_number, number, len(ids), doc_ids.fill_null(0).to_numpy().astype("<i8").tobytes() + known,
+                       np.diff(offsets).astype("<i8").tobytes(), checkpoints.astype("<i8").tobytes(), bits,
+                       counts.astype("<u4").tobytes(), lengths.tobytes())
+                yield pa.RecordBatch.from_pylist([dict(zip(draft_schema.names, row))], schema=draft_schema)
+                number += 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
-                total += np.bincount(encoder(tokenizer).encode(part.column("text"), end)[0], minlength=len(total))
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_buffer(), "<u4")
         used = np.flatnonzero(total)
         yield pa.record_batch({"id": pa.array(used, pa.int32()), "n": pa.array(total[used])})
 
+    # Tokenizing is the costly step, so it runs once: drafts hold each segment under a code of its own.
+    draft_schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("n_tokens", pa.int64()),
+                              *((c, pa.binary()) for c in ("doc_ids", "sizes", "checkpoints", "bits", "counts", "lengths"))])
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    drafts = stored(docs.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+                    .mapInArrow(pack, SEGMENTS + ", counts binary, lengths binary"))
     counts = np.zeros(1 << 16, np.int64)
-    rows = docs.mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()  # one row per known id
+    rows = drafts.select("counts").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()  # one row per known id
     counts[rows.column("id").to_numpy()] = rows.column("n").to_numpy()
     lengths = code_lengths(counts)
     codes = canonical_codes(lengths)
-    spark = docs.sparkSession
     used = np.flatnonzero(lengths)
     spark.createDataFrame(list(zip(used.tolist(), lengths[used].tolist())), "id int, bits int").coalesce(1).write.parquet(f"{folder}/codebook")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part_number, number = TaskContext.get().partitionId(), 0
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
-                ids, offsets = encoder(tokenizer).encode(part.column("text"), end)
-                bits, checkpoints = encode_bits(ids, lengths, codes)
-                doc_ids = part.column("doc_id")
-                known = np.packbits(doc_ids.is_valid().to_numpy(zero_copy_only=False)).tobytes()
-                yield pa.record_batch({
-                    "part": pa.array([part_number], pa.int32()), "number": pa.array([number], pa.int32()), "n_tokens": pa.array([len(ids)], pa.int64()),
-                    "doc_ids": pa.array([doc_ids.fill_null(0).to_numpy().astype("<i8").tobytes() + known], pa.binary()),
-                    "sizes": pa.array([np.diff(offsets).astype("<i8").tobytes()], pa.binary()),
-                    "checkpoints": pa.array([checkpoints.astype("<i8").tobytes()], pa.binary()), "bits": pa.array([bits], pa.binary())})
-                number += 1
-
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id").mapInArrow(pack, SEGMENTS).write.parquet(f"{folder}/segments")
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                own = decode_table(np.frombuffer(row.pop("lengths"), np.uint8))
+                ids = decode_bits(row["bits"], np.frombuffer(row["checkpoints"], "<i8"), row["n_tokens"], own)
+                row["bits"], checkpoints = encode_bits(ids, lengths, codes)
+                row["checkpoints"] = checkpoints.astype("<i8").tobytes()
+                yield pa.RecordBatch.from_pylist([row], schema=pa.schema(list(draft_schema)[:7]))
+
+    drafts.drop("counts").mapInArrow(recode, SEGMENTS).write.parquet(f"{folder}/segments")
 
 
 def read_ids(spark: SparkSession, folder: str) -> DataFrame:

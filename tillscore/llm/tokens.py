@@ -26,6 +26,7 @@ def _bytes(text: bytes) -> np.ndarray:
 BLANK = _bytes(bytes(range(33)) + b"\x7f")  # white space, and control characters to be safe
 WIDE_BLANK = _bytes(b"\xc2\xe1\xe2\xe3")  # lead bytes of characters that may be white space
 LETTER = _bytes(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+SIGN = _bytes(b"\x97\xb7")  # the second bytes of the multiplication and division signs
 MARK = _bytes(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")  # not the apostrophe, which joins contractions
 
 
@@ -46,7 +47,9 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         lone_break = (data == 0x0A) & solid_before
         start |= lone_break
         start[1:] |= lone_break[:-1] & solid[1:]
-        start[1:] |= LETTER[data[:-1]] & MARK[data[1:]]
+        letter = LETTER[data]
+        letter[1:] |= (data[:-1] == 0xC3) & ~SIGN[data[1:]]  # accented Latin letters
+        start[1:] |= letter[:-1] & MARK[data[1:]]
         start[offsets[:-1][offsets[:-1] < n]] = True
     return np.flatnonzero(start)
 
