@@ -10,6 +10,7 @@ pairs with items of that length, which no item within the allowed distance can l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -69,9 +70,9 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 class Items:
     """Benchmark items with their word pairs and embedding keys, by length in words."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.Array):
+    def __init__(self, texts: pa.Array):
         words = words_of(texts)
-        self.ids, self.codes, self.offsets = ids, words.codes, words.offsets
+        self.codes, self.offsets = words.codes, words.offsets
         sizes = np.diff(words.offsets)
         self.lengths = np.unique(sizes[sizes >= LEAST_WORDS])
         pairs = Rolling(words.codes).grams(2)
@@ -139,6 +140,15 @@ class Items:
 FOUND = "doc_id long, item_id long, first_word long, n_words long, edits long"
 
 
+def blocks_of(benchmark: DataFrame) -> Iterator[pa.Table]:
+    """The items in tables of bounded size, one at a time."""
+    benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    for block in range(blocks):
+        yield benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every place where a benchmark item stands in a document with at most a quarter of its words edited.
 
@@ -149,28 +159,36 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks of bounded size, so a large benchmark takes more passes, not more memory.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-
-    def searched(block: int) -> DataFrame:
-        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
 
+    def searched(items: pa.Table) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = Items(np.arange(items.num_rows), items.column("text"))
+            known = Items(items.column("text"))
             for batch in batches:
                 for part in slices(batch, "text"):
                     rows = np.array(list(known.search(words_of(part.column("text")))), np.int64).reshape(-1, 5)
-                    yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(rows[:, 0])),
-                                           "item_id": items.column("item_id").combine_chunks().take(pa.array(rows[:, 1])),
+                    ids = items.column("item_id").to_numpy(zero_copy_only=False)
+                    yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(rows[:, 0])), "item_id": pa.array(ids[rows[:, 1]], pa.int64(), from_pandas=True),
                                            **{c: pa.array(rows[:, i]) for i, c in enumerate(("first_word", "n_words", "edits"), 2)}})
 
         return docs.mapInArrow(search, FOUND)
 
-    found = searched(0)
-    for block in range(1, blocks):
-        found = found.unionByName(searched(block))
-    return found
+    return reduce(DataFrame.unionByName, map(searched, blocks_of(benchmark)))
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of docs whose text holds no benchmark item, with all their columns."""
+    def dropped(docs: DataFrame, items: pa.Table) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = Items(items.column("text"))
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    clean = np.ones(part.num_rows, bool)
+                    clean[[row[0] for row in known.search(words_of(part.column("text")))]] = False
+                    yield part.filter(pa.array(clean))
+
+        return docs.mapInArrow(keep, docs.schema)
+
+    return reduce(dropped, blocks_of(benchmark), docs)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

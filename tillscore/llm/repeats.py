@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillscore.llm.symbols import Rolling, flat, mix, within
 
@@ -220,15 +221,15 @@ def solve_group(table: pa.Table, w: Windows, kind: np.dtype) -> pa.Table:
     return binary(rows, FOUND)
 
 
-def repeated_windows(docs: DataFrame, w: Windows, kind: np.dtype, report: Callable, schema: str,
+def repeated_windows(docs: DataFrame, w: Windows, kind: np.dtype, report: Callable, schema: str | StructType,
                      chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Run `report` on every chunk with the weight of each document's windows.
 
-    `docs` has doc_id and text.  `report` takes (table, chunk, covered), where
+    `docs` has doc_id and text, and may have a struct column `row` that `report` passes on.  `report` takes (table, chunk, covered), where
     `covered(test)` marks the symbols inside windows for which `test(weight, id)` holds,
     and returns a table of `schema`.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *(c for c in docs.columns if c == "row"))
     size = docs.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     chunks = max(1, -(-size // chunk_bytes))
     groups = max(1, -(-size // (3 * chunk_bytes)))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillscore.llm.repeats import Chunk, Windows, repeated_windows
 from tillscore.llm.symbols import Words, flat
@@ -112,6 +113,19 @@ def remove_repeats(docs: DataFrame, length: int = 35, gram: int = 8) -> DataFram
     return repeated_windows(docs, windows, np.dtype(np.uint32), report_kept, KEPT)
 
 
+def cut_repeats(docs: DataFrame, length: int = 35, gram: int = 8) -> DataFrame:
+    """The same rows and columns, with repeated passages cut from text and n_chars kept true."""
+    def report(table: pa.Table, chunk: Chunk, covered) -> pa.Table:
+        return pa.table({"row": table.column("row"), "kept": report_kept(table, chunk, covered).column("kept")})
+
+    windows = Windows(length, gram, word_chunk, np.ones_like, np.add, deep_nodes)
+    rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    schema = StructType([rows.schema["row"], StructField("kept", StringType())])
+    out = repeated_windows(rows, windows, np.dtype(np.uint32), report, schema)
+    values = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    return out.select(*((values[c] if c in values else F.col("row")[c]).alias(c) for c in docs.columns))
+
+
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from each document, with a digest of the kept words joined by one space."""
     out = remove_repeats(read_table(spark, data_dir, "documents"))

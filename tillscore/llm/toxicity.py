@@ -124,6 +124,23 @@ def score_texts(docs: DataFrame, model: Model, columns: str) -> DataFrame:
     return docs.mapInArrow(scan, f"{columns}, n_words long, best double, score double, {PASSAGES}")
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
+    """The rows of docs whose text scores below the limit, with all their columns."""
+    model = train_on(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, levels = features(part.column("text"))
+                scores, sizes = word_scores(model, levels), np.diff(words.offsets)
+                best = np.zeros(len(sizes))
+                for i in np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(scores > 0)])[words.offsets])).tolist():
+                    best[i] = max(s for _, _, s in segments(scores[words.offsets[i] : words.offsets[i + 1]]))
+                yield part.filter(pa.array(model.score(best, sizes) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def train(labelled: DataFrame) -> Model:
     """Learn from rows of text and toxic (0 or 1), TRAINING_ROWS of them at most."""
     sample = stored(labelled.where("toxic in (0, 1)").select(F.col("toxic").cast("int").alias("toxic"), "text").distinct()
@@ -179,6 +196,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
 
+def train_on(docs: DataFrame, labels: DataFrame) -> Model:
+    """A model from the labelled documents that are not held out."""
+    known = labels.where(~held_out()).where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    known = known.orderBy(F.xxhash64("doc_id")).limit(TRAINING_ROWS)
+    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score each document's text from 0 to 1 and list its toxic passages.
 
@@ -187,9 +211,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     usable label, everything scores 0.  Repeated rows are scored alike.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = labels.where(~held_out()).where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    known = known.orderBy(F.xxhash64("doc_id")).limit(TRAINING_ROWS)
-    return score_texts(docs, train(docs.join(known, "doc_id")), "doc_id long")
+    return score_texts(docs, train_on(docs, labels), "doc_id long")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
