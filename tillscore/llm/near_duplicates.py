@@ -124,9 +124,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(some.groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first")))
     known = stored(some.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
     members = known.select("doc_id", F.explode("bands").alias("band"))
-    met = stored(members.join(members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1"), "band")
-                 .select("band", "doc_id", "hub"))
-    pairs = met.where("doc_id > hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    met = stored(members.join(sizes, "band"))
+    # A group's original shares more bands with its copies than they do with each other, so
+    # the member with the most company is the one to compare the others with.
+    company = met.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    hubs = met.join(company, "doc_id").groupBy("band").agg(F.max(F.struct("company", -F.col("doc_id"))).alias("hub"))
+    met = stored(met.join(hubs.select("band", (-F.col("hub.col2")).alias("hub")), "band").select("band", "doc_id", "hub"))
+    pairs = met.where("doc_id != hub").select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
     tried = stored(likely(pairs, known))
     links = stored(confirmed(tried, docs))
     groups = connected_components(links)
