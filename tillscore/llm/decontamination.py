@@ -9,6 +9,7 @@ pairs with items of that length, which no item within the allowed distance can l
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -122,18 +123,23 @@ class Items:
             count = right - left
             hit = item[np.arange(count.sum()) + np.repeat(left - (np.cumsum(count) - count), count)]
             window = np.repeat(np.repeat(starts, keys.shape[1]), count)
-            yield from self.verify(words, n, np.unique(np.stack([hit, window], axis=1), axis=0))
+            met, times = np.unique(hit * len(words) + window, return_counts=True)
+            met = met[np.argsort(-times, kind="stable")]  # the likeliest windows settle those beside them
+            yield from self.verify(words, n, np.stack([met // len(words), met % len(words)], axis=1))
 
     def verify(self, words: Words, n: int, met: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        edits, done = n // EDITS, {}
+        edits, done = n // EDITS, defaultdict(list)
         for item, window in met.tolist():
             doc = int(np.searchsorted(words.offsets, window, side="right")) - 1
-            if window < done.get((item, doc), -1):
+            if any(start - n + edits < window < stop for start, stop in done[item, doc]):
                 continue
             low, high = max(window - edits, int(words.offsets[doc])), min(window + n + 2 * edits, int(words.offsets[doc + 1]))
-            distance, start, stop = align(self.codes[self.offsets[item] : self.offsets[item + 1]], words.codes[low:high])
+            own, near = self.codes[self.offsets[item] : self.offsets[item + 1]], words.codes[low:high]
+            if len(own) - sum(map(set(near.tolist()).__contains__, own.tolist())) > edits:
+                continue  # each edit accounts for one missing word at most
+            distance, start, stop = align(own, near)
             if distance <= edits:
-                done[item, doc] = low + stop
+                done[item, doc].append((low + start, low + stop))
                 yield doc, item, low + start - int(words.offsets[doc]), stop - start, distance
 
 
