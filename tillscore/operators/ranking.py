@@ -33,6 +33,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     mid = "__mid"
     sorted_df = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                  .withColumn(mid, F.monotonically_increasing_id()))
+    # Counting and numbering must see the same partitions, and every run of a range
+    # partitioning draws its own boundaries: keep the one run for both.
+    sorted_df = sorted_df.persist()
     with_part = (sorted_df.withColumn("__part", F.shiftright(F.col(mid), 33))
                  .withColumn("__idx", F.col(mid).bitwiseAND(F.lit(_LOW_BITS))))
     counts = with_part.groupBy("__part", *group).agg(F.count(F.lit(1)).alias("__n"),

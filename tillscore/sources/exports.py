@@ -41,8 +41,6 @@ HEADER_ALIASES = {
 REQUIRED = ("full_name", "receipt_no", "sales_price", "customer_group")
 # Cell texts read as missing values.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
-# Widest workbook row read; wider rows keep their first cells.
-MAX_COLUMNS = 64
 
 CONFORMED = tuple(c for c in LINE_COLUMNS if c not in ("upload_id", "line_no"))
 
@@ -194,7 +192,7 @@ def _sheet_rows(content: bytes):
             cells[pos] = text
         if cells:
             width = max(cells) + 1
-            yield [cells.get(i) for i in range(min(width, MAX_COLUMNS))]
+            yield [cells.get(i) for i in range(width)]
 
 
 def _decode_workbooks(batches):
