@@ -3,8 +3,10 @@
 Each set has a SetSketch: registers that hold the set's smallest hashes on an exponential
 scale.  Bands of registers bring similar sets together, a likelihood estimate over all
 registers drops most chance meetings, and the full sets decide the rest.  A band's members
-are compared with one of them first; only members that are still in different groups after
-that are compared with each other, so a large group of copies costs one comparison a copy.
+are compared with one of them first, its hub, so a large group of copies costs one comparison
+a copy.  Two members still in different groups after that can only be similar if they share
+something that their hub lacks, or if one is small enough to fit in what the other shares
+with the hub; only those pairs are compared (see `signs`).
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscore.llm.components import connected_components
@@ -91,6 +93,16 @@ def likely(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "ra", "rb", "na", "nb").mapInArrow(keep, "a long, b long")
 
 
+def inside(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Which values of one sorted set are in another."""
+    return q[np.minimum(np.searchsorted(q, p), len(q) - 1)] == p
+
+
+def with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    a, b = (docs.select(F.col("doc_id").alias(x), F.col("text").alias("t" + x)) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").select(*pairs.columns, "ta", "tb")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs whose full sets overlap enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,13 +112,65 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep = []
                 for i in range(part.num_rows):
                     p, q = x[at[i] : at[i + 1]], y[to[i] : to[i + 1]]
-                    place = np.minimum(np.searchsorted(q, p), len(q) - 1)
-                    common = int((q[place] == p).sum())
+                    common = int(inside(p, q).sum())
                     keep.append(100 * common >= SHARE * (len(p) + len(q) - common))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    a, b = (docs.select(F.col("doc_id").alias(x), F.col("text").alias("t" + x)) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "ta", "tb").mapInArrow(compare, "a long, b long")
+    return with_texts(pairs, docs).mapInArrow(compare, "a long, b long")
+
+
+def signs(near: DataFrame, docs: DataFrame) -> DataFrame:
+    """What each document (a) has that its hub (b) lacks, and which sizes of other sets matter.
+
+    Similar sets share one of their first elements in any common order, within a quarter of
+    their sizes (`room`).  With the elements that the hub lacks put first, either such an element
+    is shared, or all that is shared lies in the hub.  Then the smaller overlap with the hub
+    bounds the common part, and so the size of the other set, below the hub's own size.
+    Elements are signs from zero up, sizes are signs below zero.
+    """
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "ta"):
+                (x, at), (y, to) = sets_of(part.column("ta")), sets_of(part.column("tb"))
+                own, room, size, sizes = [], [], [], []
+                for i, home in enumerate(part.column("home").to_pylist()):
+                    p, q = x[at[i] : at[i + 1]], y[to[i] : to[i + 1]]
+                    n, known = len(p), inside(p, q)
+                    least = -(-SHARE * n // 100)
+                    most = min(int(known.sum()) * (100 + SHARE) // SHARE - n, 100 * n // SHARE, len(q) - 1)
+                    own.append((p[~known] >> np.uint64(1)).astype(np.int64))
+                    room.append(n - least + 1)
+                    size.append(-n if n < len(q) else None)
+                    sizes.append(-np.arange(least, least if home else most + 1))
+                lists = pa.list_(pa.int64())
+                yield pa.record_batch({c: part.column(c) for c in ("a", "b", "part", "home")} | {
+                    "own": pa.array(own, lists), "room": pa.array(room, pa.int64()), "size": pa.array(size, pa.int64()), "sizes": pa.array(sizes, lists)})
+
+    return with_texts(near, docs).mapInArrow(
+        make, "a long, b long, part long, home boolean, own array<long>, room long, size long, sizes array<long>")
+
+
+def apart(met: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) around one hub that are in different groups and may still be similar."""
+    parts = groups.withColumnRenamed("component", "part")
+    near = (met.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+            .join(parts.withColumnRenamed("id", "a"), "a", "left")
+            .join(parts.select(F.col("id").alias("b"), F.col("part").alias("main")), "b", "left")
+            .select("a", "b", F.coalesce("part", "a").alias("part"), (F.coalesce("part", "a") == F.coalesce("main", "b")).alias("home")))
+    split = near.groupBy("b").agg(F.count("*").alias("n"), F.every("home").alias("whole")).where("n > 2 and not whole")
+    near = stored(signs(near.join(split, "b", "left_semi"), docs))
+    # Rare elements come first in the common order; those of one document alone only take up room.
+    own = near.select("a", "b", "part", "home", "room", F.size("own").alias("lacking"), F.explode("own").alias("sign"))
+    shared = own.groupBy("b", "sign").agg(F.count("*").alias("n")).where("n > 1")
+    each = Window.partitionBy("a", "b")
+    place = F.col("lacking") - F.count("*").over(each) + F.row_number().over(each.orderBy("n", "sign"))
+    first = stored(own.join(shared, ["b", "sign"]).withColumn("place", place).where("place <= room").select("a", "b", "part", "home", "sign"))
+    shown = first.drop("home").unionByName(near.where("size is not null").select("a", "b", "part", F.col("size").alias("sign")))
+    asked = (first.where("not home").drop("home").unionByName(near.select("a", "b", "part", F.explode("sizes").alias("sign")))
+             .withColumnsRenamed({"a": "x", "part": "asking"}))
+    # Groups meet before their members do, so members of one group never meet each other.
+    meeting = asked.join(shown.select("b", "sign", "part").distinct(), ["b", "sign"]).where("asking != part")
+    return meeting.join(shown, ["b", "sign", "part"]).select(F.greatest("a", "x").alias("a"), F.least("a", "x").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -135,15 +199,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     tried = stored(likely(pairs, known))
     links = stored(confirmed(tried, docs))
     groups = connected_components(links)
-    # Members that a band leaves in different groups may still be similar to each other.
-    placed = met.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    size = placed.groupBy("band", "part").agg(F.count("*").alias("n"))
-    split = size.groupBy("band").agg(F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("main")).where("parts > 1")
-    placed = stored(placed.join(split.select("band", "main"), "band"))
-    rest = placed.where("part != main").select("band", F.col("doc_id").alias("a"), F.col("part").alias("pa"))
-    others = placed.select("band", F.col("doc_id").alias("b"), F.col("part").alias("pb"))
-    cross = (rest.join(others, "band").where("pa != pb").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-             .join(tried, ["a", "b"], "left_anti"))
+    cross = apart(met, groups, docs).join(tried, ["a", "b"], "left_anti")
     more = stored(likely(cross, known))
     if not more.isEmpty():
         found = stored(confirmed(more, docs))
