@@ -5,6 +5,7 @@ import io
 import zipfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from xml.sax.saxutils import escape
 
 from compare import rows_equal
@@ -27,7 +28,7 @@ def _brute_force(path):
             text = raw.decode("cp1256")
         text = text.lstrip("﻿")
         rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
-        header = [h.strip() for h in rows[0]]
+        header = rows[0]
         idx = {}
         for col, aliases in X.HEADER_ALIASES.items():
             idx[col] = next((header.index(a) for a in aliases if a in header), None)
@@ -152,3 +153,18 @@ def test_write_conformed_skips_written_files(spark, scratch):
     # A rerun over the same files (as after a restart) writes nothing twice.
     X.write_conformed(X.bind_headers(X.csv_cells(files)), out, bad)
     assert spark.read.parquet(out).count() == first == 4
+
+
+def test_csv_records_keep_quoted_line_breaks(spark):
+    text = 'a,b\r\n"x\ny","say ""hi"", you"\r\n\r\n5" pipe,2\n"open,3\n,\n'
+    df = spark.createDataFrame([(text,)], "text string").select(F.explode(X.csv_records(F.col("text"))).alias("r"))
+    got = [r.f for r in df.select("r", X.csv_fields(F.col("r")).alias("f")).where("r != ''").collect()]
+    assert got == [["a", "b"], ["x\ny", 'say "hi", you'], ['5" pipe', "2"], ['"open', "3"], ["", ""]]
+
+
+def test_headers_match_exactly(spark):
+    names = [X.HEADER_ALIASES[c][0] for c in X.CONFORMED]
+    files = [(1, ",".join(names)), (2, ",".join([names[0] + " ", *names[1:]]))]
+    df = spark.createDataFrame([(i, f"{i}.csv", (h + "\n" + ",".join("1" * len(names))).encode()) for i, h in files],
+                               "file_id bigint, file_name string, content binary")
+    assert [r.file_id for r in X.ingest_csv(df).collect()] == ([1] if X.CONFORMED[0] in X.REQUIRED else [1, 2])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from example import TIER_SCHEMA, tier_rows_df
 from tillscore.operators import tiers as T
+from tillscore.operators.reports import signed_percent
 from tillscore.plans.rules import normalized_form_tiers, rule_doc_errors, rule_doc_tiers
 
 SAVED = dt.datetime(2024, 1, 1)
@@ -101,3 +102,20 @@ def test_rule_rows_agree_with_effective_rules(spark, sf001, rule_set):
         mine = sorted((t["target"], t["tier_idx"], t["points"]) for t in wide[f"t_{c}_{m}"]["ceil"])
         theirs = sorted((r["target"], r["tier_idx"], r["points"]) for r in eff if r["category"] == c and r["metric"] == m)
         assert mine == theirs, (c, m)
+
+
+def test_rule_document_with_empty_category_and_unknown_keys(spark):
+    defaults = tier_rows_df(spark, [(T.DEFAULT_RULE_SET, SAVED, c, "receipts", 0, None, 5.0, 1.0) for c in ("DIGITAL", "REGULAR")])
+    docs = spark.createDataFrame([(1, SAVED, '{"DIGITAL": {}, "version": 3, "notes": ["x"]}'), (2, SAVED, '{"DIGITAL": 3}')],
+                                 "doc_id bigint, saved_at timestamp, body string")
+    got = {tuple(r) for r in rule_doc_tiers(docs, defaults).select("doc_id", "category").collect()}
+    assert (1, "REGULAR") in got and (1, "DIGITAL") not in got and {d for d, _ in got} == {1}
+    assert [r.doc_id for r in rule_doc_errors(docs).collect()] == [2]
+
+
+def test_growth_text_rounds_the_stored_number(spark):
+    cases = [0.35, 0.25, 0.75, 0.15, 0.05, 0.45, -16.666, 25.0, -0.04, 0.0, 99.96, -100.0, 1234.05, -8.35]
+    df = spark.createDataFrame([(c,) for c in cases], "c double")
+    got = {r.c: r.t for r in df.select("c", signed_percent(F.col("c")).alias("t")).collect()}
+    assert got == {c: ("-" if c < 0 and round(c, 1) else "+") + f"{abs(c):.1f}".removesuffix(".0") + "%" for c in cases}
+    assert got[0.35] == "+0.3%" and got[0.25] == "+0.2%" and got[0.75] == "+0.8%"

@@ -184,10 +184,17 @@ def signed_whole(c: Column) -> Column:
 
 
 def signed_percent(c: Column) -> Column:
-    """``+25%`` / ``-16.7%``: one decimal, halves to even, a trailing ``.0`` removed."""
-    r = F.bround(c, 1)
-    txt = F.regexp_replace(F.format_string("%.1f", F.abs(r)), r"\.0$", "")
-    return F.concat(F.when(r < 0, F.lit("-")).otherwise(F.lit("+")), txt, F.lit("%"))
+    """``+25%`` / ``-16.7%``: one decimal, exact halves to even, a trailing ``.0`` removed.
+
+    0.35 is stored as slightly less, so its nearest tenth is 0.3.  The distance to the middle
+    of two tenths, in twentieths, is taken in two steps that lose no digits near the middle.
+    """
+    size = F.abs(c)
+    below = F.floor(size * 10)
+    past = (size * 16 - (below * 2 + 1)) + size * 4
+    tenths = below + F.when((past > 0) | ((past == 0) & (below % 2 == 1)), 1).otherwise(0)
+    digit = F.when(tenths % 10 == 0, "").otherwise(F.concat(F.lit("."), (tenths % 10).cast("string")))
+    return F.concat(F.when((c < 0) & (tenths > 0), "-").otherwise("+"), F.floor(tenths / 10).cast("string"), digit, F.lit("%"))
 
 
 def format_comparison(cmp: DataFrame) -> DataFrame:

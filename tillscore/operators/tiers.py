@@ -31,14 +31,15 @@ def stored_tiers(tier_rows: DataFrame) -> DataFrame:
 
 
 def merge_over_defaults(sets: DataFrame, defaults: DataFrame, set_col: str,
-                        ids: DataFrame | None = None) -> DataFrame:
+                        ids: DataFrame | None = None, present: DataFrame | None = None) -> DataFrame:
     """Tier rows of each set, with defaults for the known categories a set lacks.
 
-    A category present in a set replaces the default category whole.  Missing
+    A category present in a set replaces the default category whole; ``present`` names
+    them where a category can be present without tiers.  Missing
     (set, category) pairs come from an ``explode`` of the known categories and an
     anti join, so no cross product is formed.
     """
-    present = sets.select(set_col, "category").distinct()
+    present = (sets if present is None else present).select(set_col, "category").distinct()
     ids = sets.select(set_col).distinct() if ids is None else ids.select(set_col).distinct()
     wanted = ids.select(set_col, F.explode(F.array(*[F.lit(c) for c in CATEGORIES])).alias("category"))
     missing = wanted.join(present, [set_col, "category"], "left_anti")

@@ -165,13 +165,13 @@ def monthly_scorecards(spark: SparkSession, data_dir: str, year: int = 2024) ->
 def upload_period_lines(pos_lines: DataFrame, upload_id: int | None = None) -> DataFrame:
     """Lines of one upload (or every upload) within that upload's own readable date range.
 
-    The range comes from an aggregate of one row per upload, joined back with a
-    broadcast: uploads are files, a table that grows slowly and stays small.
+    The range comes from an aggregate of one row per upload, joined back; its
+    measured size decides how.
     """
     lines = with_sale_time(upload_lines(pos_lines, upload_id))
     ranges = lines.groupBy("upload_id").agg(F.min("sale_date").alias("first_day"),
                                             F.max("sale_date").alias("last_day"))
-    j = lines.join(F.broadcast(ranges), "upload_id")
+    j = lines.join(ranges, "upload_id")
     keep = ((F.col("sale_ts") >= F.col("first_day").cast("timestamp_ntz"))
             & (F.col("sale_ts") <= F.col("last_day").cast("timestamp_ntz")))
     return j.filter(keep).drop("first_day", "last_day")

@@ -19,11 +19,12 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    parts = shuffle_partitions or int(os.environ.get("TILLSCORE_SHUFFLE_PARTITIONS", "8"))
+    parts = shuffle_partitions or os.environ.get("TILLSCORE_SHUFFLE_PARTITIONS")
+    if parts:  # else the cluster's own setting holds
+        builder = builder.config("spark.sql.shuffle.partitions", str(parts))
     memory = os.environ.get("TILLSCORE_DRIVER_MEMORY", "16g")
     builder = (
-        builder.config("spark.sql.shuffle.partitions", str(parts))
-        .config("spark.driver.memory", memory)
+        builder.config("spark.driver.memory", memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

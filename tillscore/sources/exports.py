@@ -65,10 +65,19 @@ def csv_cells(export_files: DataFrame) -> DataFrame:
     files = export_files.filter(F.lower(F.col("file_name")).endswith(".csv"))
     text = files.select("file_id", "file_name", decoded_text(F.col("content")).alias("text"))
     rows = text.select("file_id", "file_name", F.posexplode(
-        F.filter(F.split(F.col("text"), "\r?\n"), lambda l: l != "")).alias("row_no", "line"))
+        F.filter(csv_records(F.col("text")), lambda l: l != "")).alias("row_no", "line"))
     return rows.select("file_id", "file_name", "row_no", csv_fields(F.col("line")).alias("cells"))
 
 
+# One CSV record: quoted fields, which may hold line breaks, commas, and plain text.
+_CSV_RECORD = r'(?:(?<![^,\n])"(?:[^"]++|"")*+"|,|[^,\n]++)++'
+
+
+def csv_records(text: Column) -> Column:
+    """The records of a CSV text, without the line breaks that end them."""
+    return F.transform(F.regexp_extract_all(text, F.lit(_CSV_RECORD), 0), lambda r: F.regexp_replace(r, "\r$", ""))
+
+
 # One CSV field after its comma: a double-quoted field (quotes doubled inside) or plain text up
 # to the next comma.  The line gets a leading comma, so every match consumes its comma and an
 # empty field is never a zero-length match.  Possessive quantifiers keep long fields linear.
@@ -91,7 +100,7 @@ def bind_headers(cells: DataFrame) -> DataFrame:
     back by file_id; the header side has one row per file.
     """
     headers = cells.filter(F.col("row_no") == 0).select(
-        "file_id", F.transform("cells", lambda c: F.trim(c)).alias("header"))
+        "file_id", F.col("cells").alias("header"))
     idx = {}
     for col, aliases in HEADER_ALIASES.items():
         pos = [F.nullif(F.array_position(F.col("header"), a), F.lit(0)) for a in aliases]
