@@ -164,6 +164,17 @@ def test_nearest_neighbours_match_brute_force(spark):
         assert got[q] == [i for i in np.lexsort((np.arange(300), -scores)).tolist() if i != q][:20]
 
 
+def test_neighbours_are_found_among_many_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF", 10)  # 3,072 leaves
+    vectors = np.random.default_rng(5).standard_normal((4000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, 50).collect()}
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(80), np.arange(0, 4000, 50)] = -np.inf
+    want = {(50 * q, i) for q, best in enumerate(np.argsort(-scores, axis=1)[:, :20].tolist()) for i in best}
+    assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
+
+
 def test_license_phrases(spark):
     texts = [(1, "CC-BY, all rights reserved. cc by"), (2, "Released under the MIT License."), (3, None), (4, "")]
     got = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
