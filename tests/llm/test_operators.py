@@ -182,6 +182,13 @@ def test_license_phrases(spark):
     assert (got[2].labels, got[2].n_base, got[3].n_words, got[4].first_word) == ("mit", 0, 0, None)
 
 
+def test_license_notices_need_their_words_in_order(spark):
+    texts = ["under the sea under the sun under the moon", "Released under the very same MIT license", "released under the the mit license",
+             "mit license the mit under the released under", "under the sea " * 3000 + "released under the mit license"]
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: ("", 0.0), 1: ("mit", 0.75), 2: ("mit", 1.0), 3: ("", 0.0), 4: ("mit", 1.0)}
+
+
 def test_main_text(spark):
     page = '<nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p>Some\n text<p>More</article><div class="comments"><p>Nice</p></div><footer>2024</footer>'
     table = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")

@@ -3,12 +3,13 @@
 Every pair of neighbouring words is looked up among the notices' word pairs.  A hit votes
 for the diagonal (place in the text minus place in the notice), so a notice that stands in
 the text word for word collects all its votes on one diagonal, and one with words added or
-missing on a few neighbouring ones.
+missing on a few neighbouring ones.  Hits on several diagonals are then verified: only those
+that follow each other in the text as they do in the notice count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,6 +31,28 @@ LEAST_SHARE = 0.75  # of a notice's word pairs
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def in_order(lines: Column, votes: Column) -> Column:
+    """The most word pairs of a notice that a span holds in the notice's order.
+
+    Each line is a diagonal with the bits of the notice's pairs that were hit on it.  From one
+    pair to the next the diagonal may change by SHIFT, so only hits close by can come before.
+    """
+    spots = lambda line: F.filter(F.sequence(F.lit(0), votes - 1), lambda spot: F.getbit(line["spots"], spot) == 1)
+    hits = F.flatten(F.transform(lines, lambda line: F.transform(
+        spots(line), lambda spot: F.struct((line["diagonal"] + spot).alias("place"), spot.alias("spot")))))
+    longest = lambda chains: F.coalesce(F.array_max(F.transform(chains, lambda chain: chain["length"])), F.lit(0))
+
+    def extend(seen: Column, hit: Column) -> Column:
+        before = F.filter(seen["near"], lambda x: (x["place"] < hit["place"]) & (x["spot"] < hit["spot"])
+                          & (F.abs(x["place"] - x["spot"] - hit["place"] + hit["spot"]) <= SHIFT))
+        near = F.filter(seen["near"], lambda x: x["place"] >= hit["place"] - votes - SHIFT)
+        chain = F.struct(hit["place"].alias("place"), hit["spot"].alias("spot"), (longest(before) + 1).alias("length"))
+        return F.struct(F.array_append(near, chain).alias("near"), F.greatest(seen["best"], longest(seen["near"])).alias("best"))
+
+    none = F.struct(F.array().cast("array<struct<place: int, spot: int, length: int>>").alias("near"), F.lit(0).alias("best"))
+    return F.aggregate(F.array_sort(hits), none, extend, lambda seen: F.greatest(seen["best"], longest(seen["near"])))
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """Count licence phrases in each document and name the licences it mentions.
 
@@ -57,12 +80,16 @@ def find_licenses(docs: DataFrame) -> DataFrame:
             .select("doc_id", F.size("words").cast("long").alias("n_words"), "notice", "label", "exact", "votes", "spot", "place", same.alias("same")))
     hits = hits.withColumn("notice", F.when(F.col("same"), F.col("notice")))
     diagonals = hits.groupBy("doc_id", "notice", F.when(F.col("notice").isNotNull(), F.col("place") - F.col("spot")).alias("diagonal")).agg(
-        F.max("n_words").alias("n_words"), F.max("label").alias("label"), F.max("exact").alias("exact"), F.max("votes").alias("votes"), F.count("*").alias("got"))
+        F.max("n_words").alias("n_words"), F.max("label").alias("label"), F.max("exact").alias("exact"), F.max("votes").alias("votes"),
+        F.expr("bit_or(if(notice is null, 0L, shiftleft(1L, spot)))").alias("spots"))
     order = Window.partitionBy("doc_id", "notice").orderBy("diagonal")
     far = (F.col("diagonal") - F.lag("diagonal").over(order) > SHIFT) | F.col("exact")
     spans = (diagonals.withColumn("span", F.sum(F.when(far, 1).otherwise(0)).over(order)).groupBy("doc_id", "notice", "span")
              .agg(F.max("n_words").alias("n_words"), F.max("label").alias("label"), F.max("exact").alias("exact"),
-                  F.min("diagonal").cast("long").alias("start"), F.least(F.sum("got") / F.max("votes"), F.lit(1.0)).alias("share")))
+                  F.min("diagonal").cast("long").alias("start"), F.max("votes").alias("votes"), F.bit_count(F.bit_or("spots")).alias("got"),
+                  F.collect_list(F.struct("diagonal", "spots")).alias("lines")))
+    unsure = (F.size("lines") > 1) & (F.col("got") >= LEAST_SHARE * F.col("votes"))
+    spans = spans.withColumn("share", F.when(unsure, in_order(F.col("lines"), F.col("votes"))).otherwise(F.col("got")) / F.col("votes"))
     base = F.col("exact") & (F.col("share") == 1)
     found = base | (~F.col("exact") & (F.col("share") >= LEAST_SHARE))
     named = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
