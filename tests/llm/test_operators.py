@@ -146,8 +146,17 @@ def test_benchmark_items_are_found_when_edited(spark):
     table = spark.createDataFrame([(1, f"a b {item} c"), (2, f"x {edited.upper()}"), (3, "a b c"), (4, None), (5, "")], "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, None), (9, "a b")], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.edits) for r in decontamination.find_items(table, items).collect()}
-    assert got == {(1, 7, 0), (2, 7, 2)}
-    assert {r.doc_id for r in decontamination.drop_leaks(table, items).collect()} == {3, 4, 5}
+    assert got == {(1, 7, 0), (2, 7, 2), (1, 9, 0), (3, 9, 0)}
+    assert {r.doc_id for r in decontamination.drop_leaks(table, items).collect()} == {4, 5}
+
+
+def test_short_benchmark_items_are_found_as_they_stand(spark):
+    texts = ["x Red  fox y", "red foxes", "infrared fox", "red", "fox", "今日は東京の天気を見た。", "東 京の天気", "see 東京の天気", "", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "red fox"), (2, "東京の天気"), (3, " ")], "item_id long, text string")
+    got = {tuple(r) for r in decontamination.find_items(table, items).collect()}
+    assert got == {(0, 1, 1, 2, 0), (5, 2, 0, 1, 0), (7, 2, 1, 1, 0)}
+    assert {r.doc_id for r in decontamination.drop_leaks(table, items).collect()} == {1, 2, 3, 4, 6, 8, 9}
 
 
 def test_nearest_neighbours_match_brute_force(spark):

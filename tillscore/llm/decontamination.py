@@ -5,6 +5,9 @@ few edits in a text become few differing places in its embedding.  Keys of a few
 places, repeated over several walks and samples, bring windows and items together; an exact
 alignment of words decides.  Windows are only embedded near stretches that share enough word
 pairs with items of that length, which no item within the allowed distance can lack.
+
+Items of a few words are searched as they stand, without edits.  Scripts written without
+spaces have no words to go by, so there such an item may begin and end at any character.
 """
 
 from __future__ import annotations
@@ -18,14 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscore.llm.symbols import LOWER, Rolling, Words, flat, mix, slices
+from tillscore.llm.symbols import BYTE_CODES, LOWER, SPACES, Rolling, Words, flat, mix, slices
 from tillscore.sources.tables import read_table
 
-LEAST_WORDS = 5  # shorter items turn up by chance
+LEAST_WORDS = 5  # shorter items must stand in a text without edits
 EDITS = 4  # an item of n words may differ in n // EDITS of them
 WALKS, SAMPLES, PLACES = 4, 12, 3
 BLOCK_BYTES = 8 << 20  # item text that a task searches for at once
 FILTER_BITS = 22
+HEAD = 8  # units by which a short item is looked up
+# First two UTF-8 bytes of Thai and Lao, Burmese, Khmer, Chinese and Japanese, and full-width characters.
+UNSPACED = [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xEFBC, 0xEFBE), (0xF0A0, 0xF0B3)]
 
 
 def words_of(texts: pa.Array) -> Words:
@@ -33,6 +39,22 @@ def words_of(texts: pa.Array) -> Words:
     return Words(LOWER[data], offsets)
 
 
+class Units:
+    """Words, cut further into single characters where a script is written without spaces."""
+
+    def __init__(self, texts: pa.Array, words: Words):
+        data = LOWER[flat(texts)[0]]
+        two = data[:-1].astype(np.int64) << 8 | data[1:]
+        alone = np.flatnonzero(np.logical_or.reduce([(two >= low) & (two <= high) for low, high in UNSPACED]))
+        after = alone + np.where(data[alone] >= 0xF0, 4, 3)
+        after = after[after < len(data)]
+        starts = np.unique(np.concatenate([words.starts, alone, after[~SPACES[data[after]]]]))
+        self.word = np.searchsorted(words.starts, starts, side="right") - 1
+        ends = np.minimum(np.append(starts[1:], len(data))[: len(starts)], words.ends[self.word])
+        self.offsets = np.searchsorted(self.word, words.offsets)
+        self.rolling = Rolling(Rolling(BYTE_CODES[data]).spans(starts, ends))
+
+
 def walk_keys(codes: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
     """WALKS x SAMPLES keys for each window of n words, from its random-walk embeddings."""
     rng = np.random.Generator(np.random.PCG64(n))
@@ -76,6 +98,17 @@ class Items:
         self.codes, self.offsets = words.codes, words.offsets
         sizes = np.diff(words.offsets)
         self.lengths = np.unique(sizes[sizes >= LEAST_WORDS])
+        self.sizes, self.heads = sizes, {}
+        short = np.flatnonzero((sizes > 0) & (sizes < LEAST_WORDS))
+        if len(short):
+            units = Units(texts, words)
+            first, self.units = units.offsets[:-1], np.diff(units.offsets)
+            self.whole = units.rolling.spans(first, units.offsets[1:])
+            for head in np.unique(np.minimum(self.units[short], HEAD)).tolist():
+                own = short[np.minimum(self.units[short], HEAD) == head]
+                keys = units.rolling.spans(first[own], first[own] + head)
+                order = np.argsort(keys)
+                self.heads[head] = keys[order], own[order]
         pairs = Rolling(words.codes).grams(2)
         pair, length, self.keys = [], [], {}
         for n in self.lengths.tolist():
@@ -93,8 +126,29 @@ class Items:
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[self.pairs >> np.uint64(64 - FILTER_BITS)] = True
 
-    def search(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
+    def exact(self, texts: pa.Array, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
+        """What search() yields, for the short items."""
+        units = Units(texts, words)
+        for head, (known, item) in self.heads.items():
+            keys = units.rolling.grams(head)
+            left, right = np.searchsorted(known, keys), np.searchsorted(known, keys, side="right")
+            count = right - left
+            hit = item[np.arange(count.sum()) + np.repeat(left - (np.cumsum(count) - count), count)]
+            start = np.repeat(np.arange(len(keys)), count)
+            doc = np.searchsorted(units.offsets, start, side="right") - 1
+            inside = start + self.units[hit] <= units.offsets[doc + 1]
+            hit, start, doc = hit[inside], start[inside], doc[inside]
+            stop = start + self.units[hit]
+            n = units.word[stop - 1] - units.word[start] + 1
+            same = (units.rolling.spans(start, stop) == self.whole[hit]) & (n == self.sizes[hit])
+            first = units.word[start] - words.offsets[doc]
+            yield from zip(*(x[same].tolist() for x in (doc, hit, first, n, np.zeros_like(n))))
+
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """Yield (document, item, first word, words, edits) for every stretch that holds an item."""
+        words = words_of(texts)
+        if self.heads:
+            yield from self.exact(texts, words)
         pairs = Rolling(words.codes).grams(2)
         at = np.flatnonzero(self.seen[pairs >> np.uint64(64 - FILTER_BITS)])
         first, last = np.searchsorted(self.pairs, pairs[at]), np.searchsorted(self.pairs, pairs[at], side="right")
@@ -161,7 +215,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Takes doc_id and text, and item_id and text; other columns are ignored.  Words are
     compared without regard to the case of A-Z.  Returns doc_id, item_id, first_word,
     n_words and edits.  Null and empty texts hold nothing, items of fewer than five words
-    are left out, and repeated documents or items are each reported.  Items are searched in
+    are found without edits only, and repeated documents or items are each reported.  Items are searched in
     blocks of bounded size, so a large benchmark takes more passes, not more memory.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -171,7 +225,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             known = Items(items.column("text"))
             for batch in batches:
                 for part in slices(batch, "text", 8 << 20):
-                    rows = np.array(list(known.search(words_of(part.column("text")))), np.int64).reshape(-1, 5)
+                    rows = np.array(list(known.search(part.column("text"))), np.int64).reshape(-1, 5)
                     ids = items.column("item_id").to_numpy(zero_copy_only=False)
                     yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(rows[:, 0])), "item_id": pa.array(ids[rows[:, 1]], pa.int64(), from_pandas=True),
                                            **{c: pa.array(rows[:, i]) for i, c in enumerate(("first_word", "n_words", "edits"), 2)}})
@@ -189,7 +243,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 for part in slices(batch, "text", 8 << 20):
                     clean = np.ones(part.num_rows, bool)
-                    clean[[row[0] for row in known.search(words_of(part.column("text")))]] = False
+                    clean[[row[0] for row in known.search(part.column("text"))]] = False
                     yield part.filter(pa.array(clean))
 
         return docs.mapInArrow(keep, docs.schema)
