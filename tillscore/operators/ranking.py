@@ -1,51 +1,36 @@
 """Consecutive 1-based positions over a total order, without a single-partition window.
 
-``row_number()`` over an unpartitioned window (or one partitioned by a key with
-few values) moves whole groups into one task.  Instead the rows are
-range-partitioned on (group, sort keys) and sorted within each partition;
-``monotonically_increasing_id`` then carries (partition, offset in partition).
-A count per (partition, group), a table of at most partitions × groups rows and
-therefore broadcast safely, gives each group's rows in each partition their
-starting position.
-
-The range exchange uses an explicit partition count, which adaptive execution
-never coalesces, so both reads of the exchange see the same partitions.
+``row_number()`` over an unpartitioned window moves every row into one task.  A
+position is instead the number of rows whose leading sort keys come earlier, plus
+the row's own number among rows that share those keys.  The first part comes from a
+small table of counts per leading keys, the second from a window on them.  Both
+depend on values only, never on how Spark happened to partition the rows, so lost
+tasks and repeated runs give the same positions, and nothing is kept between runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
-
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  group: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
+def with_position(df: DataFrame, order: list[str], name: str = "position", group: tuple[str, ...] = (),
+                  lead: int = 1) -> DataFrame:
     """Adds ``name``: the 1-based position of each row in ``order`` within its ``group``.
 
-    ``order`` must be a total order within a group (end it with a unique key) for
-    positions to be deterministic across retries.
+    ``order`` lists column names, most important first; a leading ``-`` sorts downwards.
+    NULLs count as smallest.  It must be a total order within a group (end it with a
+    unique key) for positions to be deterministic.  The first ``lead`` keys are counted:
+    choose them so that they have few distinct values and few rows share them all.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc() for g in group] + list(order)
-    mid = "__mid"
-    sorted_df = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-                 .withColumn(mid, F.monotonically_increasing_id()))
-    # Counting and numbering must see the same partitions, and every run of a range
-    # partitioning draws its own boundaries: keep the one run for both.
-    sorted_df = sorted_df.persist()
-    with_part = (sorted_df.withColumn("__part", F.shiftright(F.col(mid), 33))
-                 .withColumn("__idx", F.col(mid).bitwiseAND(F.lit(_LOW_BITS))))
-    counts = with_part.groupBy("__part", *group).agg(F.count(F.lit(1)).alias("__n"),
-                                                     F.min("__idx").alias("__first"))
-    w = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    # At most partitions x groups rows: small enough for any window and a broadcast.
-    offsets = counts.withColumn("__start", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    offsets = offsets.select("__part", *group, "__start", "__first")
-    cond = [with_part["__part"] == offsets["__part"]] + [with_part[g].eqNullSafe(offsets[g]) for g in group]
-    out = with_part.join(F.broadcast(offsets), cond, "inner").select(
-        with_part["*"], offsets["__start"], offsets["__first"])
-    out = out.withColumn(name, (F.col("__start") + F.col("__idx") - F.col("__first") + 1).cast("bigint"))
-    return out.drop(mid, "__part", "__idx", "__start", "__first")
+    keys = [k.removeprefix("-") for k in order]
+    sort = [F.desc(k) if o.startswith("-") else F.asc(k) for o, k in zip(order, keys)]
+    shared = [*group, *keys[:lead]]
+    earlier = Window.partitionBy(*group).orderBy(*sort[:lead]).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (df.groupBy(*shared).agg(F.count(F.lit(1)).alias("__n"))
+              .select(*[F.col(k).alias(f"__{k}") for k in shared],
+                      F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start")))
+    own = Window.partitionBy(*shared).orderBy(*(sort[lead:] or sort[-1:]))
+    numbered = df.withColumn("__own", F.row_number().over(own))
+    out = numbered.join(starts, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in shared])
+    return out.select(*df.columns, (F.col("__start") + F.col("__own")).cast("bigint").alias(name))

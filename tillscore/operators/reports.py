@@ -94,7 +94,7 @@ def facets(card: DataFrame) -> DataFrame:
     vals = card.select(F.inline(F.array(F.struct(F.lit("branch").alias("facet"), F.col("branch").alias("value")),
                                         F.struct(F.lit("job").alias("facet"), F.col("job_title").alias("value")))))
     vals = vals.distinct()
-    return with_position(vals, [F.col("value").asc()], "position", group=("facet",))
+    return with_position(vals, ["value"], "position", group=("facet",))
 
 
 def text_match(q: str | None, *cols: str) -> Column:
@@ -147,9 +147,14 @@ NUMERIC_TYPES = ("bigint", "int", "double", "float", "smallint", "tinyint")
 def sort_report(card: DataFrame, column: str, ascending: bool = True) -> DataFrame:
     """Adds ``sort_position``: text columns sort case-insensitively, numbers by value, ties by rank."""
     dtype = dict(card.dtypes)[column]
-    key = F.col(column) if dtype in NUMERIC_TYPES or dtype.startswith("decimal") else F.lower(F.col(column))
-    key = key.asc_nulls_first() if ascending else key.desc_nulls_last()
-    return with_position(card, [key, F.col("rank").asc()], "sort_position")
+    number = dtype in NUMERIC_TYPES or dtype.startswith("decimal")
+    key = F.col(column) if number else F.lower(F.col(column))
+    # A coarser key in the same order: counting it stays cheap where every value is different.
+    coarse = F.floor(key / 1000) if number else F.substring(key, 1, 2)
+    sign = "" if ascending else "-"
+    out = with_position(card.withColumns({"__coarse": coarse, "__key": key}),
+                        [f"{sign}__coarse", f"{sign}__key", "rank"], "sort_position")
+    return out.drop("__coarse", "__key")
 
 
 def compare(p1: DataFrame, p2: DataFrame) -> DataFrame:

@@ -102,9 +102,8 @@ def card_columns(key: tuple[str, ...], extras: bool) -> list[Column]:
 
 def rank_scorecard(card: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``rank``: total descending, ties by the employee's first kept line in file order."""
-    order = [F.col("total_score").desc(), F.col("first_upload_id").asc(), F.col("first_line_no").asc(),
-             F.col("emp_name").asc()]
-    return with_position(card, order, "rank", group=key)
+    order = ["-total_score", "first_upload_id", "first_line_no", "emp_name"]
+    return with_position(card, order, "rank", group=key, lead=2)
 
 
 def unranked_card(activity: DataFrame, tier_rows: DataFrame, rule_set: int | list[int] = T.DEFAULT_RULE_SET,

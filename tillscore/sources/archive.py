@@ -87,4 +87,4 @@ def list_uploads(sales_uploads: DataFrame) -> DataFrame:
     status = upload_status(sales_uploads).select(
         "upload_id", "file_name", "period_from", "period_to",
         F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at"), "superseded")
-    return with_position(status, [F.col("uploaded_at").desc(), F.col("upload_id").desc()], "position")
+    return with_position(status, ["-uploaded_at", "-upload_id"], "position")
