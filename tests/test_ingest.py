@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from xml.sax.saxutils import escape
 
 from compare import rows_equal
+from tillscore.plans import ingest
 from tillscore.sources import exports as X
-from tillscore.sources.tables import read_table
 
 CONFORMED = list(X.CONFORMED)
 
 
+def _lines(files):
+    return X.conformed_lines(X.export_rows(files))
+
+
 def _brute_force(path):
     """Python's csv module over each file, binding headers by the same alias lists."""
     out = []
@@ -45,13 +49,13 @@ def _brute_force(path):
 
 
 def test_csv_matches_brute_force(spark, sf001):
-    got = X.ingest_csv(read_table(spark, sf001, "export_files"))
+    got = ingest.ingest_exports(spark, sf001)
     ok, msg = rows_equal(got.collect(), _brute_force(f"{sf001}/export_files.parquet"), ["file_id", "line_no", *CONFORMED])
     assert ok, msg
 
 
 def test_rejected_file_is_named(spark, sf001):
-    bad = X.rejected_files(X.bind_headers(X.csv_cells(read_table(spark, sf001, "export_files")))).collect()
+    bad = ingest.rejected_exports(spark, sf001).collect()
     assert bad and all("customer_group" in r["missing"] for r in bad)
 
 
@@ -77,7 +81,7 @@ def _files(spark, items):
 def test_encodings_give_equal_tables(spark):
     files = _files(spark, [("a.csv", _csv_bytes("utf-8")), ("b.csv", _csv_bytes("utf-8", bom=True)),
                            ("c.csv", _csv_bytes("cp1256"))])
-    rows = X.ingest_csv(files).collect()
+    rows = _lines(files).collect()
     by_file = {}
     for r in rows:
         by_file.setdefault(r["file_id"], []).append(tuple(r[c] for c in ["line_no", *CONFORMED]))
@@ -126,8 +130,8 @@ def test_workbook_equals_csv(spark):
     for row in ROWS:
         cells.append([(None if v == "" else (v.replace(",", "") if h in numeric else v), h in numeric)
                       for h, v in zip(HEADER, row)])
-    wb = X.ingest_xlsx(_files(spark, [("w.xlsx", _xlsx(cells))])).orderBy("line_no").collect()
-    cs = X.ingest_csv(_files(spark, [("w.csv", _csv_bytes("utf-8"))])).orderBy("line_no").collect()
+    wb = _lines(_files(spark, [("w.xlsx", _xlsx(cells))])).orderBy("line_no").collect()
+    cs = _lines(_files(spark, [("w.csv", _csv_bytes("utf-8"))])).orderBy("line_no").collect()
     assert len(wb) == len(cs) == 2
     for a, b in zip(wb, cs):
         for c in CONFORMED:
@@ -140,18 +144,18 @@ def test_workbook_equals_csv(spark):
 def test_unreadable_workbook_is_quarantined(spark):
     # Bytes that are not a zip archive, made up for the test.
     files = _files(spark, [("broken.xlsx", b"not a workbook")])
-    bad = X.unreadable_workbooks(X.workbook_cells(files)).collect()
-    assert [r["file_name"] for r in bad] == ["broken.xlsx"]
-    assert X.ingest_xlsx(files).count() == 0
+    bad = X.rejected_files(X.export_rows(files)).collect()
+    assert [(r["file_name"], r["missing"]) for r in bad] == [("broken.xlsx", [X.UNREADABLE])]
+    assert _lines(files).count() == 0
 
 
 def test_write_conformed_skips_written_files(spark, scratch):
     files = _files(spark, [("a.csv", _csv_bytes("utf-8")), ("b.csv", _csv_bytes("cp1256"))])
     out, bad = f"{scratch}/lines", f"{scratch}/rejected"
-    X.write_conformed(X.bind_headers(X.csv_cells(files)), out, bad)
+    X.write_conformed(X.export_rows(files), out, bad)
     first = spark.read.parquet(out).count()
     # A rerun over the same files (as after a restart) writes nothing twice.
-    X.write_conformed(X.bind_headers(X.csv_cells(files)), out, bad)
+    X.write_conformed(X.export_rows(files), out, bad)
     assert spark.read.parquet(out).count() == first == 4
 
 
@@ -167,4 +171,22 @@ def test_headers_match_exactly(spark):
     files = [(1, ",".join(names)), (2, ",".join([names[0] + " ", *names[1:]]))]
     df = spark.createDataFrame([(i, f"{i}.csv", (h + "\n" + ",".join("1" * len(names))).encode()) for i, h in files],
                                "file_id bigint, file_name string, content binary")
-    assert [r.file_id for r in X.ingest_csv(df).collect()] == ([1] if X.CONFORMED[0] in X.REQUIRED else [1, 2])
+    assert [r.file_id for r in _lines(df).collect()] == ([1] if X.CONFORMED[0] in X.REQUIRED else [1, 2])
+
+
+def test_rejected_files_without_lines_are_reported(spark, scratch):
+    files = _files(spark, [("header only.csv", b"Date,Full Name\n"), ("empty.csv", b""), ("a.csv", _csv_bytes("utf-8")),
+                           ("no lines.csv", ",".join(HEADER).encode()), ("broken.xlsx", b"PK"), ("bad.xlsx", _xlsx([[("Date", False)]]))])
+    out, bad = f"{scratch}/lines", f"{scratch}/rejected"
+    X.write_conformed(X.export_rows(files), out, bad)
+    got = {r["file_name"]: r["missing"] for r in spark.read.parquet(bad).collect()}
+    required = list(X.REQUIRED)
+    assert got == {"header only.csv": required[1:], "empty.csv": required, "broken.xlsx": [X.UNREADABLE], "bad.xlsx": required}
+    assert [r["file_id"] for r in spark.read.parquet(out).select("file_id").distinct().collect()] == [3]
+
+
+def test_long_workbooks_keep_their_line_numbers(spark):
+    rows = [[(h, False) for h in HEADER]] + [[(str(i), True) if h == "Reciept.No" else ("x", False) for h in HEADER]
+                                              for i in range(1, 2 * X.PIECE + 3)]
+    got = _lines(_files(spark, [("long.xlsx", _xlsx(rows))])).select("line_no", "receipt_no").collect()
+    assert len(got) == 2 * X.PIECE + 2 and all(str(r["line_no"]) == r["receipt_no"] for r in got)

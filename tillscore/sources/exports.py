@@ -1,23 +1,25 @@
-"""Uploaded sales exports (CSV and .xlsx) conformed into one line table.
-
-Exports come with several header layouts (English, alternate English, Arabic)
-and, for CSV, three encodings (UTF-8, UTF-8 with byte-order mark, Windows-1256).
-Each file is one row of ``export_files`` holding its whole content, so decoding
-runs file by file inside tasks with no shuffle:
-
-* CSV: the content is decoded in the JVM (UTF-8 when the bytes are valid UTF-8,
-  else Windows-1256), split into lines, and each line split into its fields by
-  one regular expression that understands double-quoted fields.
-* Workbooks: an Arrow-batched ``mapInArrow`` reads the first sheet of each
-  ``.xlsx`` (a zip of XML parts) into the same (file, row, cells) form.
-
-Header binding is then shared: each conformed column takes the first of its
-header aliases present in the file, matched exactly.  A file lacking the name,
-receipt, price or customer-group column is rejected and yields no lines.
+"""Uploaded files (CSV and .xlsx): sales exports and side sheets read into typed-by-name rows.
+
+Files come with several header layouts (English, alternate English, Arabic) and, for CSV,
+three encodings (UTF-8, UTF-8 with byte-order mark, Windows-1256).  Each file is one row
+holding its whole content, so it is decoded, split and bound inside its own row, once:
+
+* CSV: the content is decoded in the JVM (UTF-8 when the bytes are valid UTF-8, else
+  Windows-1256) and split into records and fields by regular expressions that
+  understand double-quoted fields.
+* Workbooks: an Arrow-batched ``mapInArrow`` reads the first sheet of each ``.xlsx`` (a zip
+  of XML parts) in pieces that carry the header along.
+
+A ``Layout`` says which headers a column may have (the first alias present wins, matched
+exactly) and which columns a file cannot do without.  Files of several layouts are bound in
+one pass.  A file that lacks a required column, or cannot be read, yields no data rows but one
+row that names what is missing.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,26 @@ HEADER_ALIASES = {
     "sale_hour": ("Hour of sale", "Time"),
 }
 REQUIRED = ("full_name", "receipt_no", "sales_price", "customer_group")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A kind of file: the header aliases of each column, and the columns it must have."""
+
+    headers: dict[str, tuple[str, ...]]
+    required: tuple[str, ...]
+
+
+SALES = {"sales": Layout(HEADER_ALIASES, REQUIRED)}
+SIDE_SHEETS = {
+    "evaluation": Layout({"emp_code": ("Emp Code",), "emp_name": ("Emp Name",), "branch": ("Branch",),
+                          "performance": ("Performance",), "customer_service": ("Customer Service",),
+                          "knowledge": ("Knowledge",)},
+                         ("emp_code", "emp_name", "performance", "customer_service", "knowledge")),
+    "push": Layout({"emp_code": ("Emp Code",), "item_code": ("Item Code",), "item_name": ("Item Name",),
+                    "quantity": ("Quantity Dimenions",)}, ("emp_code", "quantity")),
+}
+UNREADABLE = "unreadable workbook"
 # Cell texts read as missing values.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
@@ -60,15 +82,6 @@ def decoded_text(content: Column) -> Column:
     return F.regexp_replace(text, r"^\x{FEFF}", "")
 
 
-def csv_cells(export_files: DataFrame) -> DataFrame:
-    """(file_id, row_no, cells) of every .csv file: row 0 is the header, blank lines skipped."""
-    files = export_files.filter(F.lower(F.col("file_name")).endswith(".csv"))
-    text = files.select("file_id", "file_name", decoded_text(F.col("content")).alias("text"))
-    rows = text.select("file_id", "file_name", F.posexplode(
-        F.filter(csv_records(F.col("text")), lambda l: l != "")).alias("row_no", "line"))
-    return rows.select("file_id", "file_name", "row_no", csv_fields(F.col("line")).alias("cells"))
-
-
 # One CSV record: quoted fields, which may hold line breaks, commas, and plain text.
 _CSV_RECORD = r'(?:(?<![^,\n])"(?:[^"]++|"")*+"|,|[^,\n]++)++'
 
@@ -92,50 +105,97 @@ def csv_fields(line: Column) -> Column:
         F.regexp_replace(F.substring(x, 2, F.length(x) - 2), '""', '"')).otherwise(x))
 
 
-def bind_headers(cells: DataFrame) -> DataFrame:
-    """Conformed lines of (file_id, row_no, cells) rows, with the rejected files set apart.
+def columns_of(layouts: dict[str, Layout]) -> tuple[str, ...]:
+    """Every column of the layouts, in order, each once."""
+    return tuple(dict.fromkeys(c for layout in layouts.values() for c in layout.headers))
+
 
-    Returns one DataFrame holding every data row with ``missing`` (required
-    columns the file lacks, empty when accepted).  The header row is joined
-    back by file_id; the header side has one row per file.
+def bind(files: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
+    """Adds to files with a ``kind`` and a ``header``: the place ``at`` of each column, what is ``missing``.
+
+    ``at`` has NULL for columns that the file doesn't have; ``missing`` names the required
+    ones among them.
+    """
+    def by_kind(pick) -> Column:
+        cases = None
+        for kind, layout in layouts.items():
+            cases = (F.when if cases is None else cases.when)(F.col("kind") == kind, pick(layout))
+        return cases
+
+    def place(column: str) -> Column:
+        def find(layout: Layout) -> Column:
+            return F.coalesce(F.lit(None).cast("bigint"), *[F.nullif(F.array_position("header", alias), F.lit(0))
+                                                            for alias in layout.headers.get(column, ())])
+        return by_kind(find).cast("int")
+
+    bound = files.withColumn("at", F.struct(*[place(c).alias(c) for c in columns_of(layouts)]))
+    lacking = by_kind(lambda layout: F.array_compact(F.array(*[
+        F.when(F.col("at")[c].isNull(), F.lit(c)) for c in layout.required])))
+    return bound.withColumn("missing", F.when(F.col("header").isNull(), F.array(F.lit(UNREADABLE))).otherwise(lacking))
+
+
+def read_files(files: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
+    """Data rows of uploaded files, each file decoded once and bound within its own row.
+
+    ``files`` has any key columns, ``kind`` (a name in ``layouts``), ``file_name`` and
+    ``content``.  Returns the keys, ``kind``, ``file_name``, ``missing``, ``lacks`` (all columns of
+    its layout that the file doesn't have), ``line_no`` (from 1) and the layouts' columns as text.
+    A file that is rejected or has no data rows gives one row whose ``line_no`` is NULL.
     """
-    headers = cells.filter(F.col("row_no") == 0).select(
-        "file_id", F.col("cells").alias("header"))
-    idx = {}
-    for col, aliases in HEADER_ALIASES.items():
-        pos = [F.nullif(F.array_position(F.col("header"), a), F.lit(0)) for a in aliases]
-        idx[col] = F.coalesce(*pos)
-    headers = headers.select("file_id", *[v.cast("int").alias(f"i_{k}") for k, v in idx.items()])
-    missing = F.array_compact(F.array(*[F.when(F.col(f"i_{c}").isNull(), F.lit(c)) for c in REQUIRED]))
-    headers = headers.withColumn("missing", missing)
-    data = cells.filter(F.col("row_no") > 0).join(headers, "file_id")
+    keys = [c for c in files.columns if c != "content"]
+    is_csv = F.lower("file_name").endswith(".csv")
 
-    def value(col: str) -> Column:
-        v = F.get(F.col("cells"), F.col(f"i_{col}") - 1)
-        return F.when(~v.isin(*NULL_TOKENS), v)
+    records = files.filter(is_csv).select(*keys, F.filter(csv_records(decoded_text(F.col("content"))), lambda r: r != "")
+                                          .alias("records"))
+    csv = bind(records.withColumn("header", F.coalesce(csv_fields(F.get("records", F.lit(0))),
+                                                       F.array().cast("array<string>"))), layouts)
+    body = F.when(F.size("missing") == 0, F.slice("records", F.lit(2), F.greatest(F.size("records") - 1, F.lit(0))))
+    csv = csv.select(*keys, "at", "missing", F.posexplode_outer(body).alias("pos", "record"))
+    csv = csv.select(*keys, "at", "missing", F.col("pos").cast("bigint").alias("pos"), csv_fields(F.col("record")).alias("cells"))
 
-    return data.select("file_id", "file_name", F.col("row_no").cast("bigint").alias("line_no"),
-                       *[value(c).alias(c) for c in CONFORMED], "missing")
+    sheets = bind(workbook_pieces(files.filter(~is_csv), keys), layouts)
+    body = F.when(F.size("missing") == 0, F.col("rows"))
+    sheets = sheets.filter((F.size("missing") == 0) | (F.col("first") == 0)).select(
+        *keys, "at", "missing", "first", F.posexplode_outer(body).alias("pos", "cells"))
+    sheets = sheets.select(*keys, "at", "missing", (F.col("first") + F.col("pos")).alias("pos"), "cells")
 
+    def value(column: str) -> Column:
+        cell = F.get("cells", F.col("at")[column] - 1)
+        return F.when(~cell.isin(*NULL_TOKENS), cell).alias(column)
+
+    columns = columns_of(layouts)
+    lacks = F.array_compact(F.array(*[F.when(F.col("at")[c].isNull(), F.lit(c)) for c in columns]))
+    return csv.unionByName(sheets).select(*keys, "missing", lacks.alias("lacks"), (F.col("pos") + 1).alias("line_no"),
+                                          *[value(c) for c in columns])
 
-def conformed_lines(bound: DataFrame) -> DataFrame:
-    """Lines of accepted files, in the pos_lines column layout keyed by (file_id, line_no)."""
-    return bound.filter(F.size("missing") == 0).select("file_id", "line_no", *CONFORMED)
 
+def data_rows(bound: DataFrame) -> DataFrame:
+    """The data rows of accepted files."""
+    return bound.filter(F.col("line_no").isNotNull())
 
-def rejected_files(bound_or_cells: DataFrame) -> DataFrame:
-    """file_id, file_name and the missing required columns of every rejected file."""
-    return (bound_or_cells.filter(F.size("missing") > 0).groupBy("file_id")
-            .agg(F.first("file_name").alias("file_name"), F.first("missing").alias("missing")))
 
+def rejected_files(bound: DataFrame) -> DataFrame:
+    """One row for each rejected file, with the required columns it lacks."""
+    return bound.filter(F.size("missing") > 0)
 
-def ingest_csv(export_files: DataFrame) -> DataFrame:
-    return conformed_lines(bind_headers(csv_cells(export_files)))
+
+def export_rows(export_files: DataFrame) -> DataFrame:
+    """Bound rows of sales exports (see ``read_files``)."""
+    return read_files(export_files.select("file_id", F.lit("sales").alias("kind"), "file_name", "content"), SALES)
+
+
+def conformed_lines(bound: DataFrame) -> DataFrame:
+    """Lines of accepted files, in the pos_lines column layout keyed by (file_id, line_no)."""
+    return data_rows(bound).select("file_id", "line_no", *CONFORMED)
+
+
+def of_type(export_files: DataFrame, ending: str) -> DataFrame:
+    return export_files.filter(F.lower("file_name").endswith(ending))
 
 
 # ---------------------------------------------------------------- workbooks
 
-_WORKBOOK_CELLS = "file_id bigint, file_name string, row_no bigint, cells array<string>"
+PIECE = 5000  # rows of a worksheet that travel together
 
 
 def _col_index(ref: str) -> int:
@@ -206,54 +266,35 @@ def _sheet_rows(content: bytes):
 
 def _decode_workbooks(batches):
     import pyarrow as pa
+    kind = pa.schema([("header", pa.list_(pa.string())), ("first", pa.int64()), ("rows", pa.list_(pa.list_(pa.string())))])
     for batch in batches:
-        out = {"file_id": [], "file_name": [], "row_no": [], "cells": []}
-        for fid, name, content in zip(batch.column("file_id").to_pylist(), batch.column("file_name").to_pylist(),
-                                      batch.column("content").to_pylist()):
+        for i in range(batch.num_rows):
             try:
-                rows = list(_sheet_rows(content))
-            except Exception:
+                rows = list(_sheet_rows(batch.column("content")[i].as_py()))
+            except Exception:  # damaged in any of many ways: reported as unreadable
                 rows = None
-            if rows is None:
-                # An unreadable workbook: one header-less marker row so it is quarantined.
-                out["file_id"].append(fid)
-                out["file_name"].append(name)
-                out["row_no"].append(-1)
-                out["cells"].append(None)
-                continue
-            for i, cells in enumerate(rows):
-                out["file_id"].append(fid)
-                out["file_name"].append(name)
-                out["row_no"].append(i)
-                out["cells"].append(cells)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("file_id", pa.int64()), ("file_name", pa.string()), ("row_no", pa.int64()),
-            ("cells", pa.list_(pa.string()))]))
-
-
-def workbook_cells(export_files: DataFrame) -> DataFrame:
-    """(file_id, row_no, cells) of every .xlsx file, decoded file by file inside tasks.
-
-    The decoder is shipped to the Python workers by value, so executors need
-    only the standard library, not this package on their path.
+            header = None if rows is None else rows[0] if rows else []
+            for first in range(0, max(len(rows or []) - 1, 1), PIECE):
+                piece = pa.RecordBatch.from_pydict({"header": [header], "first": [first],
+                                                    "rows": [(rows or [])[first + 1:first + 1 + PIECE]]}, schema=kind)
+                keys = [c for c in batch.schema.names if c != "content"]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, 1) for c in keys), *piece.columns],
+                                                 [*keys, *kind.names])
+
+
+def workbook_pieces(files: DataFrame, keys: list[str]) -> DataFrame:
+    """First worksheets in pieces: the ``header``, the number of data rows before the piece, its ``rows``.
+
+    ``header`` is NULL for an unreadable workbook.  The decoder is shipped to the Python workers by
+    value, so executors need only the standard library, not this package on their path.
     """
     import sys
 
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = export_files.filter(F.lower(F.col("file_name")).endswith(".xlsx")).select("file_id", "file_name",
-                                                                                       "content")
-    return files.mapInArrow(_decode_workbooks, _WORKBOOK_CELLS)
-
-
-def unreadable_workbooks(cells: DataFrame) -> DataFrame:
-    return cells.filter(F.col("row_no") < 0).select("file_id", "file_name",
-                                                    F.array(F.lit("unreadable workbook")).alias("missing"))
-
-
-def ingest_xlsx(export_files: DataFrame) -> DataFrame:
-    cells = workbook_cells(export_files).filter(F.col("row_no") >= 0)
-    return conformed_lines(bind_headers(cells))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in files.schema if f.name in keys)
+    return files.select(*keys, "content").mapInArrow(
+        _decode_workbooks, f"{schema}, header array<string>, first bigint, rows array<array<string>>")
 
 
 # ---------------------------------------------------------------- writing
@@ -275,5 +316,5 @@ def write_conformed(bound: DataFrame, out_path: str, rejected_path: str) -> None
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     (conformed_lines(bound).write.mode("overwrite").options(**writer_opts).partitionBy("file_id")
      .parquet(out_path))
-    (rejected_files(bound).write.mode("overwrite").options(**writer_opts).partitionBy("file_id")
-     .parquet(rejected_path))
+    (rejected_files(bound).select("file_id", "file_name", "missing").write.mode("overwrite").options(**writer_opts)
+     .partitionBy("file_id").parquet(rejected_path))
