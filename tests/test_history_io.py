@@ -19,21 +19,31 @@ def test_archive_appends_and_refuses_existing_run(spark, sf0001, scratch):
     path = os.path.join(scratch, "archive")
     history_jobs.archive_run_to(spark, sf0001, path, 7, SAVED)
     card = scorecard.score_period(spark, sf0001)
-    runs = spark.read.parquet(path)
+    runs = A.read_archive(spark, path)
     assert runs.filter("run_id = 7").count() == card.count()
     with pytest.raises(A.RunExists):
         history_jobs.archive_run_to(spark, sf0001, path, 7, SAVED)
     history_jobs.archive_run_to(spark, sf0001, path, 8, SAVED)
-    assert spark.read.parquet(path).groupBy("run_id").count().count() == 2
+    assert A.read_archive(spark, path).groupBy("run_id").count().count() == 2
 
 
-def test_archive_retry_of_unfinished_run_leaves_one_copy(spark, sf0001, scratch):
+def test_stopped_run_is_invisible_and_its_retry_leaves_one_copy(spark, sf0001, scratch):
     path = os.path.join(scratch, "archive")
     rows = history_jobs.archive_run(spark, sf0001, 5, SAVED)
-    # A stopped attempt leaves only uncommitted files (hidden from readers); the retry replaces them.
-    os.makedirs(f"{path}/run_id=5/_temporary/0", exist_ok=True)
+    # A writer that stopped before its commit left complete files of half a run.
+    rows.limit(3).write.parquet(f"{path}/rows/attempt=20250101T000000000000-stopped")
+    assert A.read_archive(spark, path).count() == 0
     A.append_run(rows, path, 5)
-    assert spark.read.parquet(path).filter("run_id = 5").count() == rows.count()
+    archived = A.read_archive(spark, path)
+    assert archived.schema == read_table(spark, sf0001, "run_archive").schema
+    assert sorted(archived.collect()) == sorted(rows.collect())
+    # Another writer commits the same run once more: the first copy stands alone.
+    rows.write.parquet(f"{path}/rows/attempt=99990101T000000000000-late")
+    spark.createDataFrame([(5, "99990101T000000000000-late")], "run_id bigint, attempt string").write.mode("append").parquet(
+        f"{path}/commits")
+    assert A.read_archive(spark, path).count() == rows.count()
+    A.append_runs(rows, path)
+    assert A.read_archive(spark, path).count() == rows.count()
 
 
 def test_snapshot_round_trip_scores_the_same(spark, sf0001, scratch):

@@ -74,7 +74,8 @@ def line_qty(c: Column | str) -> Column:
 
 def sheet_number(c: Column | str) -> Column:
     """A side-sheet number read as double; commas are not removed, so '1,200' is NULL."""
-    return decimal_or_null(c, strip_commas=False).cast("double")
+    t = F.trim(_col(c))
+    return F.when(t.rlike(_AMOUNT), t.try_cast("double"))
 
 
 def canonical_code(c: Column | str, null_as: str | None = "N/A") -> Column:

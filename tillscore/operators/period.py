@@ -77,17 +77,15 @@ SCORING_COLUMNS = ("upload_id", "line_no", "full_name", "emp_code", "position_na
                    "receipt_no", "sale_hour")
 
 
-def typed_period_lines(pos_lines: DataFrame, sales_uploads: DataFrame, start, end,
-                       whole_end_day: bool = False) -> DataFrame:
-    """Current lines of the period, already typed and narrowed to what scoring reads.
+def typed_current_lines(pos_lines: DataFrame, sales_uploads: DataFrame, line_filter: Column | None = None) -> DataFrame:
+    """Current lines, already typed and narrowed to what scoring reads.
 
     The parsed columns (time, day, amounts, channel and fee flags, shift) are
     computed before de-duplication.  Copies of a line are identical rows, so
     their parsed values are identical too, and the de-duplication shuffle
     carries a few small typed values instead of the raw export text.
     """
-    pred = period_predicate(start, end, whole_end_day=whole_end_day)
-    lines = pos_lines.filter(pred)
+    lines = pos_lines if line_filter is None else pos_lines.filter(line_filter)
     typed = typed_lines(with_sale_time(lines))
     keep = [*SCORING_COLUMNS, "sale_ts", "sale_date", "price", "qty", "in_regular", "in_delivery", "in_digital",
             "in_insurance", "normal_delivery", "real_item", "shift"]
@@ -95,6 +93,12 @@ def typed_period_lines(pos_lines: DataFrame, sales_uploads: DataFrame, start, en
     return typed.join(superseded_uploads(sales_uploads), "upload_id", "left_anti").distinct()
 
 
+def typed_period_lines(pos_lines: DataFrame, sales_uploads: DataFrame, start, end,
+                       whole_end_day: bool = False) -> DataFrame:
+    """Typed current lines of the period (see ``typed_current_lines``)."""
+    return typed_current_lines(pos_lines, sales_uploads, period_predicate(start, end, whole_end_day=whole_end_day))
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Adds the parsed amounts, channel flags, fee flags and shift of each line.
 

@@ -9,84 +9,107 @@ from tillscore.functions.parsing import growth_pct
 from tillscore.operators.period import CHANNELS
 from tillscore.operators.ranking import with_position
 
-DETAIL_METRICS = (("Receipts", "receipts", "daily_receipts", "receipts_pts"),
-                  ("Sales", "sales", "daily_sales", "sales_pts"),
-                  ("Avg Rec", "avg_receipt", "avg_receipt", "avg_receipt_pts"),
-                  ("Units", "units", "units_per_receipt", "units_pts"))
-
-
-def wide_channels(channels: DataFrame, points: DataFrame) -> DataFrame:
-    """One row per employee with every channel metric, rate and point as columns."""
-    j = channels.join(points, ["emp_name", "channel"])
-    aggs = []
-    for ch in CHANNELS:
-        is_ch = F.col("channel") == ch
-        for _, value, rate, pts in DETAIL_METRICS:
-            for c in {value, rate, pts}:
-                aggs.append(F.max(F.when(is_ch, F.col(c))).alias(f"{ch}_{c}"))
-    return j.groupBy("emp_name").agg(*aggs)
-
-
-def _null(t: str) -> Column:
-    return F.lit(None).cast(t)
-
-
-def detail_lines(wide: DataFrame, card: DataFrame) -> DataFrame:
-    """The 23 drill-down lines of each employee, numbered 1-23."""
-    d = wide.join(card.select("emp_name", "working_days", "total_score", "excluded_sales", "excluded_receipts"),
-                  "emp_name")
-    lines = []
-
-    def line(cat, metric, value, rate, points, excluded):
-        lines.append(F.struct(F.lit(len(lines) + 1).alias("line_no"), F.lit(cat).alias("category"),
-                              F.lit(metric).alias("metric"), value.cast("double").alias("period_value"),
-                              rate.cast("double").alias("rate"), points.cast("bigint").alias("points"),
-                              excluded.cast("double").alias("excluded")))
-
-    for ch in CHANNELS:
-        for label, value, rate, pts in DETAIL_METRICS:
-            if ch == "DELIVERY" and label == "Receipts":
-                ex = F.when(F.col("excluded_receipts") > 0, F.col("excluded_receipts"))
-            elif ch == "DELIVERY" and label == "Sales":
-                ex = F.when(F.col("excluded_sales") > 0, F.col("excluded_sales"))
-            else:
-                ex = _null("double")
-            line(ch, label, F.col(f"{ch}_{value}"), F.col(f"{ch}_{rate}"), F.col(f"{ch}_{pts}"), ex)
-    rec = sum(F.col(f"{ch}_receipts") for ch in CHANNELS)
-    sales = sum(F.col(f"{ch}_sales").cast("double") for ch in CHANNELS)
-    units = sum(F.col(f"{ch}_units").cast("double") for ch in CHANNELS)
-
-    def per_rec(x: Column) -> Column:
-        return F.when(rec > 0, x / rec).otherwise(0.0)
-
-    line("Total", "Receipts", rec, sum(F.col(f"{ch}_daily_receipts") for ch in CHANNELS), _null("bigint"),
-         _null("double"))
-    line("Total", "Sales", sales, sum(F.col(f"{ch}_daily_sales") for ch in CHANNELS), _null("bigint"),
-         _null("double"))
-    line("Total", "Avg Rec", per_rec(sales), per_rec(sales), _null("bigint"), _null("double"))
-    line("Total", "Units", units, per_rec(units), _null("bigint"), _null("double"))
-    line("Total", "Rewards", _null("double"), _null("double"), F.col("total_score"), _null("double"))
-    line("Excluded", "Receipts", F.col("excluded_receipts"), _null("double"), _null("bigint"), _null("double"))
-    line("Excluded", "Sales", F.col("excluded_sales"), _null("double"), _null("bigint"), _null("double"))
-    out = d.select("emp_name", F.inline(F.array(*lines)))
-    return out.withColumn("line_no", F.col("line_no").cast("int"))
-
-
-def detail_totals(channels: DataFrame, card: DataFrame) -> DataFrame:
+DETAIL_METRICS = (("Receipts", "receipts", "daily_receipts"), ("Sales", "sales", "daily_sales"),
+                  ("Avg Rec", "avg_receipt", "avg_receipt"), ("Units", "units", "units_per_receipt"))
+# Metrics that are shown as they are stored; the other ones are rates of a channel.
+STORED = ("receipts", "sales", "units")
+
+
+def with_total(scored: DataFrame, extras: bool = False) -> DataFrame:
+    """Adds ``total_score`` to scored activity: channel points, and side-sheet points when asked."""
+    parts = [f"{ch.lower()}_pts" for ch in CHANNELS] + (["eval_pts", "push_pts"] if extras else [])
+    return scored.withColumn("total_score", sum(F.col(c) for c in parts))
+
+
+def _channel(ch: str, measure: str) -> Column:
+    return F.col(f"{measure}_{ch}") if measure in STORED else F.col(f"{ch}_{measure}")
+
+
+def across_channels(measure: str) -> Column:
+    """A measure summed over the channels (a receipt in two channels counts in both)."""
+    return sum(_channel(ch, measure).cast("double") for ch in CHANNELS)
+
+
+def _per_receipt(total: Column) -> Column:
+    receipts = across_channels("receipts")
+    return F.when(receipts > 0, total / receipts).otherwise(0.0)
+
+
+def _line(category: str, metric: str, value: Column | None = None, rate: Column | None = None,
+          points: Column | None = None, excluded: Column | None = None) -> list[Column]:
+    cells = (("period_value", value, "double"), ("rate", rate, "double"), ("points", points, "bigint"),
+             ("excluded", excluded, "double"))
+    return [F.lit(category).alias("category"), F.lit(metric).alias("metric"),
+            *[(F.lit(None) if c is None else c).cast(t).alias(name) for name, c, t in cells]]
+
+
+def side_sheet_lines() -> list[list[Column]]:
+    """The score-sheet lines of the evaluation and push sheets."""
+    rated = [_line("EVALUATION", metric, F.col(c), points=F.col(f"{c}_pts"))
+             for metric, c in (("Performance", "performance"), ("Customer Service", "customer_service"),
+                               ("Knowledge", "knowledge"))]
+    return [*rated, _line("EVALUATION", "Working Days", F.col("working_days"), points=F.lit(0)),
+            _line("EVALUATION", "Push List", F.col("push_qty"), points=F.col("push_pts"))]
+
+
+def detail_lines(scored: DataFrame, more: list[list[Column]] = ()) -> DataFrame:
+    """The numbered drill-down lines of each employee: channels, ``more`` lines, totals, exclusions."""
+    sales, receipts = F.col("excluded_sales"), F.col("excluded_receipts")
+    excluded = {("DELIVERY", "Receipts"): F.when(receipts > 0, receipts), ("DELIVERY", "Sales"): F.when(sales > 0, sales)}
+    lines = [_line(ch, metric, _channel(ch, value), _channel(ch, rate), F.col(f"{ch}_{value}_pts"), excluded.get((ch, metric)))
+             for ch in CHANNELS for metric, value, rate in DETAIL_METRICS]
+    average = _per_receipt(across_channels("sales"))
+    lines += [*more,
+              _line("Total", "Receipts", across_channels("receipts"), across_channels("daily_receipts")),
+              _line("Total", "Sales", across_channels("sales"), across_channels("daily_sales")),
+              _line("Total", "Avg Rec", average, average),
+              _line("Total", "Units", across_channels("units"), _per_receipt(across_channels("units"))),
+              _line("Total", "Rewards", points=F.col("total_score")),
+              _line("Excluded", "Receipts", receipts), _line("Excluded", "Sales", sales)]
+    return scored.select("emp_name", F.inline(F.array(*[
+        F.struct(F.lit(i).cast("int").alias("line_no"), *cells) for i, cells in enumerate(lines, 1)])))
+
+
+def rounded_text(c: Column, decimals: int = 0, commas: bool = True) -> Column:
+    """A 64-bit float as the nearest text of so many decimals, exact halves to even.
+
+    A negative number that rounds to zero keeps its sign: ``-0``.
+    """
+    text = F.format_number(c.cast("double"), decimals)
+    return text if commas else F.regexp_replace(text, ",", "")
+
+
+def score_sheet(lines: DataFrame) -> DataFrame:
+    """Drill-down lines as display text; cells without a value are empty.
+
+    Daily receipts and units have up to two decimals, all other numbers none; money and totals
+    have thousands separators.
+    """
+    category, metric = F.col("category"), F.col("metric")
+    commas = metric.isin("Sales", "Avg Rec") | (category == "Total")
+
+    def whole(c: str) -> Column:
+        return F.when(commas, rounded_text(F.col(c))).otherwise(rounded_text(F.col(c), commas=False))
+
+    two = F.regexp_replace(rounded_text(F.col("rate"), 2, commas=False), r"\.?0+$", "")
+    cells = {"avg_month": whole("period_value"), "avg_day": F.when(metric.isin("Receipts", "Units"), two).otherwise(whole("rate")),
+             "reward": whole("points"), "excluded": whole("excluded")}
+    return lines.select("emp_name", "line_no", "category", "metric",
+                        *[F.coalesce(c, F.lit("")).alias(name) for name, c in cells.items()])
+
+
+def detail_totals(scored: DataFrame) -> DataFrame:
     """Each employee's activity summed over the four channels, with rates and all points."""
-    t = channels.groupBy("emp_name").agg(
-        F.sum("receipts").cast("bigint").alias("receipts"),
-        F.sum("sales").cast("decimal(28,4)").alias("sales"),
-        F.sum("units").cast("decimal(28,4)").alias("units"))
-    t = t.join(card.select("emp_name", "working_days", F.col("total_score").alias("all_points")), "emp_name")
-    rec = F.col("receipts")
-    return t.select(
-        "emp_name", "receipts", "sales", "units",
-        (rec.cast("double") / F.col("working_days")).alias("daily_receipts"),
-        (F.col("sales").cast("double") / F.col("working_days")).alias("daily_sales"),
-        F.when(rec > 0, F.col("sales").cast("double") / rec).otherwise(0.0).alias("avg_receipt"),
-        F.when(rec > 0, F.col("units").cast("double") / rec).otherwise(0.0).alias("units_per_receipt"),
-        "all_points")
+    def total(measure: str) -> Column:
+        return sum(_channel(ch, measure) for ch in CHANNELS)
+
+    days = F.col("working_days")
+    return scored.select(
+        "emp_name", total("receipts").cast("bigint").alias("receipts"), total("sales").cast("decimal(28,4)").alias("sales"),
+        total("units").cast("decimal(28,4)").alias("units"),
+        (across_channels("receipts") / days).alias("daily_receipts"), (across_channels("sales") / days).alias("daily_sales"),
+        _per_receipt(total("sales").cast("double")).alias("avg_receipt"),
+        _per_receipt(total("units").cast("double")).alias("units_per_receipt"), F.col("total_score").alias("all_points"))
 
 
 def facets(card: DataFrame) -> DataFrame:

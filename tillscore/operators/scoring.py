@@ -141,42 +141,67 @@ def score_typed_lines(typed: DataFrame, tier_rows: DataFrame, rule_set: int = T.
 
 # ---------------------------------------------------------------- side sheets
 
-def side_sheet_points(employees: DataFrame, eval_sheet: DataFrame, push_sheet: DataFrame, tier_rows: DataFrame,
-                      rule_set: int) -> DataFrame:
-    """Evaluation and push points of each employee (emp_name, emp_code).
-
-    Evaluation: the first sheet row (smallest sheet_row) of the canonical code,
-    else of the exact name; a code match wins even with blank ratings; missing or
-    unreadable ratings are 0.  Push: quantities summed per canonical code,
-    unreadable ones skipped, no name fallback.  Both sheets are pre-aggregated to
-    one row per key before joining, so no join multiplies employees.  The four
-    values are scored in long form against the broadcast tier table.
+SHEET_PAIRS = [("EVALUATION", m) for m in T.EVALUATION_METRICS] + [("PUSH_LIST", T.PUSH_METRIC)]
+
+
+def sheet_rows(eval_sheet: DataFrame | None = None, push_sheet: DataFrame | None = None) -> DataFrame:
+    """Both side sheets as one table, told apart by ``sheet``: ``evaluation`` or ``push``."""
+    columns = ("sheet_row", "emp_code", "emp_name", *T.EVALUATION_METRICS, "quantity")
+    sheets = [df.select(F.lit(name).alias("sheet"), *[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
+                                                      for c in columns])
+              for name, df in (("evaluation", eval_sheet), ("push", push_sheet)) if df is not None]
+    return sheets[0] if len(sheets) == 1 else sheets[0].unionByName(sheets[1])
+
+
+def sheet_entries(sheets: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
+    """What the side sheets say under each staff code and name.
+
+    One row per (``how``, ``what``): evaluation rows count under their canonical ``code`` and their
+    exact ``name``, of which the first row in sheet order stands; push quantities add up per
+    ``push`` code, unreadable ones skipped.
+    """
+    code = P.canonical_code("emp_code", null_as=None)
+    rated, pushed = F.col("sheet") == "evaluation", F.col("sheet") == "push"
+    under = F.array(*[F.struct(F.lit(how).alias("how"), F.when(of, what).alias("what"))
+                      for how, of, what in (("code", rated, code), ("name", rated, F.col("emp_name")),
+                                            ("push", pushed, code))])
+    ratings = F.struct(*[P.sheet_number(m).alias(m) for m in T.EVALUATION_METRICS])
+    rows = sheets.select(*key, "sheet_row", ratings.alias("r"), P.sheet_number("quantity").alias("q"),
+                         F.inline(under)).filter("what IS NOT NULL")
+    # Decimals, so that a sum doesn't depend on the order of its parts.
+    return rows.groupBy(*key, "how", "what").agg(F.min_by("r", "sheet_row").alias("ratings"),
+                                                 F.sum(F.col("q").cast("decimal(28,8)")).cast("double").alias("qty"))
+
+
+def side_sheet_points(employees: DataFrame, sheets: DataFrame, tier_rows: DataFrame, rule_set: int,
+                      key: tuple[str, ...] = ()) -> DataFrame:
+    """Evaluation and push points of each employee (emp_name, emp_code), each sheet optional.
+
+    Evaluation: the first sheet row of the employee's code, else of the exact name; a code match
+    wins even with blank ratings; missing or unreadable ratings are 0.  Push: quantities by code
+    only.  Employees look up all they need in one join, as rows of (how, what), so the
+    sheets are read once; the four values are scored in long form against the broadcast tier table.
     """
-    sheet = eval_sheet.select(
-        "sheet_row", P.canonical_code("emp_code", null_as=None).alias("code"), "emp_name",
-        F.struct(*[P.sheet_number(m).alias(m) for m in T.EVALUATION_METRICS]).alias("r"))
-    by_code = (sheet.filter(F.col("code").isNotNull()).groupBy("code")
-               .agg(F.min_by("r", "sheet_row").alias("r_code")))
-    by_name = (sheet.filter(F.col("emp_name").isNotNull()).groupBy(F.col("emp_name").alias("name"))
-               .agg(F.min_by("r", "sheet_row").alias("r_name")))
-    qty = (push_sheet.select(P.canonical_code("emp_code", null_as=None).alias("pcode"),
-                             P.sheet_number("quantity").alias("q"))
-           .filter(F.col("pcode").isNotNull()).groupBy("pcode").agg(F.sum("q").alias("push_qty")))
-    e = (employees.select("emp_name", "emp_code")
-         .join(by_code, F.col("emp_code") == F.col("code"), "left")
-         .join(by_name, F.col("emp_name") == F.col("name"), "left")
-         .join(qty, F.col("emp_code") == F.col("pcode"), "left"))
-    match = F.when(F.col("code").isNotNull(), "code").when(F.col("name").isNotNull(), "name").otherwise("none")
-    r = F.when(F.col("code").isNotNull(), F.col("r_code")).when(F.col("name").isNotNull(), F.col("r_name"))
-    e = e.select("emp_name", match.alias("match"),
+    wanted = F.array(*[F.struct(F.lit(how).alias("how"), F.col(what).alias("what"))
+                       for how, what in (("code", "emp_code"), ("name", "emp_name"), ("push", "emp_code"))])
+    asked = employees.select(*key, F.col("emp_name"), F.inline(wanted))
+    found = asked.join(sheet_entries(sheets, key), [*key, "how", "what"], "left")
+
+    def hit(how: str, c: str) -> Column:
+        return F.max(F.when(F.col("how") == how, F.col(c)))
+
+    e = found.groupBy(*key, "emp_name").agg(hit("code", "ratings").alias("by_code"), hit("name", "ratings").alias("by_name"),
+                                            hit("push", "qty").alias("qty"))
+    match = F.when(F.col("by_code").isNotNull(), "code").when(F.col("by_name").isNotNull(), "name").otherwise("none")
+    r = F.coalesce("by_code", "by_name")
+    e = e.select(*key, "emp_name", match.alias("match"),
                  *[F.coalesce(r[m], F.lit(0.0)).alias(m) for m in T.EVALUATION_METRICS],
-                 F.coalesce("push_qty", F.lit(0.0)).alias("push_qty"))
-    pairs = [("EVALUATION", m) for m in T.EVALUATION_METRICS] + [("PUSH_LIST", T.PUSH_METRIC)]
+                 F.coalesce("qty", F.lit(0.0)).alias("push_qty"))
     cols = e.columns
     long = e.select("*", F.lit(rule_set).cast("bigint").alias("rule_set"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("category"), F.lit(m).alias("metric"),
-                 F.col(m if c == "EVALUATION" else "push_qty").alias("value")) for c, m in pairs])))
-    j = long.join(F.broadcast(T.tier_table(tier_rows, [rule_set], pairs)), ["rule_set", "category", "metric"], "left")
+                 F.col(m if c == "EVALUATION" else "push_qty").alias("value")) for c, m in SHEET_PAIRS])))
+    j = long.join(F.broadcast(T.tier_table(tier_rows, [rule_set], SHEET_PAIRS)), ["rule_set", "category", "metric"], "left")
     j = j.select(*cols, "metric", T.points_of("value", "t").alias("points"))
     g = j.groupBy(*cols).agg(*[F.max(F.when(F.col("metric") == m, F.col("points"))).alias(f"{m}_pts")
                                for m in [*T.EVALUATION_METRICS, T.PUSH_METRIC]])
@@ -184,13 +209,11 @@ def side_sheet_points(employees: DataFrame, eval_sheet: DataFrame, push_sheet: D
     return g.select("*", sum(F.col(f"{m}_pts") for m in T.EVALUATION_METRICS).alias("eval_pts"))
 
 
-def evaluation_points(employees: DataFrame, eval_sheet: DataFrame, push_sheet: DataFrame, tier_rows: DataFrame,
-                      rule_set: int) -> DataFrame:
-    return side_sheet_points(employees, eval_sheet, push_sheet, tier_rows, rule_set).select(
+def evaluation_points(employees: DataFrame, eval_sheet: DataFrame, tier_rows: DataFrame, rule_set: int) -> DataFrame:
+    return side_sheet_points(employees, sheet_rows(eval_sheet=eval_sheet), tier_rows, rule_set).select(
         "emp_name", "match", *T.EVALUATION_METRICS, *[f"{m}_pts" for m in T.EVALUATION_METRICS], "eval_pts")
 
 
-def push_points(employees: DataFrame, eval_sheet: DataFrame, push_sheet: DataFrame, tier_rows: DataFrame,
-                rule_set: int) -> DataFrame:
-    return side_sheet_points(employees, eval_sheet, push_sheet, tier_rows, rule_set).select(
+def push_points(employees: DataFrame, push_sheet: DataFrame, tier_rows: DataFrame, rule_set: int) -> DataFrame:
+    return side_sheet_points(employees, sheet_rows(push_sheet=push_sheet), tier_rows, rule_set).select(
         "emp_name", "push_qty", "push_pts")

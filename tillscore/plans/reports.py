@@ -17,33 +17,37 @@ from tillscore.functions import parsing as P
 from tillscore.operators import reports as R
 from tillscore.operators import scoring as S
 from tillscore.operators import tiers as T
-from tillscore.operators.metrics import channel_rows
-from tillscore.operators.period import typed_lines, with_sale_time
+from tillscore.operators.period import typed_current_lines, typed_lines, with_sale_time
 from tillscore.plans.employees import activity
 from tillscore.plans.scorecard import NEXT_PERIOD, PERIOD, require_columns, score_period
-from tillscore.sources.lines import current_lines, upload_lines
+from tillscore.sources.lines import upload_lines
 from tillscore.sources.tables import Tables
 
 
-def _scored(spark, data_dir, start=PERIOD[0], end=PERIOD[1], rule_set=T.DEFAULT_RULE_SET):
-    act = activity(spark, data_dir, start, end)
-    rules = Tables(spark, data_dir).tier_rows
-    card = S.score_activity(act, rules, rule_set)
-    points = S.channel_points_long(S.scored_activity(act.withColumn("rule_set", F.lit(rule_set).cast("bigint")),
-                                                     rules, [rule_set]))
-    return act, card, channel_rows(act), points
+def scored_employees(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1],
+                     rule_set: int = T.DEFAULT_RULE_SET) -> DataFrame:
+    """Every employee's activity, rates and points of the period as columns, scored once."""
+    act = activity(spark, data_dir, start, end).withColumn("rule_set", F.lit(rule_set).cast("bigint"))
+    return S.scored_activity(act, Tables(spark, data_dir).tier_rows, [rule_set])
 
 
 def score_detail(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
     """The 23 drill-down lines of every employee: channels, totals and exclusions."""
-    _, card, channels, points = _scored(spark, data_dir, start, end)
-    return R.detail_lines(R.wide_channels(channels, points), card)
+    return R.detail_lines(R.with_total(scored_employees(spark, data_dir, start, end)))
+
+
+def employee_score_sheets(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1],
+                          rule_set: int = 3) -> DataFrame:
+    """The printed score sheet of every employee: 28 lines of display text, side sheets included."""
+    t = Tables(spark, data_dir)
+    scored = scored_employees(spark, data_dir, start, end, rule_set)
+    extras = S.side_sheet_points(S.profile(scored), S.sheet_rows(t.eval_sheet, t.push_sheet), t.tier_rows, rule_set)
+    return R.score_sheet(R.detail_lines(R.with_total(scored.join(extras, "emp_name"), extras=True), R.side_sheet_lines()))
 
 
 def detail_totals(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
     """Activity of every employee summed over channels, with rates and all points."""
-    _, card, channels, _ = _scored(spark, data_dir, start, end)
-    return R.detail_totals(channels, card)
+    return R.detail_totals(R.with_total(scored_employees(spark, data_dir, start, end)))
 
 
 def facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,8 +160,7 @@ def monthly_scorecards(spark: SparkSession, data_dir: str, year: int = 2024) ->
     month_end = F.last_day(F.to_date(ts)).cast("timestamp_ntz")
     from tillscore.operators.period import month_prefilter
     pred = month_prefilter(dt.date(year, 1, 1), dt.date(year, 12, 31)) & (ts >= start) & (ts < end) & (ts <= month_end)
-    lines = with_sale_time(current_lines(t.pos_lines, t.sales_uploads, line_filter=pred))
-    typed = typed_lines(lines).withColumn("month", F.trunc("sale_date", "month"))
+    typed = typed_current_lines(t.pos_lines, t.sales_uploads, pred).withColumn("month", F.trunc("sale_date", "month"))
     card = S.score_typed_lines(typed, t.tier_rows, key=("month",))
     return card.select("month", *S.SCORECARD_COLUMNS)
 

@@ -53,14 +53,16 @@ def score_lines(pos_lines: DataFrame, sales_uploads: DataFrame, tier_rows: DataF
                 push_sheet: DataFrame | None = None, whole_end_day: bool = False) -> DataFrame:
     """Ranked scorecard of any sales-line table (pos_lines columns) for a period.
 
-    Evaluation and push points are added when both side sheets are given.
+    Evaluation and push points are added for the side sheets that are given; the other ones are 0.
     """
     require_columns(pos_lines)
     typed = typed_period(pos_lines, sales_uploads, start, end, whole_end_day)
     extras = None
-    if eval_sheet is not None and push_sheet is not None:
+    if eval_sheet is not None or push_sheet is not None:
         def extras(prof: DataFrame) -> DataFrame:
-            return S.side_sheet_points(prof, eval_sheet, push_sheet, tier_rows, rule_set)
+            points = S.side_sheet_points(prof, S.sheet_rows(eval_sheet, push_sheet), tier_rows, rule_set)
+            off = [c for c, sheet in (("eval_pts", eval_sheet), ("push_pts", push_sheet)) if sheet is None]
+            return points.withColumns({c: F.lit(0).cast("bigint") for c in off})
     return S.score_typed_lines(typed, tier_rows, rule_set, extras).select(*S.SCORECARD_COLUMNS)
 
 
@@ -91,7 +93,7 @@ def extras_for(spark: SparkSession, data_dir: str, rule_set: int):
     eval_sheet, push_sheet, tier_rows = t.eval_sheet, t.push_sheet, t.tier_rows
 
     def extras(prof: DataFrame) -> DataFrame:
-        return S.side_sheet_points(prof, eval_sheet, push_sheet, tier_rows, rule_set)
+        return S.side_sheet_points(prof, S.sheet_rows(eval_sheet, push_sheet), tier_rows, rule_set)
 
     return extras, eval_sheet, push_sheet
 

@@ -1,62 +1,87 @@
 """Run archive and input snapshots, stored as Parquet tables.
 
-The run archive holds one row per run and employee, partitioned by ``run_id``.
-Each run is written into its own partition folder with an overwrite of that
-folder only, so a retry after a stop replaces a partial attempt and leaves
-exactly one copy; a run id whose partition is already committed is refused.
+The run archive holds one row per run and employee.  Every write is an attempt with a
+folder of its own below ``rows``; once it is complete, one small file below ``commits`` names the
+runs it holds.  Readers see committed attempts only, so a run is there whole or not
+at all, a stopped attempt stays invisible, and its retry leaves exactly one copy.  Should two
+writers commit the same run, the first attempt counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tillscore.operators.ranking import with_position
 from tillscore.sources.lines import LINE_COLUMNS, upload_status
+from tillscore.sources.tables import SCHEMAS
 
-ARCHIVE_COLUMNS = ("run_id", "saved_at", "start_date", "end_date", "emp_name", "emp_code", "branch", "shift",
-                   "working_days", "reg_pts", "digital_pts", "delivery_pts", "insurance_pts", "eval_pts",
-                   "push_pts", "grand_total", "job_title", "excluded_sales")
+ARCHIVE_SCHEMA = SCHEMAS["run_archive"]
+ARCHIVE_TYPES = dict(column.split() for column in ARCHIVE_SCHEMA.split(", "))
+ARCHIVE_COLUMNS = tuple(ARCHIVE_TYPES)
 
 
 class RunExists(ValueError):
     """The run id is already in the archive."""
 
 
-def archive_rows(card: DataFrame, run_id: int, saved_at: dt.datetime, start: str, end: str) -> DataFrame:
-    """Archive rows of one run from a scorecard: numbers as doubles, one save time."""
-    def dbl(c: str) -> F.Column:
-        return F.col(c).cast("double")
+def archive_rows(card: DataFrame, run_id: int | Column, saved_at: dt.datetime, start: str | Column,
+                 end: str | Column) -> DataFrame:
+    """Archive rows of scorecards: numbers as doubles, one save time.
 
-    return card.select(
-        F.lit(run_id).cast("bigint").alias("run_id"), F.lit(saved_at).cast("timestamp_ntz").alias("saved_at"),
-        F.lit(str(start)).alias("start_date"), F.lit(str(end)).alias("end_date"),
-        "emp_name", "emp_code", "branch", F.col("main_shift").alias("shift"),
-        dbl("working_days").alias("working_days"), dbl("regular_pts").alias("reg_pts"),
-        dbl("digital_pts").alias("digital_pts"), dbl("delivery_pts").alias("delivery_pts"),
-        dbl("insurance_pts").alias("insurance_pts"), dbl("eval_pts").alias("eval_pts"),
-        dbl("push_pts").alias("push_pts"), dbl("total_score").alias("grand_total"), "job_title",
-        dbl("excluded_sales").alias("excluded_sales"))
+    Run id and period are values for one run, or columns of ``card`` for many.
+    """
+    def given(value) -> Column:
+        return value if isinstance(value, Column) else F.lit(value)
 
+    renamed = {"shift": "main_shift", "reg_pts": "regular_pts", "grand_total": "total_score"}
+    own = {"run_id": given(run_id), "saved_at": F.lit(saved_at), "start_date": given(start), "end_date": given(end)}
+    return card.select(*[own.get(c, F.col(renamed.get(c, c))).cast(t).alias(c) for c, t in ARCHIVE_TYPES.items()])
 
-def run_present(spark: SparkSession, archive_path: str, run_id: int) -> bool:
+
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, or an empty one where nothing was written yet."""
     try:
-        runs = spark.read.parquet(archive_path)
-    except AnalysisException:
-        return False
-    return bool(runs.filter(F.col("run_id") == F.lit(run_id)).limit(1).count())
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def committed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """run_id and the attempt that counts for it: one row for each archived run."""
+    commits = stored_table(spark, f"{root.rstrip('/')}/commits", "run_id bigint, attempt string")
+    return commits.groupBy("run_id").agg(F.min("attempt").alias("attempt"))
+
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every committed run, in the columns of ``run_archive``."""
+    rows = stored_table(spark, f"{root.rstrip('/')}/rows", f"{ARCHIVE_SCHEMA}, attempt string")
+    return rows.join(committed_runs(spark, root), ["run_id", "attempt"]).select(*ARCHIVE_COLUMNS)
+
+
+def append_runs(rows: DataFrame, root: str) -> None:
+    """Archives the runs in ``rows``, all or none; runs that are already archived are left as they are."""
+    spark, root = rows.sparkSession, root.rstrip("/")
+    # Attempts sort by time: of two commits of one run the earlier counts.
+    attempt = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+    folder = f"{root}/rows/attempt={attempt}"
+    rows.select(*ARCHIVE_COLUMNS).join(committed_runs(spark, root).select("run_id"), "run_id", "left_anti").write.parquet(folder)
+    written = spark.read.schema(ARCHIVE_SCHEMA).parquet(folder).select("run_id").distinct()
+    # One file, so the commit appears at once.
+    written.select("run_id", F.lit(attempt).alias("attempt")).coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
 
-def append_run(rows: DataFrame, archive_path: str, run_id: int) -> None:
-    """Appends one run's rows; refuses a run id that is already committed."""
-    spark = rows.sparkSession
-    if run_present(spark, archive_path, run_id):
+def append_run(rows: DataFrame, root: str, run_id: int) -> None:
+    """Archives one run; refuses a run id that is already archived."""
+    if committed_runs(rows.sparkSession, root).filter(F.col("run_id") == run_id).count():
         raise RunExists(f"run {run_id} is already archived")
-    part = f"{archive_path.rstrip('/')}/run_id={run_id}"
-    rows.drop("run_id").write.mode("overwrite").parquet(part)
+    append_runs(rows, root)
 
 
 def snapshot_rows(lines: DataFrame, snapshot_id: int) -> DataFrame:

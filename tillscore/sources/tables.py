@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Stored tables of the point-of-sale data set, one Parquet dataset each.
 TABLES = ("pos_lines", "sales_uploads", "export_files", "eval_sheet", "push_sheet",
-          "tier_rows", "rule_docs", "run_archive")
+          "tier_rows", "rule_docs", "run_archive", "scoring_requests")
 
 
 # Column types of the stored side tables.  Reading with a known schema skips
@@ -19,6 +19,9 @@ SCHEMAS = {
     "export_files": "file_id bigint, file_name string, content binary",
     "eval_sheet": "sheet_row bigint, emp_code string, emp_name string, branch string, performance string, "
                   "customer_service string, knowledge string",
+    "scoring_requests": "request_id bigint, requested_at timestamp_ntz, requested_by string, date_from date, "
+                        "date_to date, enable_eval boolean, enable_push boolean, sales_name string, eval_name string, "
+                        "push_name string, sales_file binary, eval_file binary, push_file binary",
     "push_sheet": "sheet_row bigint, emp_code string, item_code string, item_name string, quantity string",
     "tier_rows": "rule_set bigint, saved_at timestamp_ntz, category string, metric string, tier_idx int, "
                  "lo double, target double, points double",
