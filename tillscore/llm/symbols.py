@@ -7,6 +7,7 @@ and hashing cost a few numpy passes instead of a Python loop over words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +21,22 @@ SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+KEPT_POWERS = 1 << 21  # more are made anew for a very long text, so that workers don't hold them for good
+
+
+def make_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    rows = np.full((2, n), [[BASE], [INVERSE]], np.uint64)
+    rows[:, 0] = 1
+    return tuple(np.multiply.accumulate(rows, axis=1))
+
+
+kept_powers = lru_cache(1)(lambda: make_powers(KEPT_POWERS))
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base and of its inverse, modulo 2**64."""
-    if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
-        for slot, base in enumerate((BASE, INVERSE)):
-            row = np.full(size, base, np.uint64)
-            row[0] = 1
-            _powers[slot] = np.multiply.accumulate(row)
-    return _powers[0][:n], _powers[1][:n]
+    base, inverse = kept_powers() if n <= KEPT_POWERS else make_powers(n)
+    return base[:n], inverse[:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -83,6 +88,7 @@ def slices(batch: pa.RecordBatch | pa.Table, column: str, most: int = 2 << 20) -
     for a, b in zip(edges, edges[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # workers live on, and so would this memory
 
 
 class Words:
