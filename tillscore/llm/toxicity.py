@@ -144,7 +144,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFr
 def train(labelled: DataFrame) -> Model:
     """Learn from rows of text and toxic (0 or 1), TRAINING_ROWS of them at most."""
     sample = stored(labelled.where("toxic in (0, 1)").select(F.col("toxic").cast("int").alias("toxic"), "text").distinct()
-                    .orderBy(F.xxhash64("text")).limit(TRAINING_ROWS))
+                    .orderBy(F.xxhash64("text")).limit(TRAINING_ROWS).repartition(32))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,7 +200,7 @@ def train_on(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from the labelled documents that are not held out."""
     known = labels.where(~held_out()).where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     known = known.orderBy(F.xxhash64("doc_id")).limit(TRAINING_ROWS)
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return train(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))  # TRAINING_ROWS at most
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
