@@ -50,6 +50,7 @@ def deep_nodes(words: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarra
 
     Equal windows share a node; a window like no other has one of its own.
     """
+    words = np.unique(words, return_inverse=True)[1]  # small numbers for 64-bit codes
     windows = np.diff(offsets) - length + 1
     start = np.arange(windows.sum()) + np.repeat(offsets[:-1] - (np.cumsum(windows) - windows), windows)
     node_of = np.arange(len(words), dtype=np.int64)
@@ -73,7 +74,7 @@ def deep_nodes(words: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarra
 
 def word_chunk(table: pa.Table) -> Chunk:
     words = Words(*flat(table.column("text")))
-    return Chunk(words.codes, words.codes.astype(np.uint32), words.offsets)
+    return Chunk(words.codes, words.codes, words.offsets)
 
 
 KEPT = "doc_id long, n_words long, n_removed long, kept string"
@@ -110,7 +111,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, gram: int = 8) -> DataFram
     nothing repeats).  Null texts are empty.  Repeated rows are copies like any others.
     """
     windows = Windows(length, gram, word_chunk, np.ones_like, np.add, deep_nodes)
-    return repeated_windows(docs, windows, np.dtype(np.uint32), report_kept, KEPT)
+    return repeated_windows(docs, windows, np.dtype(np.uint64), report_kept, KEPT)
 
 
 def cut_repeats(docs: DataFrame, length: int = 35, gram: int = 8) -> DataFrame:
@@ -121,7 +122,7 @@ def cut_repeats(docs: DataFrame, length: int = 35, gram: int = 8) -> DataFrame:
     windows = Windows(length, gram, word_chunk, np.ones_like, np.add, deep_nodes)
     rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
     schema = StructType([rows.schema["row"], StructField("kept", StringType())])
-    out = repeated_windows(rows, windows, np.dtype(np.uint32), report, schema)
+    out = repeated_windows(rows, windows, np.dtype(np.uint64), report, schema)
     values = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
     return out.select(*((values[c] if c in values else F.col("row")[c]).alias(c) for c in docs.columns))
 
