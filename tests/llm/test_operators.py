@@ -208,3 +208,19 @@ def test_main_text(spark):
                                  licenses.find_licenses, lambda d: packing.pack_documents(d, tokens.default_tokenizer())])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_words_that_share_half_a_hash_stay_different(spark):
+    # The last words' 64-bit codes agree in their lower half.
+    shared = " ".join(f"w{i}" for i in range(34))
+    texts = [f"{shared} id125356", f"{shared} id157942", f"{shared} other", f"{shared} other"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["n_removed"] for r in substring_dedup.remove_repeats(docs).collect()}
+    assert got == {0: 0, 1: 0, 2: 35, 3: 35}
+
+
+@pytest.mark.parametrize("odd", ["<svg-icon name='a'></svg-icon>", "<svg/>", "<svg width=\"1\" a='>'/>", "<svg><path d='x'/></svg>",
+                                 "<b class=\"a\"\">", "<i title=it's>", "<script src=a></script>", "<!-- <p> -->"])
+def test_odd_markup_neither_stays_nor_takes_text_along(odd):
+    page = f"<html><body><p>First {odd} part.</p><p>Second \"part\" > end.</p></body></html>"
+    assert [text for text, _ in main_text.blocks(page)] == ["First part.", 'Second "part" > end.']

@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from tillscore.sources.tables import read_table
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)"
+    r"|<svg(?=[\s/>])(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^<>\"'])*+(?<=/)>"
+    r"|<(script|style|noscript|template|svg|textarea|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    # A tag with a stray quote ends at the next >.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^<>\"'])*+(?=>)|[^>]*)>|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -61,7 +64,7 @@ def blocks(page: str) -> list[tuple[str, list[str]]]:
             continue
         if tag == "a":
             inside_link = not match[2]
-        if tag in INLINE:
+        if tag in INLINE or "-" in tag:  # elements with a hyphen are a page's own
             continue
         if tag == "br":
             parts.append(" ")
