@@ -1,10 +1,12 @@
 """Streaming jobs against their batch counterparts, with several batches, reordering and restarts."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from compare import rows_equal
+from example import EXAMPLE, lines_df, tier_rows_df, uploads_df
 from tillscore.plans import analytics, lines, scorecard
 from tillscore.sources.tables import read_table
 from tillscore.streaming import jobs
@@ -49,3 +51,19 @@ def test_stream_reports_follow_new_files(spark, sf0001, scratch):
     pos.filter(F.col("line_no") % 2 == 1).write.mode("append").parquet(f"{src}/pos_lines.parquet")
     _same(jobs.stream_employee_daily(spark, src), analytics.employee_daily_activity(spark, sf0001))
     _same(jobs.stream_period_scorecard(spark, src), scorecard.score_period(spark, sf0001))
+
+
+def test_uploads_alone_and_days_that_a_new_export_empties(spark, scratch):
+    src = os.path.join(scratch, "in")
+    lines_df(spark).write.parquet(f"{src}/pos_lines.parquet")
+    uploads_df(spark).write.parquet(f"{src}/sales_uploads.parquet")
+    tier_rows_df(spark).write.parquet(f"{src}/tier_rows.parquet")
+    jobs.stream_employee_daily(spark, src)
+    # The same file exported again, at first without its lines, then with those of one day.
+    again = (2, "sales.csv", dt.datetime(2024, 2, 3), "tester", dt.date(2024, 1, 1), None)
+    uploads_df(spark, [again]).write.mode("append").parquet(f"{src}/sales_uploads.parquet")
+    assert jobs.stream_employee_daily(spark, src).count() == 0
+    lines_df(spark, EXAMPLE[:2], upload_id=2).write.mode("append").parquet(f"{src}/pos_lines.parquet")
+    got = jobs.stream_employee_daily(spark, src)
+    _same(got, analytics.employee_daily_activity(spark, src))
+    assert [(r["emp_name"], str(r["day"])) for r in got.collect()] == [("Emp A", "2024-01-01")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from example import TIER_SCHEMA, tier_rows_df
 from tillscore.operators import tiers as T
 from tillscore.operators.reports import signed_percent
-from tillscore.plans.rules import normalized_form_tiers, rule_doc_errors, rule_doc_tiers
+from tillscore.plans.rules import normalized_form_tiers, rule_doc_errors, rule_doc_tiers, save_rule_version
 
 SAVED = dt.datetime(2024, 1, 1)
 
@@ -75,6 +75,23 @@ def test_normalize_form_unreadable_number_fails_set(spark):
     assert out.count() == 0 and [r["rule_set"] for r in failed.collect()] == [9]
 
 
+def test_numbers_that_are_not_finite_fail_their_own_set_only(spark, scratch):
+    nan = float("nan")
+    bad = [(nan, 5.0, 1.0), (None, nan, 1.0), (None, 5.0, float("inf"))]
+    rows = [(i, SAVED, "REGULAR", "receipts", 0, *tier) for i, tier in enumerate([*bad, (None, 8.0, 1.0)])]
+    df = spark.createDataFrame(rows, TIER_SCHEMA)
+    for _ in range(2):  # saving a version again leaves one copy
+        assert sorted(r["rule_set"] for r in save_rule_version(df, f"{scratch}/rules", 4).collect()) == [0, 1, 2]
+    assert [(r["rule_set"], r["rule_version"]) for r in spark.read.parquet(f"{scratch}/rules").collect()] == [(3, 4)]
+
+
+def test_rule_document_with_words_for_numbers(spark):
+    body = '{"REGULAR": {"receipts": [{"target": "8", "points": "NaN"}, {"target": 9, "points": "12.9"}]}}'
+    docs = spark.createDataFrame([(1, SAVED, body)], "doc_id bigint, saved_at timestamp_ntz, body string")
+    got = rule_doc_tiers(docs, tier_rows_df(spark)).filter("category = 'REGULAR'").orderBy("tier_idx").collect()
+    assert [(r["target"], r["points"]) for r in got] == [(8.0, None), (9.0, 12)]
+
+
 def test_rule_documents(spark):
     docs = spark.createDataFrame([
         (1, SAVED, '{"DIGITAL": {"receipts": [{"target": "12", "points": "300"}, {"target": 24, "points": 450.9}]},'

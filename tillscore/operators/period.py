@@ -86,11 +86,14 @@ def typed_current_lines(pos_lines: DataFrame, sales_uploads: DataFrame, line_fil
     carries a few small typed values instead of the raw export text.
     """
     lines = pos_lines if line_filter is None else pos_lines.filter(line_filter)
-    typed = typed_lines(with_sale_time(lines))
+    return typed_once(lines.join(superseded_uploads(sales_uploads), "upload_id", "left_anti"))
+
+
+def typed_once(pos_lines: DataFrame) -> DataFrame:
+    """Stored lines typed and narrowed to what scoring reads, copies of a line once."""
     keep = [*SCORING_COLUMNS, "sale_ts", "sale_date", "price", "qty", "in_regular", "in_delivery", "in_digital",
             "in_insurance", "normal_delivery", "real_item", "shift"]
-    typed = typed.select(*keep)
-    return typed.join(superseded_uploads(sales_uploads), "upload_id", "left_anti").distinct()
+    return typed_lines(with_sale_time(pos_lines)).select(*keep).distinct()
 
 
 def typed_period_lines(pos_lines: DataFrame, sales_uploads: DataFrame, start, end,

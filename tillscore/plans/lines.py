@@ -11,16 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.functions import parsing as P
-from tillscore.operators.period import (RECEIPT_KEY, mark_fee_only, period_lines, typed_lines,
-                                        with_sale_time)
+from tillscore.operators.period import RECEIPT_KEY, mark_fee_only, period_predicate, with_sale_time
 from tillscore.plans.scorecard import PERIOD
-from tillscore.sources.lines import LINE_COLUMNS, current_lines
+from tillscore.sources.lines import LINE_COLUMNS, current_lines, superseded_uploads
 from tillscore.sources.tables import Tables
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
+def current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current lines with their key and the given columns (all, if none is given)."""
     t = Tables(spark, data_dir)
-    return current_lines(t.pos_lines, t.sales_uploads)
+    return current_lines(t.pos_lines, t.sales_uploads, columns=columns or LINE_COLUMNS)
+
+
+def current_values(spark: SparkSession, data_dir: str, column: str, name: str) -> DataFrame:
+    """The different values of one column of current lines; stored copies of a line add none."""
+    t = Tables(spark, data_dir)
+    lines = t.pos_lines.join(superseded_uploads(t.sales_uploads), "upload_id", "left_anti")
+    return lines.select(F.col(column).alias(name)).distinct()
 
 
 def current_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +48,16 @@ def write_current_lines(spark: SparkSession, data_dir: str, out_path: str) -> No
 
 def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line total and quantity of every current line as decimals with their defaults."""
-    return current(spark, data_dir).select("upload_id", "line_no", P.line_price("sales_price").alias("price"),
-                                           P.line_qty("quantity").alias("qty"))
+    lines = current(spark, data_dir, "sales_price", "quantity")
+    return lines.select("upload_id", "line_no", P.line_price("sales_price").alias("price"),
+                        P.line_qty("quantity").alias("qty"))
 
 
 def filter_period(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
     """Period lines with their sale time and calendar day."""
     t = Tables(spark, data_dir)
-    return period_lines(t.pos_lines, t.sales_uploads, start, end).select("upload_id", "line_no", "sale_ts",
-                                                                         "sale_date")
+    lines = current_lines(t.pos_lines, t.sales_uploads, period_predicate(start, end), ("sale_date",))
+    return with_sale_time(lines).select("upload_id", "line_no", "sale_ts", "sale_date")
 
 
 def typed_period(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
@@ -73,7 +81,7 @@ def tag_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel membership of every current line from its customer group."""
     grp = P.customer_group_key("customer_group")
     flags = P.channel_flags(grp)
-    return current(spark, data_dir).select(
+    return current(spark, data_dir, "customer_group").select(
         "upload_id", "line_no", grp.alias("grp"),
         *[flags[c].alias(f"in_{c.lower()}") for c in ("REGULAR", "DELIVERY", "DIGITAL", "INSURANCE")])
 
@@ -85,24 +93,24 @@ def split_fee_only(spark: SparkSession, data_dir: str, start: str = PERIOD[0], e
 
 def canonical_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical code of each distinct raw staff code of current lines."""
-    codes = current(spark, data_dir).select(F.col("emp_code").alias("raw_code")).distinct()
+    codes = current_values(spark, data_dir, "emp_code", "raw_code")
     return codes.select("raw_code", P.canonical_code("raw_code").alias("code"))
 
 
 def normalize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job name of each distinct raw job title of current lines."""
-    titles = current(spark, data_dir).select(F.col("position_name").alias("raw_title")).distinct()
+    titles = current_values(spark, data_dir, "position_name", "raw_title")
     return titles.select("raw_title", P.normalize_job("raw_title").alias("job"))
 
 
 def classify_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift of each distinct raw time-of-sale text of current lines."""
-    hours = current(spark, data_dir).select(F.col("sale_hour").alias("raw_hour")).distinct()
+    hours = current_values(spark, data_dir, "sale_hour", "raw_hour")
     return hours.select("raw_hour", P.classify_shift("raw_hour").alias("shift"))
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest readable sale day of each upload's current lines."""
-    lines = with_sale_time(current(spark, data_dir).select("upload_id", "line_no", "sale_date"))
+    lines = with_sale_time(current(spark, data_dir, "sale_date"))
     return lines.groupBy("upload_id").agg(F.min("sale_date").alias("first_day"),
                                           F.max("sale_date").alias("last_day"))

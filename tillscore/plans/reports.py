@@ -17,10 +17,9 @@ from tillscore.functions import parsing as P
 from tillscore.operators import reports as R
 from tillscore.operators import scoring as S
 from tillscore.operators import tiers as T
-from tillscore.operators.period import typed_current_lines, typed_lines, with_sale_time
+from tillscore.operators.period import typed_current_lines, typed_once
 from tillscore.plans.employees import activity
 from tillscore.plans.scorecard import NEXT_PERIOD, PERIOD, require_columns, score_period
-from tillscore.sources.lines import upload_lines
 from tillscore.sources.tables import Tables
 
 
@@ -84,9 +83,9 @@ def compare_lines(pos_lines: DataFrame, sales_uploads: DataFrame, tier_rows: Dat
                   p1: tuple[str, str], p2: tuple[str, str]) -> DataFrame:
     """Comparison of two periods of any sales-line table (period 2 on channel points only)."""
     from tillscore.operators.metrics import employee_activity
-    from tillscore.operators.period import period_lines
+    from tillscore.operators.period import typed_period_lines
     from tillscore.plans.scorecard import score_lines
-    act2 = employee_activity(typed_lines(period_lines(pos_lines, sales_uploads, *p2)))
+    act2 = employee_activity(typed_period_lines(pos_lines, sales_uploads, *p2))
     return R.compare(score_lines(pos_lines, sales_uploads, tier_rows, *p1), S.unranked_card(act2, tier_rows))
 
 
@@ -166,12 +165,12 @@ def monthly_scorecards(spark: SparkSession, data_dir: str, year: int = 2024) ->
 
 
 def upload_period_lines(pos_lines: DataFrame, upload_id: int | None = None) -> DataFrame:
-    """Lines of one upload (or every upload) within that upload's own readable date range.
+    """Typed lines of one upload (or every upload) within that upload's own readable date range.
 
     The range comes from an aggregate of one row per upload, joined back; its
     measured size decides how.
     """
-    lines = with_sale_time(upload_lines(pos_lines, upload_id))
+    lines = typed_once(pos_lines if upload_id is None else pos_lines.filter(F.col("upload_id") == upload_id))
     ranges = lines.groupBy("upload_id").agg(F.min("sale_date").alias("first_day"),
                                             F.max("sale_date").alias("last_day"))
     j = lines.join(ranges, "upload_id")
@@ -184,7 +183,7 @@ def replay_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload rescored over its own date range with the current rules, in one plan."""
     pos = Tables(spark, data_dir).pos_lines
     require_columns(pos)
-    typed = typed_lines(upload_period_lines(pos))
+    typed = upload_period_lines(pos)
     card = S.score_typed_lines(typed, Tables(spark, data_dir).tier_rows, key=("upload_id",))
     return card.select("upload_id", *S.SCORECARD_COLUMNS)
 
@@ -193,7 +192,7 @@ def replay_snapshot(spark: SparkSession, data_dir: str, upload_id: int = 1) -> D
     """One upload rescored over its full date range, current or not."""
     pos = Tables(spark, data_dir).pos_lines
     require_columns(pos)
-    typed = typed_lines(upload_period_lines(pos, upload_id))
+    typed = upload_period_lines(pos, upload_id)
     return S.score_typed_lines(typed, Tables(spark, data_dir).tier_rows).select(*S.SCORECARD_COLUMNS)
 
 

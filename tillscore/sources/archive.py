@@ -12,13 +12,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.operators.ranking import with_position
 from tillscore.sources.lines import LINE_COLUMNS, upload_status
-from tillscore.sources.tables import SCHEMAS
+from tillscore.sources.tables import SCHEMAS, stored_table
 
 ARCHIVE_SCHEMA = SCHEMAS["run_archive"]
 ARCHIVE_TYPES = dict(column.split() for column in ARCHIVE_SCHEMA.split(", "))
@@ -43,16 +42,6 @@ def archive_rows(card: DataFrame, run_id: int | Column, saved_at: dt.datetime, s
     return card.select(*[own.get(c, F.col(renamed.get(c, c))).cast(t).alias(c) for c, t in ARCHIVE_TYPES.items()])
 
 
-def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet table, or an empty one where nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def committed_runs(spark: SparkSession, root: str) -> DataFrame:
     """run_id and the attempt that counts for it: one row for each archived run."""
     commits = stored_table(spark, f"{root.rstrip('/')}/commits", "run_id bigint, attempt string")

@@ -34,8 +34,8 @@ def superseded_uploads(sales_uploads: DataFrame) -> DataFrame:
     return upload_status(sales_uploads).filter("superseded").select("upload_id")
 
 
-def current_lines(pos_lines: DataFrame, sales_uploads: DataFrame,
-                  line_filter: Column | None = None) -> DataFrame:
+def current_lines(pos_lines: DataFrame, sales_uploads: DataFrame, line_filter: Column | None = None,
+                  columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
     """Lines of current uploads, each (upload_id, line_no) once, values unchanged.
 
     Lines whose upload is missing from ``sales_uploads`` stay (an anti join keeps
@@ -44,13 +44,14 @@ def current_lines(pos_lines: DataFrame, sales_uploads: DataFrame,
     lines a job needs.  Because rows sharing (upload_id, line_no) are identical
     copies, de-duplication is a ``distinct`` on the whole row: a hash aggregate
     without buffers and with map-side partial aggregation, so a heavily repeated
-    line collapses before it is shuffled.
+    line collapses before it is shuffled.  Only the line's key and the ``columns`` asked for
+    take part.
     """
     lines = pos_lines.select(*LINE_COLUMNS)
     if line_filter is not None:
         lines = lines.filter(line_filter)
     lines = lines.join(superseded_uploads(sales_uploads), "upload_id", "left_anti")
-    return lines.distinct()
+    return lines.select(*dict.fromkeys((*LINE_KEY, *columns))).distinct()
 
 
 def upload_lines(pos_lines: DataFrame, upload_id: int | None = None) -> DataFrame:

@@ -37,11 +37,13 @@ def stream_employee_daily(spark: SparkSession, data_dir: str, max_files: int | N
         landed = landed.join(F.broadcast(days), "day", "left_semi").drop("day")
         lines = with_sale_time(current_lines(landed, ups).select(*LINE_COLUMNS))
         result = daily_activity(typed_lines(lines))
+        # A row without a name for every touched day replaces the totals of days that are now empty.
+        result = result.unionByName(days, allowMissingColumns=True)
         (result.withColumn("part_day", F.col("day")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("part_day").parquet(out))
 
     L.run(spark, data_dir, data_dir, root, on_batch=update, max_files=max_files)
-    return spark.read.parquet(out).drop("part_day")
+    return spark.read.parquet(out).drop("part_day").filter("emp_name IS NOT NULL")
 
 
 def stream_period_scorecard(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1],

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillscore.functions import parsing as P
 from tillscore.sources.lines import LINE_COLUMNS, current_lines, upload_status
-from tillscore.sources.tables import SCHEMAS
+from tillscore.sources.tables import SCHEMAS, stored_table
 
 LINE_SCHEMA = ("upload_id bigint, line_no bigint, sale_date string, full_name string, emp_code string, "
                "position_name string, branch_name string, pos_no string, receipt_no string, sales_price string, "
@@ -96,8 +96,9 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, D
     lines.write.mode("overwrite").partitionBy("day").parquet(f"{root}/landed/lines/batch_id={batch_id}")
     ups.write.mode("overwrite").parquet(f"{root}/landed/uploads/batch_id={batch_id}")
     spark = batch.sparkSession
-    return (spark.read.parquet(f"{root}/landed/lines/batch_id={batch_id}"),
-            spark.read.parquet(f"{root}/landed/uploads/batch_id={batch_id}"))
+    # A batch may hold lines or uploads only: the schemas are known, not read from the files.
+    return (spark.read.schema(f"{LINE_SCHEMA}, day date").parquet(f"{root}/landed/lines/batch_id={batch_id}"),
+            spark.read.schema(UPLOAD_SCHEMA).parquet(f"{root}/landed/uploads/batch_id={batch_id}"))
 
 
 def landed(spark: SparkSession, root: str, with_day: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -105,15 +106,8 @@ def landed(spark: SparkSession, root: str, with_day: bool = False) -> tuple[Data
 
     ``with_day`` keeps the lines' ``day`` partition column for pruning.
     """
-    def read(kind: str, schema: str) -> DataFrame:
-        try:
-            return spark.read.parquet(f"{root}/landed/{kind}").drop("batch_id")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return spark.createDataFrame([], schema + (", day date" if kind == "lines" else ""))
-            raise
-    lines = read("lines", LINE_SCHEMA)
-    return (lines if with_day else lines.drop("day")), read("uploads", UPLOAD_SCHEMA)
+    lines = stored_table(spark, f"{root}/landed/lines", f"{LINE_SCHEMA}, day date")
+    return (lines if with_day else lines.drop("day")), stored_table(spark, f"{root}/landed/uploads", UPLOAD_SCHEMA)
 
 
 def resolved_lines(spark: SparkSession, root: str) -> DataFrame:
