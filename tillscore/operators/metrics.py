@@ -75,13 +75,32 @@ def resolve_receipts(rows: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
 
 
 def employee_activity(typed: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
-    """Step 3: one row per employee with kept lines; NULL names are never scored.
+    """One row per employee with kept lines: all three steps; NULL names are never scored."""
+    return sum_receipts(resolve_receipts(receipt_employee_rows(typed, key), key), key)
+
+
+def merge_names(receipts: DataFrame, people: DataFrame) -> DataFrame:
+    """Receipt rows of several names as those of one person, whose ``person`` becomes the name.
+
+    ``people`` has emp_name and person, each name once.  A receipt keyed under two of a person's
+    names becomes one row, so it and its day count once; which lines are kept doesn't change.
+    """
+    rows = receipts.join(people, "emp_name")
+    added = [c for c in receipts.columns if c.startswith(("sales_", "units_", "shift_"))]
+    added += ["kept_lines", "excluded_lines", "excluded_price"]
+    flags = [f"has_{ch}" for ch in CHANNELS] + ["excluded_receipt"]
+    return rows.groupBy(*RECEIPT_KEY, F.col("person").alias("emp_name")).agg(
+        F.min("first_kept").alias("first_kept"), *[F.sum(c).alias(c) for c in added], *[F.bool_or(c).alias(c) for c in flags])
+
+
+def sum_receipts(receipts: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
+    """Step 3: the activity of each employee from their receipts.
 
     Columns: emp_name, first (upload_id, line_no, raw code, raw title, raw
     branch of the first kept line), working_days, per channel sales / units /
     receipts, the main shift and the excluded totals.
     """
-    rows = resolve_receipts(receipt_employee_rows(typed, key), key).filter(F.col("emp_name").isNotNull())
+    rows = receipts.filter(F.col("emp_name").isNotNull())
     aggs = [F.min("first_kept").alias("first"),
             F.size(F.collect_set(F.when(F.col("kept_lines") > 0, F.col("sale_date")))).alias("days"),
             F.sum("kept_lines").alias("kept_lines"),
