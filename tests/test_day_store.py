@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import rows_equal
-from example import EXAMPLE, lines_df, tier_rows_df, uploads_df
+from example import EXAMPLE, lines_df, uploads_df
 from tillscore.plans import day_store, lines, scorecard
 from tillscore.sources.tables import read_table
 

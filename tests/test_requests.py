@@ -4,7 +4,6 @@ import csv
 import datetime as dt
 import io
 
-import pytest
 from pyspark.sql import functions as F
 
 from example import EXAMPLE, lines_df, tier_rows_df, uploads_df
