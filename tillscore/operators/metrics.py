@@ -51,6 +51,13 @@ def receipt_employee_rows(typed: DataFrame, key: tuple[str, ...] = ()) -> DataFr
     return typed.groupBy(*key, *RECEIPT_KEY, F.col("full_name").alias("emp_name")).agg(*aggs)
 
 
+def merge_receipt_rows(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Step 1 rows of parts of the lines, such as single uploads, as those of all their lines."""
+    own = (*key, *RECEIPT_KEY, "emp_name")
+    how = {"boolean": F.bool_or, "struct": F.min}
+    return rows.groupBy(*own).agg(*[how.get(t.partition("<")[0], F.sum)(c).alias(c) for c, t in rows.dtypes if c not in own])
+
+
 def resolve_receipts(rows: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     """Step 2: kept and excluded quantities of each (receipt, employee) row."""
     w = Window.partitionBy(*key, *RECEIPT_KEY)
@@ -82,14 +89,21 @@ def employee_activity(typed: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
 def merge_names(receipts: DataFrame, people: DataFrame) -> DataFrame:
     """Receipt rows of several names as those of one person, whose ``person`` becomes the name.
 
-    ``people`` has emp_name and person, each name once.  A receipt keyed under two of a person's
-    names becomes one row, so it and its day count once; which lines are kept doesn't change.
+    ``people`` has emp_name and person, each name once.
+    """
+    return reassign(receipts.join(people, "emp_name"), "person")
+
+
+def reassign(receipts: DataFrame, person: str) -> DataFrame:
+    """Receipt rows given to whoever column ``person`` names.
+
+    Rows of one receipt that go to the same person become one, so the receipt and its day count
+    once; which lines are kept doesn't change.
     """
-    rows = receipts.join(people, "emp_name")
     added = [c for c in receipts.columns if c.startswith(("sales_", "units_", "shift_"))]
     added += ["kept_lines", "excluded_lines", "excluded_price"]
     flags = [f"has_{ch}" for ch in CHANNELS] + ["excluded_receipt"]
-    return rows.groupBy(*RECEIPT_KEY, F.col("person").alias("emp_name")).agg(
+    return receipts.groupBy(*RECEIPT_KEY, F.col(person).alias("emp_name")).agg(
         F.min("first_kept").alias("first_kept"), *[F.sum(c).alias(c) for c in added], *[F.bool_or(c).alias(c) for c in flags])
 
 
@@ -100,6 +114,11 @@ def sum_receipts(receipts: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     branch of the first kept line), working_days, per channel sales / units /
     receipts, the main shift and the excluded totals.
     """
+    return finish_activity(employee_sums(receipts, key))
+
+
+def employee_sums(receipts: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
+    """What adds up over an employee's receipts, for every named employee."""
     rows = receipts.filter(F.col("emp_name").isNotNull())
     aggs = [F.min("first_kept").alias("first"),
             F.size(F.collect_set(F.when(F.col("kept_lines") > 0, F.col("sale_date")))).alias("days"),
@@ -112,13 +131,18 @@ def sum_receipts(receipts: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
                  F.sum(f"units_{ch}").alias(f"units_{ch}"),
                  F.count_if(f"has_{ch}").alias(f"receipts_{ch}")]
     aggs += [F.sum(f"shift_{i}").alias(f"shift_{i}") for i in range(len(SHIFTS))]
-    emp = rows.groupBy(*key, "emp_name").agg(*aggs).filter(F.col("first").isNotNull())
+    return rows.groupBy(*key, "emp_name").agg(*aggs)
+
+
+def finish_activity(sums: DataFrame) -> DataFrame:
+    """Working days and main shift from the sums of employees who have a kept line."""
     # Most lines wins; among equal counts the alphabetically first shift, which
     # carries the larger priority number in this struct comparison.
     best = F.greatest(*[F.struct(F.col(f"shift_{i}").alias("n"), F.lit(len(SHIFTS) - i).alias("p"),
                                  F.lit(s).alias("s")) for i, s in enumerate(SHIFTS)])
-    return emp.select("*", F.greatest(F.col("days").cast("bigint"), F.lit(1).cast("bigint")).alias("working_days"),
-                      best["s"].alias("main_shift"), best["n"].alias("shift_lines"))
+    return sums.filter(F.col("first").isNotNull()).select(
+        "*", F.greatest(F.col("days").cast("bigint"), F.lit(1).cast("bigint")).alias("working_days"),
+        best["s"].alias("main_shift"), best["n"].alias("shift_lines"))
 
 
 def channel_rows(activity: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:

@@ -180,16 +180,19 @@ def sort_report(card: DataFrame, column: str, ascending: bool = True) -> DataFra
     return out.drop("__coarse", "__key")
 
 
-def compare(p1: DataFrame, p2: DataFrame) -> DataFrame:
-    """Period-1 scorecard rows against period-2 channel points, joined by staff code.
+def points_by_code(card: DataFrame) -> DataFrame:
+    """Channel points ``p2`` that a comparison finds under each staff code.
 
-    Of period-2 employees sharing a code, the one whose first kept line comes last
-    in file order wins (``max_by`` per code before the join).
+    Of employees sharing a code, the one whose first kept line comes last in file order stands.
     """
     pts = [f"{ch.lower()}_pts" for ch in CHANNELS]
-    p2c = p2.groupBy("emp_code").agg(F.max_by(F.struct(*pts), F.struct("first_upload_id", "first_line_no"))
-                                     .alias("p2"))
-    j = p1.join(p2c, "emp_code", "left")
+    return card.groupBy("emp_code").agg(F.max_by(F.struct(*pts), F.struct("first_upload_id", "first_line_no")).alias("p2"))
+
+
+def compare(p1: DataFrame, p2: DataFrame) -> DataFrame:
+    """Period-1 scorecard rows against period-2 channel points, joined by staff code."""
+    pts = [f"{ch.lower()}_pts" for ch in CHANNELS]
+    j = p1.join(points_by_code(p2), "emp_code", "left")
     p2_total = sum(F.coalesce(F.col("p2")[c], F.lit(0)) for c in pts).cast("bigint")
     out = j.select("emp_name", "emp_code", "branch", "job_title",
                    F.col("total_score").alias("p1_total"), p2_total.alias("p2_total"),
@@ -262,3 +265,22 @@ def branch_summary(card: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("employees"), F.avg("total_score").alias("avg_total"),
         F.max("total_score").alias("max_total"),
         *[F.sum(f"{ch.lower()}_pts").cast("bigint").alias(f"{ch.lower()}_pts") for ch in CHANNELS])
+
+
+def branch_months(cards: DataFrame) -> DataFrame:
+    """Headcount, mean total and channel points of every branch and month of monthly scorecards."""
+    return cards.groupBy("branch", "month").agg(
+        F.count(F.lit(1)).alias("employees"), F.avg("total_score").alias("avg_total"),
+        *[F.sum(f"{ch.lower()}_pts").cast("bigint").alias(f"{ch.lower()}_pts") for ch in CHANNELS])
+
+
+def changed_codes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Employees whose staff code differs between two periods.
+
+    ``before`` has emp_name and emp_code, ``after`` is an unranked scorecard without side sheets.  ``compared_total`` is
+    what a comparison by code shows for the employee, ``own_total`` what they really scored.
+    """
+    own = after.select("emp_name", F.col("emp_code").alias("p2_code"), F.col("total_score").alias("own_total"))
+    changed = before.join(own, "emp_name").filter("emp_code <> p2_code").join(points_by_code(after), "emp_code", "left")
+    shown = sum(F.coalesce(F.col("p2")[f"{ch.lower()}_pts"], F.lit(0)) for ch in CHANNELS).cast("bigint")
+    return changed.select("emp_name", F.col("emp_code").alias("p1_code"), "p2_code", shown.alias("compared_total"), "own_total")

@@ -48,6 +48,18 @@ def rate_columns(ch: str) -> dict[str, Column]:
             "units_per_receipt": F.when(rec > 0, units.cast("double") / rec).otherwise(0.0)}
 
 
+def rate_rows(activity: DataFrame) -> DataFrame:
+    """Each employee row 16 times: once per channel and metric, with the rate that tiers score as ``value``."""
+    rate_sql = {
+        "daily_receipts": "CAST(receipts_{ch} AS DOUBLE) / working_days",
+        "daily_sales": "CAST(sales_{ch} AS DOUBLE) / working_days",
+        "avg_receipt": "CASE WHEN receipts_{ch} > 0 THEN CAST(sales_{ch} AS DOUBLE) / receipts_{ch} ELSE 0D END",
+        "units_per_receipt": "CASE WHEN receipts_{ch} > 0 THEN CAST(units_{ch} AS DOUBLE) / receipts_{ch} ELSE 0D END",
+    }
+    rows = ", ".join(f"'{ch}', '{m}', {rate_sql[RATE_OF_METRIC[m]].format(ch=ch)}" for ch, m in CHANNEL_PAIRS)
+    return activity.selectExpr("*", f"stack({len(CHANNEL_PAIRS)}, {rows}) AS (category, metric, value)")
+
+
 def scored_activity(activity: DataFrame, tier_rows: DataFrame, rule_sets: list[int]) -> DataFrame:
     """Employee activity with every channel rate and its points as columns.
 
@@ -57,18 +69,13 @@ def scored_activity(activity: DataFrame, tier_rows: DataFrame, rule_sets: list[i
     broadcast join keep the employee partitioning, so the regrouping (keyed by
     all activity columns, which depend on the employee) needs no exchange.
     """
+    return score_rates(activity, F.broadcast(T.tier_table(tier_rows, rule_sets, CHANNEL_PAIRS)))
+
+
+def score_rates(activity: DataFrame, tiers: DataFrame) -> DataFrame:
+    """``scored_activity`` against a tier table (rule_set, category, metric, ``t``) made beforehand."""
     act_cols = activity.columns
-    rate_sql = {
-        "daily_receipts": "CAST(receipts_{ch} AS DOUBLE) / working_days",
-        "daily_sales": "CAST(sales_{ch} AS DOUBLE) / working_days",
-        "avg_receipt": "CASE WHEN receipts_{ch} > 0 THEN CAST(sales_{ch} AS DOUBLE) / receipts_{ch} ELSE 0D END",
-        "units_per_receipt": "CASE WHEN receipts_{ch} > 0 THEN CAST(units_{ch} AS DOUBLE) / receipts_{ch} ELSE 0D END",
-    }
-    rows = ", ".join(f"'{ch}', '{m}', {rate_sql[rate].format(ch=ch)}" for ch, m in CHANNEL_PAIRS
-                     for rate in [RATE_OF_METRIC[m]])
-    long = activity.selectExpr("*", f"stack({len(CHANNEL_PAIRS)}, {rows}) AS (category, metric, value)")
-    tiers = T.tier_table(tier_rows, rule_sets, CHANNEL_PAIRS)
-    j = long.join(F.broadcast(tiers), ["rule_set", "category", "metric"], "left")
+    j = rate_rows(activity).join(tiers, ["rule_set", "category", "metric"], "left")
     j = j.select(*act_cols, "category", "metric", "value", T.points_of("value", "t").alias("points"))
     aggs = []
     for ch, m in CHANNEL_PAIRS:
@@ -81,6 +88,17 @@ def scored_activity(activity: DataFrame, tier_rows: DataFrame, rule_sets: list[i
     return g.select("*", *totals)
 
 
+def next_targets(activity: DataFrame, tier_rows: DataFrame, rule_set: int = T.DEFAULT_RULE_SET) -> DataFrame:
+    """For each employee, channel and metric that could earn more: the nearest better rate and its points."""
+    rows = rate_rows(activity.withColumn("rule_set", F.lit(rule_set).cast("bigint")))
+    j = rows.join(F.broadcast(T.tier_table(tier_rows, [rule_set], CHANNEL_PAIRS)), ["rule_set", "category", "metric"])
+    j = j.select("emp_name", F.col("category").alias("channel"), "metric", F.col("value").alias("rate"), "t",
+                 T.points_of("value", "t").alias("points"))
+    j = j.withColumn("better", T.better_rate("rate", "points", "t")).filter("better IS NOT NULL")
+    return j.select("emp_name", "channel", "metric", "rate", "points", F.col("better.rate").alias("next_rate"),
+                    F.col("better.points").alias("next_points"))
+
+
 def channel_points_long(scored: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
     """Four rows per employee: the points of each channel metric and their sum."""
     return scored.select(*key, "emp_name", F.inline(F.array(*[F.struct(

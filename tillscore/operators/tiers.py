@@ -84,18 +84,22 @@ def tier_arrays(rules: DataFrame, key: tuple[str, ...] = ("rule_set",)) -> DataF
     )
 
 
-def tier_points_sql(value: str, mode: str, ceil: str, rng: str) -> str:
+def tier_points_sql(value: str, mode: str, ceil: str, rng: str, just_above: bool = False) -> str:
     """SQL for the points of ``value`` against sorted tiers (see ``tier_arrays``).
 
     Negative values and metrics without tiers score 0.  Ceiling: first target
     reaching the value, else the last tier.  Range: first tier holding the value;
     above the largest target the last tier by target; in a gap 0.  Written as
     one SQL expression so that Spark parses it in a single call.
+
+    ``just_above`` asks for the points of values immediately above ``value`` instead: a tier
+    that ends at ``value`` no longer holds them.
     """
+    reaches, passes = (">", ">=") if just_above else (">=", ">")
     last = f"element_at({ceil}, -1)"
-    ceiling = f"coalesce(get(filter({ceil}, t -> t.target >= {value}), 0).points, {last}.points)"
-    held = f"get(filter({rng}, t -> t.lo <= {value} AND {value} <= t.target), 0).points"
-    ranged = f"coalesce({held}, CASE WHEN {value} > {last}.target THEN {last}.points END, CAST(0 AS BIGINT))"
+    ceiling = f"coalesce(get(filter({ceil}, t -> t.target {reaches} {value}), 0).points, {last}.points)"
+    held = f"get(filter({rng}, t -> t.lo <= {value} AND t.target {reaches} {value}), 0).points"
+    ranged = f"coalesce({held}, CASE WHEN {value} {passes} {last}.target THEN {last}.points END, CAST(0 AS BIGINT))"
     return (f"CASE WHEN {ceil} IS NULL OR size({ceil}) = 0 OR {value} < 0 THEN CAST(0 AS BIGINT) "
             f"WHEN {mode} = 'range' THEN {ranged} ELSE {ceiling} END")
 
@@ -156,11 +160,34 @@ def tier_table(tier_rows: DataFrame, rule_sets: list[int], pairs: list[tuple[str
     return wide.selectExpr("rule_set", f"stack({len(pairs)}, {rows}) AS (category, metric, t)")
 
 
+def all_tiers(tier_rows: DataFrame) -> DataFrame:
+    """``tier_table`` of every stored rule set, for jobs that look the set up in their rows."""
+    return tier_arrays(effective_rules(tier_rows)).select(
+        "rule_set", "category", "metric", F.struct("mode", "ceil", "rng").alias("t"))
+
+
 def points_of(value: str, tiers: str) -> Column:
     """Points of column ``value`` against one ``rule_rows`` tier column (both by name)."""
     return F.expr(tier_points_sql(f"`{value}`", f"`{tiers}`.mode", f"`{tiers}`.ceil", f"`{tiers}`.rng"))
 
 
+def better_rate(value: str, points: str, tiers: str) -> Column:
+    """The nearest rate from ``value`` up that earns more than ``points``: struct (rate, points), or NULL.
+
+    Points change only at 0 and at the bounds of tiers, so these and the value itself are tried in
+    rising order.  Where a tier begins right after a bound, the bound itself still earns the old
+    points; it is given with the points earned immediately above it.
+    """
+    of = (f"{tiers}.mode", f"{tiers}.ceil", f"{tiers}.rng")
+    bounds = (f"array_sort(array_distinct(concat(array({value}, 0D), transform({tiers}.rng, t -> t.lo), "
+              f"transform({tiers}.rng, t -> t.target))))")
+    earned = (f"transform(filter({bounds}, b -> b >= {value}), b -> named_struct('rate', b, "
+              f"'at', {tier_points_sql('b', *of)}, 'above', {tier_points_sql('b', *of, just_above=True)}))")
+    first = f"get(filter({earned}, e -> greatest(e.at, e.above) > {points}), 0)"
+    return F.expr(f"transform(array({first}), e -> CASE WHEN e IS NOT NULL THEN named_struct('rate', e.rate, "
+                  f"'points', CASE WHEN e.at > {points} THEN e.at ELSE e.above END) END)[0]")
+
+
 def score_long(values: DataFrame, arrays: DataFrame, on: list[str]) -> DataFrame:
     """Adds ``points`` to long (…, category, metric, value) rows.
 

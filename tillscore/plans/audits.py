@@ -1,17 +1,20 @@
-"""Audits of who earned what: people scored under several names, and claims against sales."""
+"""Audits of who earned what: people under several names or codes, shared tills, and claims against sales."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscore.functions import parsing as P
 from tillscore.operators import scoring as S
 from tillscore.operators import tiers as T
-from tillscore.operators.metrics import merge_names, receipt_employee_rows, resolve_receipts, sum_receipts
-from tillscore.operators.period import period_predicate
+from tillscore.operators.metrics import merge_names, reassign, receipt_employee_rows, resolve_receipts, sum_receipts
+from tillscore.operators.period import RECEIPT_KEY, period_predicate
+from tillscore.operators.reports import changed_codes
+from tillscore.plans.employees import employee_profile
 from tillscore.plans.lines import typed_period
-from tillscore.plans.scorecard import PERIOD
+from tillscore.plans.reports import channel_scores
+from tillscore.plans.scorecard import NEXT_PERIOD, PERIOD
 from tillscore.sources.lines import superseded_uploads
 from tillscore.sources.tables import Tables
 
@@ -35,6 +38,41 @@ def split_employees(spark: SparkSession, data_dir: str, start: str = PERIOD[0],
                        (F.col("separate_total") - F.col("merged_total")).alias("surplus"))
 
 
+def with_owner(receipts: DataFrame) -> DataFrame:
+    """Kept receipt rows of named employees with ``owner``: who keyed most of the receipt's kept lines.
+
+    Ties go to the name whose line comes first in file order.  The window has the partitioning
+    that resolving receipts left behind, so nothing is shuffled for it.
+    """
+    most = F.struct((-F.col("kept_lines")).alias("n"), "first_kept", "emp_name")
+    rows = receipts.filter("emp_name IS NOT NULL AND kept_lines > 0")
+    return rows.withColumn("owner", F.min(most).over(Window.partitionBy(*RECEIPT_KEY))["emp_name"])
+
+
+def receipt_owner_scores(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1],
+                         rule_set: int = T.DEFAULT_RULE_SET) -> DataFrame:
+    """Every employee's total next to what it would be if each receipt belonged to whoever keyed most of it.
+
+    At shared tills a receipt can carry several names, and counts as a receipt for each of them.
+    Employees who own no receipt have no owned days or total.
+    """
+    tier_rows = Tables(spark, data_dir).tier_rows
+    receipts = with_owner(resolve_receipts(receipt_employee_rows(typed_period(spark, data_dir, start, end))))
+    foreign = receipts.groupBy("emp_name").agg(
+        F.sum(F.when(F.col("owner") != F.col("emp_name"), F.col("kept_lines")).otherwise(0)).alias("foreign_lines"))
+    card = S.unranked_card(sum_receipts(receipts), tier_rows, rule_set).select("emp_name", "working_days", "total_score")
+    owned = S.unranked_card(sum_receipts(reassign(receipts, "owner")), tier_rows, rule_set).select(
+        "emp_name", F.col("working_days").alias("owned_days"), F.col("total_score").alias("owned_total"))
+    return card.join(foreign, "emp_name").join(owned, "emp_name", "left").select(
+        "emp_name", "foreign_lines", "working_days", "owned_days", "total_score", "owned_total")
+
+
+def code_change_audit(spark: SparkSession, data_dir: str, p1: tuple[str, str] = PERIOD,
+                      p2: tuple[str, str] = NEXT_PERIOD) -> DataFrame:
+    """Employees whose staff code differs between two periods, so that a comparison by code misses or mismatches them."""
+    return changed_codes(employee_profile(spark, data_dir, *p1).select("emp_name", "emp_code"), channel_scores(spark, data_dir, *p2))
+
+
 def push_claims_audit(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
     """Promoted quantities claimed on the push sheet against those sold, per staff code and item.
 

@@ -776,3 +776,11 @@ SELECT * FROM own
 UNION ALL
 SELECT x.doc_id, d.* FROM docs x JOIN d ON NOT EXISTS (
   SELECT 1 FROM kc WHERE kc.doc_id = x.doc_id AND kc.category = d.category)"""
+
+BRANCH_MONTH_TREND_SQL = f"""
+SELECT branch, month, count(*) AS employees, avg(total_score) AS avg_total,
+       sum(regular_pts)::BIGINT AS regular_pts, sum(delivery_pts)::BIGINT AS delivery_pts,
+       sum(digital_pts)::BIGINT AS digital_pts, sum(insurance_pts)::BIGINT AS insurance_pts
+FROM ({MONTHLY_SCORECARDS_SQL})
+GROUP BY branch, month
+"""

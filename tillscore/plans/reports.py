@@ -164,6 +164,17 @@ def monthly_scorecards(spark: SparkSession, data_dir: str, year: int = 2024) ->
     return card.select("month", *S.SCORECARD_COLUMNS)
 
 
+def branch_month_trend(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Every branch month by month: scored headcount, mean total and channel points."""
+    return R.branch_months(monthly_scorecards(spark, data_dir, year))
+
+
+def next_tier_targets(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1],
+                      rule_set: int = T.DEFAULT_RULE_SET) -> DataFrame:
+    """What each employee should aim for next: the nearest rate that earns more points, per channel metric."""
+    return S.next_targets(activity(spark, data_dir, start, end), Tables(spark, data_dir).tier_rows, rule_set)
+
+
 def upload_period_lines(pos_lines: DataFrame, upload_id: int | None = None) -> DataFrame:
     """Typed lines of one upload (or every upload) within that upload's own readable date range.
 
