@@ -198,6 +198,30 @@ def test_license_notices_need_their_words_in_order(spark):
     assert got == {0: ("", 0.0), 1: ("mit", 0.75), 2: ("mit", 1.0), 3: ("", 0.0), 4: ("mit", 1.0)}
 
 
+def test_licence_terms_tell_variants_apart(spark):
+    cc = "It is licensed under the Creative Commons Attribution"
+    texts = {f"{cc} 4.0 licence": "cc-by", f"{cc}-NonCommercial 4.0 licence": "cc-by-nc", f"{cc}-ShareAlike": "cc-by-sa", cc: "cc-by",
+             f"{cc}-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd", f"{cc} 4.0. {cc}-ShareAlike 4.0.": "cc-by,cc-by-sa",
+             "MPL 2.0": "mpl", "under the GNU Lesser General Public License": "gpl,lgpl", "GNU General Public License": "gpl",
+             "noncommercial sharealike": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.find_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
+def test_base_phrases_match_brute_force(spark):
+    rng = random.Random(3)
+    words = ["CC", "by", "general", "public", "License", "all", "rights", "reserved", "x"]
+    texts = ["-".join(rng.choices(words, k=rng.randrange(60))) for _ in range(200)] + ["cc by " * 500]
+    got = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        found = text.lower().replace("-", " ").split()
+        hits = [(j, label) for phrase, label in licenses.PHRASES.items() for j in range(len(found))
+                if found[j : j + len(phrase.split())] == phrase.split()]
+        r, at = got[i], [j for j, _ in hits] or [None]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == (
+            len(found), len(hits), at[0] if at == [None] else min(at), at[0] if at == [None] else max(at), ",".join(sorted({x for _, x in hits})))
+
+
 def test_main_text(spark):
     page = '<nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p>Some\n text<p>More</article><div class="comments"><p>Nice</p></div><footer>2024</footer>'
     table = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
