@@ -39,7 +39,7 @@ def stream_employee_daily(spark: SparkSession, data_dir: str, max_files: int | N
         result = daily_activity(typed_lines(lines))
         # A row without a name for every touched day replaces the totals of days that are now empty.
         result = result.unionByName(days, allowMissingColumns=True)
-        (result.withColumn("part_day", F.col("day")).write.mode("overwrite")
+        (result.withColumn("part_day", F.col("day")).hint("rebalance", "part_day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("part_day").parquet(out))
 
     L.run(spark, data_dir, data_dir, root, on_batch=update, max_files=max_files)

@@ -92,8 +92,9 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, D
         *LINE_COLUMNS, F.to_date(P.sale_timestamp("sale_date")).alias("day"))
     ups = batch.filter(F.col("kind") == "upload").select("upload_id", "file_name", "uploaded_at", "uploaded_by",
                                                          "period_from", "period_to")
-    # Lines land partitioned by sale day, so day-scoped recomputation reads only its days.
-    lines.write.mode("overwrite").partitionBy("day").parquet(f"{root}/landed/lines/batch_id={batch_id}")
+    # Lines land partitioned by sale day, so day-scoped recomputation reads only its days.  Rebalancing
+    # gives a day one file, or several if it is large, instead of one from every task.
+    lines.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{root}/landed/lines/batch_id={batch_id}")
     ups.write.mode("overwrite").parquet(f"{root}/landed/uploads/batch_id={batch_id}")
     spark = batch.sparkSession
     # A batch may hold lines or uploads only: the schemas are known, not read from the files.
