@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions import parsing as P
-from tillscore.sources.lines import current_lines, superseded_uploads
+from tillscore.sources.lines import LINE_KEY, current_lines, superseded_uploads
 
 CHANNELS = ("REGULAR", "DELIVERY", "DIGITAL", "INSURANCE")
 RECEIPT_KEY = ("receipt_no", "branch_name", "pos_no", "sale_date")
@@ -75,10 +75,13 @@ def period_lines(pos_lines: DataFrame, sales_uploads: DataFrame, start, end,
 
 SCORING_COLUMNS = ("upload_id", "line_no", "full_name", "emp_code", "position_name", "branch_name", "pos_no",
                    "receipt_no", "sale_hour")
+TYPED_COLUMNS = (*SCORING_COLUMNS, "sale_ts", "sale_date", "price", "qty", "in_regular", "in_delivery", "in_digital",
+                 "in_insurance", "normal_delivery", "real_item", "shift")
 
 
-def typed_current_lines(pos_lines: DataFrame, sales_uploads: DataFrame, line_filter: Column | None = None) -> DataFrame:
-    """Current lines, already typed and narrowed to what scoring reads.
+def typed_current_lines(pos_lines: DataFrame, sales_uploads: DataFrame, line_filter: Column | None = None,
+                        columns: tuple[str, ...] = TYPED_COLUMNS) -> DataFrame:
+    """Current lines, already typed and narrowed to their key and the given columns.
 
     The parsed columns (time, day, amounts, channel and fee flags, shift) are
     computed before de-duplication.  Copies of a line are identical rows, so
@@ -86,20 +89,19 @@ def typed_current_lines(pos_lines: DataFrame, sales_uploads: DataFrame, line_fil
     carries a few small typed values instead of the raw export text.
     """
     lines = pos_lines if line_filter is None else pos_lines.filter(line_filter)
-    return typed_once(lines.join(superseded_uploads(sales_uploads), "upload_id", "left_anti"))
+    return typed_once(lines.join(superseded_uploads(sales_uploads), "upload_id", "left_anti"), columns)
 
 
-def typed_once(pos_lines: DataFrame) -> DataFrame:
-    """Stored lines typed and narrowed to what scoring reads, copies of a line once."""
-    keep = [*SCORING_COLUMNS, "sale_ts", "sale_date", "price", "qty", "in_regular", "in_delivery", "in_digital",
-            "in_insurance", "normal_delivery", "real_item", "shift"]
-    return typed_lines(with_sale_time(pos_lines)).select(*keep).distinct()
+def typed_once(pos_lines: DataFrame, columns: tuple[str, ...] = TYPED_COLUMNS) -> DataFrame:
+    """Stored lines typed and narrowed to their key and the given columns, copies of a line once."""
+    return typed_lines(with_sale_time(pos_lines)).select(*dict.fromkeys((*LINE_KEY, *columns))).distinct()
 
 
 def typed_period_lines(pos_lines: DataFrame, sales_uploads: DataFrame, start, end,
-                       whole_end_day: bool = False) -> DataFrame:
+                       whole_end_day: bool = False, columns: tuple[str, ...] = TYPED_COLUMNS) -> DataFrame:
     """Typed current lines of the period (see ``typed_current_lines``)."""
-    return typed_current_lines(pos_lines, sales_uploads, period_predicate(start, end, whole_end_day=whole_end_day))
+    period = period_predicate(start, end, whole_end_day=whole_end_day)
+    return typed_current_lines(pos_lines, sales_uploads, period, columns)
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.functions import parsing as P
-from tillscore.operators.period import RECEIPT_KEY, mark_fee_only, period_predicate, with_sale_time
+from tillscore.operators.period import (RECEIPT_KEY, TYPED_COLUMNS, mark_fee_only, period_predicate, typed_period_lines,
+                                        with_sale_time)
 from tillscore.plans.scorecard import PERIOD
 from tillscore.sources.lines import LINE_COLUMNS, current_lines, superseded_uploads
 from tillscore.sources.tables import Tables
@@ -60,11 +61,11 @@ def filter_period(spark: SparkSession, data_dir: str, start: str = PERIOD[0], en
     return with_sale_time(lines).select("upload_id", "line_no", "sale_ts", "sale_date")
 
 
-def typed_period(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
+def typed_period(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1],
+                 columns: tuple[str, ...] = TYPED_COLUMNS) -> DataFrame:
     """Typed current lines of the period, each line once (parsed before de-duplication)."""
-    from tillscore.operators.period import typed_period_lines
     t = Tables(spark, data_dir)
-    return typed_period_lines(t.pos_lines, t.sales_uploads, start, end)
+    return typed_period_lines(t.pos_lines, t.sales_uploads, start, end, columns=columns)
 
 
 def receipts(spark: SparkSession, data_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
