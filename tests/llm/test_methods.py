@@ -118,3 +118,14 @@ def test_packed_pieces_hold_the_ids_of_their_documents(spark):
             assert p.length == 128 or number == 0
             at += p.length
         assert at == len(ids)
+
+
+def test_a_benchmark_of_many_blocks_is_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    items = [" ".join(f"i{n}x{k}" for k in range(12)) for n in range(12)]
+    docs = spark.createDataFrame([(n, f"a b {item} c" if n % 2 else "a b c", "x") for n, item in enumerate(items)], "doc_id long, text string, item_id string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert len(list(decontamination.blocks_of(benchmark))) > 2
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_items(docs, benchmark).collect()) == [(n, n) for n in range(1, 12, 2)]
+    left = decontamination.drop_leaks(docs, benchmark)
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == list(range(0, 12, 2))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscore.llm.storage import discard, stored
 from tillscore.llm.symbols import BYTE_CODES, LOWER, SPACES, Rolling, Words, flat, mix, slices
 from tillscore.sources.tables import read_table
 
@@ -232,11 +233,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return docs.mapInArrow(search, FOUND)
 
-    return reduce(DataFrame.unionByName, map(searched, blocks_of(benchmark)))
+    found: list[DataFrame] = []
+    for items in blocks_of(benchmark):
+        if found:
+            found[-1] = stored(found[-1])  # its items are no longer held
+        found.append(searched(items))
+    return reduce(DataFrame.unionByName, found)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of docs whose text holds no benchmark item, with all their columns."""
+    """The rows of docs whose text holds no benchmark item, with all their columns.
+
+    Each block of a large benchmark is searched in what the blocks before it left.
+    """
     def dropped(docs: DataFrame, items: pa.Table) -> DataFrame:
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Items(items.column("text"))
@@ -248,7 +257,15 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return docs.mapInArrow(keep, docs.schema)
 
-    return reduce(dropped, blocks_of(benchmark), docs)
+    kept, last = docs, None
+    for number, items in enumerate(blocks_of(benchmark)):
+        if number:
+            kept = stored(kept)  # the items of the block before are no longer held
+            if last is not None:
+                discard(last)
+            last = kept
+        kept = dropped(kept, items)
+    return kept
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
