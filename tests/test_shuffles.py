@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from example import EXAMPLE, lines_df, tier_rows_df, uploads_df
-from tillscore.plans import lines
+from tillscore.plans import analytics, history_jobs, lines, quality, reports
 from tillscore.sources.lines import current_lines
 
 COPIES = 200
@@ -26,6 +26,7 @@ def folder(spark, tmp_path_factory):
 def shuffled_rows(df):
     """Runs the plan and adds up the rows that its shuffles wrote."""
     df.collect()
+    counts = {}  # an exchange that is read twice counts once
 
     def below(node):
         name = node.getClass().getSimpleName()
@@ -34,17 +35,26 @@ def shuffled_rows(df):
         if name.endswith("QueryStageExec"):
             return below(node.plan())
         own = node.metrics().get("shuffleRecordsWritten")
+        if own.isDefined():
+            counts[own.get().id()] = own.get().value()
         children = node.children()
-        return (own.get().value() if own.isDefined() else 0) + sum(below(children.apply(i)) for i in range(children.size()))
+        for i in range(children.size()):
+            below(children.apply(i))
 
-    return below(df._jdf.queryExecution().executedPlan())
+    below(df._jdf.queryExecution().executedPlan())
+    return sum(counts.values())
 
 
-@pytest.mark.parametrize("job", [lines.current_lines_job])
+@pytest.mark.parametrize("job", [lines.current_lines_job, history_jobs.save_snapshot, quality.line_quality_report])
 def test_lines_stored_once_stay_in_place(spark, folder, job):
     assert shuffled_rows(job(spark, folder)) < COPIES * len(EXAMPLE) / 4
 
 
+@pytest.mark.parametrize("job", [reports.monthly_scorecards, analytics.employee_daily_activity])
+def test_lines_are_shuffled_once(spark, folder, job):
+    assert shuffled_rows(job(spark, folder)) < COPIES * len(EXAMPLE) * 1.5
+
+
 def test_copies_of_a_line_count_once(spark):
     """Up to five copies, neighbouring numbers, an upload without numbers and a line that differs from its namesake."""
     base = lines_df(spark, EXAMPLE * 15)
