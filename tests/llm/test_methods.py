@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
-from tillscore.llm import decontamination, main_text, packing, tokens, toxicity
+from tillscore.llm import decontamination, main_text, packing, repeats, suffix_array_dedup, tokens, toxicity
 
 
 def field_and_page(rng, n):
@@ -129,3 +129,24 @@ def test_a_benchmark_of_many_blocks_is_searched_whole(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in decontamination.find_items(docs, benchmark).collect()) == [(n, n) for n in range(1, 12, 2)]
     left = decontamination.drop_leaks(docs, benchmark)
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == list(range(0, 12, 2))
+
+
+def test_suffixes_in_order_with_short_and_long_numbers():
+    rng = np.random.default_rng(3)
+    passages = [bytes(rng.integers(97, 99, n).astype(np.uint8)) for n in (1, 5, 40, 40, 60)] * 2
+    text = np.frombuffer(b"\0".join(passages) + b"\0", np.uint8).astype(np.uint16)
+    ends = np.repeat(np.flatnonzero(text == 0), [len(p) + 1 for p in passages])
+    expected = sorted(range(len(text)), key=lambda i: (text[i : ends[i]].tolist(), i))
+    assert suffix_array_dedup.suffix_order(text, ends, 60).tolist() == expected
+    high, low = rng.integers(0, 9, (2, 500)).astype(np.uint64)
+    for a, b in zip(suffix_array_dedup.in_order(high, low, 18), suffix_array_dedup.in_order(high, low, 32)):
+        assert a.tolist() == b.tolist()
+
+
+def test_cells_hold_pieces_of_an_array():
+    values, edges = np.arange(7, dtype=np.int32), np.array([0, 3, 3, 7])
+    column = pa.chunked_array([repeats.cells(values, edges), pa.nulls(1, pa.binary())])
+    assert [len(x) if x is not None else None for x in column.to_pylist()] == [12, 0, 16, None]
+    got, cut = repeats.opened(column, np.int32)
+    assert got.tolist() == values.tolist() and cut.tolist() == [0, 3, 3, 7, 7]
+    assert [x.tolist() for x in repeats.filled(edges)] == [[0, 2], [0, 3, 7]]

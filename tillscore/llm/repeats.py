@@ -16,7 +16,7 @@ the same in all passes, so Spark writes it once and reuses it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,17 +150,31 @@ def short_key(anchor: np.ndarray, groups: int) -> np.ndarray:
     return group_of(anchor, groups) << 32 | (anchor & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def by_group(group: np.ndarray, groups: int) -> tuple[np.ndarray, Iterator[tuple[int, int, int]]]:
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(groups + 1)).tolist()
-    return order, ((g, a, b) for g, (a, b) in enumerate(zip(edges, edges[1:])) if b > a)
+def stretches(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of each stretch, one stretch after the other."""
+    end = np.cumsum(size)
+    return np.repeat(start - (end - size), size) + np.arange(end[-1] if len(end) else 0)
 
 
-def binary(rows: dict[str, list], schema: pa.Schema) -> pa.Table:
-    return pa.table({f.name: pa.array(rows[f.name], f.type) for f in schema}, schema=schema)
+def cells(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Consecutive pieces of an array as binary cells, without a step in Python for each."""
+    edges = np.ascontiguousarray(edges, np.int64) * values.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
-ANCHORS = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("twice", pa.binary())])
+def opened(column: pa.ChunkedArray, kind: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The array that `cells` cut up, and its edges; null cells are empty."""
+    data, offsets = flat(column)
+    return data.view(kind), offsets // np.dtype(kind).itemsize
+
+
+def filled(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pieces hold anything, and the edges of these."""
+    some = np.flatnonzero(np.diff(edges))
+    return some, np.append(edges[some], edges[-1])
+
+
+ANCHORS = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary())])
 AGAIN = pa.schema([("chunk", pa.int64()), ("keys", pa.binary())])
 SENT = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), *((x, pa.binary()) for x in ("count", "anchor", "weight", "values"))])
 FOUND = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("at", pa.binary()), ("weight", pa.binary())])
@@ -173,10 +187,8 @@ def ddl(schema: pa.Schema) -> str:
 
 def solve_group(table: pa.Table, w: Windows, kind: np.dtype) -> pa.Table:
     """Weights of all windows of one group, for each chunk that sent some of them."""
-    parts = {n: [np.frombuffer(x, t) for x in table.column(n).to_pylist()]
-             for n, t in (("count", np.uint8), ("anchor", np.uint32), ("weight", np.int64), ("values", kind))}
-    sent = [len(x) for x in parts["count"]]
-    count, anchor, weight, values = (np.concatenate(parts[n]) for n in parts)
+    count, edges = opened(table.column("count"), np.uint8)
+    anchor, weight, values = (opened(table.column(n), t)[0] for n, t in (("anchor", np.uint32), ("weight", np.int64), ("values", kind)))
     size = count.astype(np.int64) + w.length - 1
     begin = np.cumsum(size) - size
     digest = Rolling(values.astype(np.uint64) + np.uint64(1)).spans(begin, begin + size)
@@ -198,27 +210,23 @@ def solve_group(table: pa.Table, w: Windows, kind: np.dtype) -> pa.Table:
     if len(rest):
         lengths = size[first[rest]]
         offsets = np.concatenate([[0], np.cumsum(lengths)])
-        pick = np.arange(offsets[-1]) + np.repeat(begin[first[rest]] - offsets[:-1], lengths)
-        group = w.solve(values[pick], offsets, w.length)
-        place = np.arange(windows[rest].sum()) + np.repeat(at[rest] - (np.cumsum(windows[rest]) - windows[rest]), windows[rest])
+        group = w.solve(values[stretches(begin[first[rest]], lengths)], offsets, w.length)
+        place = stretches(at[rest], windows[rest])
         order = np.argsort(group, kind="stable")
         edge = np.ones(len(order), bool)
         edge[1:] = group[order][1:] != group[order][:-1]
         merged = w.combine.reduceat(result[place][order], np.flatnonzero(edge))
         result[place[order]] = merged[np.cumsum(edge) - 1]
-    rows: dict[str, list] = {n: [] for n in FOUND.names}
-    done = 0
-    for chunk, bucket, n in zip(table.column("chunk").to_pylist(), table.column("bucket").to_pylist(), sent):
-        own = number[done : done + n]
-        done += n
-        lengths = windows[own]
-        offsets = np.cumsum(lengths) - lengths
-        weights = result[np.arange(lengths.sum()) + np.repeat(at[own] - offsets, lengths)]
-        change = np.ones(len(weights), bool)
-        change[1:] = weights[1:] != weights[:-1]
-        for name, x in zip(FOUND.names, (chunk, bucket, np.flatnonzero(change).astype(np.int32).tobytes(), weights[change].tobytes())):
-            rows[name].append(x)
-    return binary(rows, FOUND)
+    # What every wording sent gets back, as weights and the windows from which they hold.
+    weights = result[stretches(at[number], windows[number])]
+    rows = np.concatenate([[0], np.cumsum(windows[number])])[edges]
+    change = np.ones(len(weights), bool)
+    change[1:] = weights[1:] != weights[:-1]
+    change[rows[:-1]] = True
+    since = np.flatnonzero(change)
+    edges = np.searchsorted(since, rows)
+    own = (since - np.repeat(rows[:-1], np.diff(edges))).astype(np.int32)
+    return pa.table([table.column("chunk"), table.column("bucket"), cells(own, edges), cells(weights[since], edges)], schema=FOUND)
 
 
 def repeated_windows(docs: DataFrame, w: Windows, kind: np.dtype, report: Callable, schema: str | StructType,
@@ -237,73 +245,62 @@ def repeated_windows(docs: DataFrame, w: Windows, kind: np.dtype, report: Callab
 
     def anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         found = runs(w.split(ordered(table)), w.length, w.gram)
-        keys, at, times = np.unique(short_key(found.anchor, groups), return_index=True, return_counts=True)
-        rows: dict[str, list] = {n: [] for n in ANCHORS.names}
-        order, parts = by_group(keys >> 32, groups)
-        for g, a, b in parts:
-            own = order[a:b]
-            for name, x in zip(ANCHORS.names, (key[0].as_py(), g, keys[own].astype(np.uint32).tobytes(), np.packbits(times[own] > 1).tobytes())):
-                rows[name].append(x)
-        return binary(rows, ANCHORS)
+        keys, times = np.unique(short_key(found.anchor, groups), return_counts=True)
+        keys = np.repeat(keys, np.minimum(times, 2))  # twice, if the chunk alone has it again
+        some, edges = filled(np.searchsorted(keys, np.arange(groups + 1) << 32))
+        return pa.table([np.full(len(some), key[0].as_py()), some, cells(keys.astype(np.uint32), edges)], schema=ANCHORS)
 
     def again(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.uint32) for x in table.column("keys").to_pylist()]
-        twice = np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=len(p)) for x, p in zip(table.column("twice").to_pylist(), parts)])
-        every = np.concatenate(parts)
-        order = np.argsort(every, kind="stable")
-        same = every[order][1:] == every[order][:-1]
-        twice = twice.astype(bool)
-        hit = twice[order]
-        hit[1:] |= same
-        hit[:-1] |= same
-        twice[order] = hit
-        edges = np.cumsum([0, *map(len, parts)])
-        rows: dict[str, list] = {"chunk": [], "keys": []}
-        for chunk, part, a, b in zip(table.column("chunk").to_pylist(), parts, edges, edges[1:]):
-            if twice[a:b].any():
-                rows["chunk"].append(chunk)
-                rows["keys"].append((key[0].as_py() << 32 | part[twice[a:b]].astype(np.int64)).tobytes())
-        return binary(rows, AGAIN)
+        every, edges = opened(table.column("keys"), np.uint32)
+        order = np.sort(every.astype(np.uint64) << np.uint64(32) | np.arange(len(every), dtype=np.uint64))
+        same = order[1:] >> np.uint64(32) == order[:-1] >> np.uint64(32)
+        place = (order & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        hit = np.zeros(len(every), bool)
+        hit[place[1:][same]] = hit[place[:-1][same]] = True
+        some, edges = filled(np.concatenate([[0], np.cumsum(hit)])[edges])
+        return pa.table([table.column("chunk").take(pa.array(some)), cells(key[0].as_py() << 32 | every[hit].astype(np.int64), edges)], schema=AGAIN)
 
     def look_up(table: pa.Table, replies: pa.Table) -> tuple[pa.Table, Chunk, np.ndarray, Wordings]:
         table = ordered(table)
         chunk, ids = w.split(table), ids_of(table)
-        keys = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int64) for x in replies.column("keys").to_pylist() if x)])
+        keys, _ = opened(replies.column("keys"), np.int64)
         return table, chunk, ids, wordings(chunk, ids, w, keys, groups)
 
+    def by_group(found: Wordings) -> tuple[np.ndarray, np.ndarray]:
+        """The wordings in the order of their groups, and where each group begins."""
+        group = group_of(found.anchor, groups)
+        order = np.argsort(group, kind="stable")
+        return order, np.searchsorted(group[order], np.arange(groups + 1))
+
     def send(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
-        rows: dict[str, list] = {n: [] for n in SENT.names}
-        if table.num_rows:
-            _, chunk, _, found = look_up(table, replies)
-            order, parts = by_group(group_of(found.anchor, groups), groups)
-            for g, a, b in parts:
-                own = order[a:b]
-                size = found.count[own] + w.length - 1
-                pick = np.arange(size.sum()) + np.repeat(found.start[own] - (np.cumsum(size) - size), size)
-                for name, x in zip(SENT.names, (key[0].as_py(), g, found.count[own].astype(np.uint8).tobytes(),
-                                                found.anchor[own].astype(np.uint32).tobytes(), found.weight[own].tobytes(), chunk.values[pick].astype(kind).tobytes())):
-                    rows[name].append(x)
-        return binary(rows, SENT)
+        if not table.num_rows:
+            return SENT.empty_table()
+        _, chunk, _, found = look_up(table, replies)
+        order, edges = by_group(found)
+        some, edges = filled(edges)
+        size = found.count[order] + w.length - 1
+        values = chunk.values[stretches(found.start[order], size)].astype(kind)
+        return pa.table([np.full(len(some), key[0].as_py()), some, cells(found.count[order].astype(np.uint8), edges),
+                         cells(found.anchor[order].astype(np.uint32), edges), cells(found.weight[order], edges),
+                         cells(values, np.concatenate([[0], np.cumsum(size)])[edges])], schema=SENT)
 
     def finish(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
         table, chunk, ids, found = look_up(table, replies)
-        weights = np.zeros(found.count.sum(), np.int64)
         at = np.cumsum(found.count) - found.count
-        answers = {g: (np.frombuffer(a, np.int32), np.frombuffer(x, np.int64)) for g, a, x in zip(*(replies.column(n).to_pylist() for n in ("bucket", "at", "weight"))) if a}
-        order, parts = by_group(group_of(found.anchor, groups), groups)
-        for g, a, b in parts:
-            own = order[a:b]
-            count = found.count[own]
-            place = np.arange(count.sum()) + np.repeat(at[own] - (np.cumsum(count) - count), count)
-            edge, value = answers[g]
-            weights[place] = np.repeat(value, np.diff(np.append(edge, len(place))))
+        order, edges = by_group(found)
+        # Answers come for each group that was sent something, about its windows in the order sent.
+        answers = replies.filter(replies.column("bucket").is_valid()).sort_by("bucket")
+        since, cut = opened(answers.column("at"), np.int32)
+        value, _ = opened(answers.column("weight"), np.int64)
+        begin = np.concatenate([[0], np.cumsum(found.count[order])])
+        since = since + np.repeat(begin[edges[answers.column("bucket").to_numpy()]], np.diff(cut))
+        weights = np.zeros(begin[-1], np.int64)
+        weights[stretches(at[order], found.count[order])] = np.repeat(value, np.diff(np.append(since, begin[-1])))
 
         def covered(test: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
             runs_, size = found.runs, found.runs.count
-            shift = np.cumsum(size) - size
-            step = np.arange(size.sum())
-            window = step + np.repeat(runs_.start - shift, size)
-            weight = weights[step + np.repeat(at[found.of_run] - shift, size)]
+            window = stretches(runs_.start, size)
+            weight = weights[stretches(at[found.of_run], size)]
             hit = window[test(weight, np.repeat(ids[runs_.owner], size))]
             marks = np.bincount(hit, minlength=len(chunk.codes) + 1) - np.bincount(hit + w.length, minlength=len(chunk.codes) + 1)
             return np.cumsum(marks)[: len(chunk.codes)] > 0

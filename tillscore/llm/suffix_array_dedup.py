@@ -18,6 +18,21 @@ from tillscore.llm.symbols import BYTE_CODES, flat
 from tillscore.sources.tables import read_table
 
 
+def in_order(high: np.ndarray, low: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places sorted by two numbers of `bits` bits, then by place; and which differ from the one before."""
+    if 3 * bits <= 64:  # both numbers and the place fit one: sorting that is much faster than sorting places
+        shift = np.uint64(bits)
+        key = np.sort((high << shift | low) << shift | np.arange(len(high), dtype=np.uint64))
+        order, key = (key & np.uint64((1 << bits) - 1)).astype(np.int64), key >> shift
+    else:
+        key = high << np.uint64(32) | low
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+    new = np.ones(len(key), bool)
+    new[1:] = key[1:] != key[:-1]
+    return order, new
+
+
 def suffix_order(text: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray:
     """Suffixes in order, by prefix doubling; 0 ends a passage, and ties keep text order.
 
@@ -25,7 +40,6 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray
     """
     n = len(text)
     left = ends - np.arange(n)
-    key = np.zeros(n, np.uint64)
 
     def ahead(values: np.ndarray, k: int) -> np.ndarray:
         """The value k places on, or 0 past the passage's end."""
@@ -34,19 +48,14 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, longest: int) -> np.ndarray
             shifted[: n - k] = np.where(left[: n - k] >= k, values[k:], 0)
         return shifted
 
-    for k in range(7):
-        key = key << np.uint64(9) | ahead(text, k)
-    width = 7
+    rank = text.astype(np.uint64) << np.uint64(9) | ahead(text, 1)
+    width = 2
     while True:
-        order = np.argsort(key, kind="stable")
-        new = np.ones(n, bool)
-        new[1:] = key[order][1:] != key[order][:-1]
+        order, new = in_order(rank, ahead(rank, width), max(18, n.bit_length()))
+        width *= 2
         if width > longest or new.all():
             return order
-        rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(new)
-        key = rank << np.uint64(32) | ahead(rank, width)
-        width *= 2
 
 
 def equal_prefix_groups(values: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
@@ -69,13 +78,17 @@ def equal_prefix_groups(values: np.ndarray, offsets: np.ndarray, length: int) ->
     boundary = np.ones(n, bool)
     boundary[1:] = (first[1:] != first[:-1]) | (first[1:] == 0)
     open_ = np.flatnonzero(~boundary)
+    low, high, gone = source[open_ - 1], source[open_], 0
     for _ in range(length - 1):
         if not len(open_):
             break
         seen = np.cumsum(boundary, dtype=np.int32)
-        split = seen[source[open_]] > seen[source[open_ - 1]]
+        split = seen.take(high) != seen.take(low)
         boundary[open_[split]] = True
-        open_ = open_[~split]
+        gone += np.count_nonzero(split)
+        if gone > len(open_) / 8:  # those split before stay split, so they need not be dropped each time
+            together = np.flatnonzero(~split)
+            open_, low, high, gone = open_.take(together), low.take(together), high.take(together), 0
     group = np.cumsum(boundary)
     windows = sizes - length + 1
     start = np.arange(windows.sum()) + np.repeat(offsets[:-1] + np.arange(passages) - (np.cumsum(windows) - windows), windows)
