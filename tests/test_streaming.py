@@ -10,6 +10,7 @@ from example import EXAMPLE, lines_df, tier_rows_df, uploads_df
 from tillscore.plans import analytics, lines, scorecard
 from tillscore.sources.tables import read_table
 from tillscore.streaming import jobs
+from tillscore.streaming.lines import state_root
 
 
 def _same(got, expected):
@@ -38,6 +39,17 @@ def test_stream_matches_batch_over_several_batches(spark, sf0001, scratch):
     _same(jobs.stream_ingest_lines(spark, src, max_files=1), lines.current_lines_job(spark, sf0001))
 
 
+def test_lines_land_as_they_are_read(spark, scratch):
+    """Lines of two days in one file stay in one file: they are not dealt out by day."""
+    src = os.path.join(scratch, "in")
+    lines_df(spark).coalesce(1).write.parquet(f"{src}/pos_lines.parquet")
+    uploads_df(spark).write.parquet(f"{src}/sales_uploads.parquet")
+    _same(jobs.stream_ingest_lines(spark, src), lines.current_lines_job(spark, src))
+    landed = spark.read.parquet(f"{state_root(spark, 'stream_ingest_lines', src)}/landed/lines")
+    assert landed.select("sale_date").distinct().count() > 1
+    assert landed.select(F.input_file_name()).distinct().count() == 1
+
+
 def test_stream_reports_follow_new_files(spark, sf0001, scratch):
     src = os.path.join(scratch, "in")
     pos = read_table(spark, sf0001, "pos_lines")

@@ -42,7 +42,7 @@ def stream_employee_daily(spark: SparkSession, data_dir: str, max_files: int | N
         (result.withColumn("part_day", F.col("day")).hint("rebalance", "part_day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("part_day").parquet(out))
 
-    L.run(spark, data_dir, data_dir, root, on_batch=update, max_files=max_files)
+    L.run(spark, data_dir, data_dir, root, on_batch=update, max_files=max_files, by_day=True)
     return spark.read.parquet(out).drop("part_day").filter("emp_name IS NOT NULL")
 
 

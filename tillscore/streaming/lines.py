@@ -86,26 +86,34 @@ def tagged_stream(spark: SparkSession, lines_dir: str, uploads_dir: str, max_fil
     return lines.unionByName(ups, allowMissingColumns=True)
 
 
-def land_batch(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame]:
-    """Writes one micro-batch's lines and uploads to its own folders (replaced on replay)."""
-    lines = batch.filter(F.col("kind") == "line").select(
-        *LINE_COLUMNS, F.to_date(P.sale_timestamp("sale_date")).alias("day"))
+def land_batch(batch: DataFrame, batch_id: int, root: str, by_day: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Writes one micro-batch's lines and uploads to its own folders (replaced on replay).
+
+    ``by_day`` sorts the lines by sale day, for reports that recompute single days.
+    """
+    lines = batch.filter(F.col("kind") == "line").select(*LINE_COLUMNS)
     ups = batch.filter(F.col("kind") == "upload").select("upload_id", "file_name", "uploaded_at", "uploaded_by",
                                                          "period_from", "period_to")
-    # Lines land partitioned by sale day, so day-scoped recomputation reads only its days.  Rebalancing
-    # gives a day one file, or several if it is large, instead of one from every task.
-    lines.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{root}/landed/lines/batch_id={batch_id}")
+    folder = f"{root}/landed/lines/batch_id={batch_id}"
+    if by_day:
+        # Partitioned by sale day, so day-scoped recomputation reads only its days.  Rebalancing
+        # gives a day one file, or several if it is large, instead of one from every task.
+        lines = lines.withColumn("day", F.to_date(P.sale_timestamp("sale_date"))).hint("rebalance", "day")
+        lines.write.mode("overwrite").partitionBy("day").parquet(folder)
+    else:
+        # All in the partition without a day: lines are written where they are read, neither shuffled nor sorted.
+        lines.write.mode("overwrite").parquet(f"{folder}/day=__HIVE_DEFAULT_PARTITION__")
     ups.write.mode("overwrite").parquet(f"{root}/landed/uploads/batch_id={batch_id}")
     spark = batch.sparkSession
     # A batch may hold lines or uploads only: the schemas are known, not read from the files.
-    return (spark.read.schema(f"{LINE_SCHEMA}, day date").parquet(f"{root}/landed/lines/batch_id={batch_id}"),
+    return (spark.read.schema(f"{LINE_SCHEMA}, day date").parquet(folder),
             spark.read.schema(UPLOAD_SCHEMA).parquet(f"{root}/landed/uploads/batch_id={batch_id}"))
 
 
 def landed(spark: SparkSession, root: str, with_day: bool = False) -> tuple[DataFrame, DataFrame]:
     """All landed lines and uploads so far (empty frames before the first batch).
 
-    ``with_day`` keeps the lines' ``day`` partition column for pruning.
+    ``with_day`` keeps the ``day`` partition column of lines that landed by day, for pruning.
     """
     lines = stored_table(spark, f"{root}/landed/lines", f"{LINE_SCHEMA}, day date")
     return (lines if with_day else lines.drop("day")), stored_table(spark, f"{root}/landed/uploads", UPLOAD_SCHEMA)
@@ -118,14 +126,14 @@ def resolved_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run(spark: SparkSession, lines_dir: str, uploads_dir: str, root: str, on_batch=None,
-        max_files: int | None = None) -> None:
+        max_files: int | None = None, by_day: bool = False) -> None:
     """Processes every available input file in micro-batches, then stops.
 
     ``on_batch(batch_lines, batch_uploads, batch_id)`` runs after a batch is
     landed; it must be idempotent, as a batch can be replayed after a restart.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_lines, new_ups = land_batch(batch, batch_id, root)
+        new_lines, new_ups = land_batch(batch, batch_id, root, by_day)
         if on_batch is not None:
             on_batch(new_lines, new_ups, batch_id)
 
