@@ -3,14 +3,16 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_equal
 from example import EXAMPLE, lines_df, tier_rows_df, uploads_df
+from tillscore.functions.parsing import sale_timestamp
 from tillscore.plans import analytics, lines, scorecard
 from tillscore.sources.tables import read_table
 from tillscore.streaming import jobs
-from tillscore.streaming.lines import state_root
+from tillscore.streaming.lines import landed, state_root
 
 
 def _same(got, expected):
@@ -39,17 +41,29 @@ def test_stream_matches_batch_over_several_batches(spark, sf0001, scratch):
     _same(jobs.stream_ingest_lines(spark, src, max_files=1), lines.current_lines_job(spark, sf0001))
 
 
-def test_lines_land_as_they_are_read(spark, scratch):
+@pytest.mark.parametrize("name, job", [("stream_ingest_lines", lines.current_lines_job),
+                                       ("stream_employee_daily", analytics.employee_daily_activity)])
+def test_lines_land_as_they_are_read(spark, scratch, name, job):
     """Lines of two days in one file stay in one file: they are not dealt out by day."""
     src = os.path.join(scratch, "in")
     lines_df(spark).coalesce(1).write.parquet(f"{src}/pos_lines.parquet")
     uploads_df(spark).write.parquet(f"{src}/sales_uploads.parquet")
-    _same(jobs.stream_ingest_lines(spark, src), lines.current_lines_job(spark, src))
-    landed = spark.read.parquet(f"{state_root(spark, 'stream_ingest_lines', src)}/landed/lines")
+    _same(getattr(jobs, name)(spark, src), job(spark, src))
+    landed = spark.read.parquet(f"{state_root(spark, name, src)}/landed/lines")
     assert landed.select("sale_date").distinct().count() > 1
     assert landed.select(F.input_file_name()).distinct().count() == 1
 
 
+def test_lines_of_some_days(spark, scratch):
+    """Days are found in files and in the folder names of lines that landed by day."""
+    rows = lines_df(spark).withColumn("sale_day", F.to_date(sale_timestamp("sale_date")))
+    rows.write.parquet(f"{scratch}/landed/lines/batch_id=1/day=__HIVE_DEFAULT_PARTITION__")
+    rows.withColumnRenamed("sale_day", "day").write.partitionBy("day").parquet(f"{scratch}/landed/lines/batch_id=0")
+    days = sorted(r["sale_day"] for r in rows.select("sale_day").distinct().collect())
+    for some in (days[:1], days[-1:], [days[0], days[-1], dt.date(1999, 1, 1)], []):
+        assert landed(spark, scratch, some)[0].count() == 2 * rows.filter(F.col("sale_day").isin(some)).count()
+
+
 def test_stream_reports_follow_new_files(spark, sf0001, scratch):
     src = os.path.join(scratch, "in")
     pos = read_table(spark, sf0001, "pos_lines")

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscore.operators.period import typed_lines, with_sale_time
+from tillscore.operators.period import typed_current_lines
 from tillscore.plans.analytics import daily_activity
 from tillscore.plans.scorecard import PERIOD, score_lines
-from tillscore.sources.lines import LINE_COLUMNS, current_lines
 from tillscore.sources.tables import read_table
 from tillscore.streaming import lines as L
 
@@ -31,14 +30,11 @@ def stream_employee_daily(spark: SparkSession, data_dir: str, max_files: int | N
     out = f"{root}/published"
 
     def update(new_lines: DataFrame, new_ups: DataFrame, batch_id: int) -> None:
-        # Touched days: at most the calendar days of the data, broadcast to prune day partitions.
         days = L.touched_days(spark, root, new_lines, new_ups)
-        landed, ups = L.landed(spark, root, with_day=True)
-        landed = landed.join(F.broadcast(days), "day", "left_semi").drop("day")
-        lines = with_sale_time(current_lines(landed, ups).select(*LINE_COLUMNS))
-        result = daily_activity(typed_lines(lines))
+        result = daily_activity(typed_current_lines(*L.landed(spark, root, days)))
         # A row without a name for every touched day replaces the totals of days that are now empty.
-        result = result.unionByName(days, allowMissingColumns=True)
+        touched = spark.createDataFrame([(day,) for day in days], "day date")
+        result = result.unionByName(touched, allowMissingColumns=True)
         (result.withColumn("part_day", F.col("day")).hint("rebalance", "part_day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("part_day").parquet(out))
 

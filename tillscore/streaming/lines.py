@@ -31,6 +31,8 @@ LINE_SCHEMA = ("upload_id bigint, line_no bigint, sale_date string, full_name st
                "position_name string, branch_name string, pos_no string, receipt_no string, sales_price string, "
                "quantity string, customer_group string, material_desc string, sale_hour string")
 UPLOAD_SCHEMA = SCHEMAS["sales_uploads"]
+# ``sale_day`` stands in the files of reports by day, ``day`` in the folder names of lines that landed by day.
+LANDED_SCHEMA = f"{LINE_SCHEMA}, sale_day date, day date"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -89,34 +91,48 @@ def tagged_stream(spark: SparkSession, lines_dir: str, uploads_dir: str, max_fil
 def land_batch(batch: DataFrame, batch_id: int, root: str, by_day: bool = False) -> tuple[DataFrame, DataFrame]:
     """Writes one micro-batch's lines and uploads to its own folders (replaced on replay).
 
-    ``by_day`` sorts the lines by sale day, for reports that recompute single days.
+    ``by_day`` notes each line's sale day, for reports that recompute single days.
     """
     lines = batch.filter(F.col("kind") == "line").select(*LINE_COLUMNS)
     ups = batch.filter(F.col("kind") == "upload").select("upload_id", "file_name", "uploaded_at", "uploaded_by",
                                                          "period_from", "period_to")
     folder = f"{root}/landed/lines/batch_id={batch_id}"
     if by_day:
-        # Partitioned by sale day, so day-scoped recomputation reads only its days.  Rebalancing
-        # gives a day one file, or several if it is large, instead of one from every task.
-        lines = lines.withColumn("day", F.to_date(P.sale_timestamp("sale_date"))).hint("rebalance", "day")
-        lines.write.mode("overwrite").partitionBy("day").parquet(folder)
-    else:
-        # All in the partition without a day: lines are written where they are read, neither shuffled nor sorted.
-        lines.write.mode("overwrite").parquet(f"{folder}/day=__HIVE_DEFAULT_PARTITION__")
+        # Exports are in order of time, so most parts of a file hold few days and can be skipped for others.
+        lines = lines.withColumn("sale_day", F.to_date(P.sale_timestamp("sale_date")))
+    # All in the partition without a day: lines are written where they are read, neither shuffled nor sorted.
+    lines.write.mode("overwrite").parquet(f"{folder}/day=__HIVE_DEFAULT_PARTITION__")
     ups.write.mode("overwrite").parquet(f"{root}/landed/uploads/batch_id={batch_id}")
     spark = batch.sparkSession
     # A batch may hold lines or uploads only: the schemas are known, not read from the files.
-    return (spark.read.schema(f"{LINE_SCHEMA}, day date").parquet(folder),
+    return (spark.read.schema(LANDED_SCHEMA).parquet(folder),
             spark.read.schema(UPLOAD_SCHEMA).parquet(f"{root}/landed/uploads/batch_id={batch_id}"))
 
 
-def landed(spark: SparkSession, root: str, with_day: bool = False) -> tuple[DataFrame, DataFrame]:
-    """All landed lines and uploads so far (empty frames before the first batch).
+def landed(spark: SparkSession, root: str, days: list[dt.date] | None = None) -> tuple[DataFrame, DataFrame]:
+    """All landed lines and uploads so far (empty frames before the first batch), or only lines of the given sale days."""
+    lines = stored_table(spark, f"{root}/landed/lines", LANDED_SCHEMA)
+    if days is not None:
+        # Whole folders are left out by ``day``, parts of files by ``sale_day``.
+        lines = of_days(lines, "day", days).unionByName(of_days(lines.filter("day IS NULL"), "sale_day", days))
+    return lines.select(*LINE_COLUMNS), stored_table(spark, f"{root}/landed/uploads", UPLOAD_SCHEMA)
 
-    ``with_day`` keeps the ``day`` partition column of lines that landed by day, for pruning.
+
+def of_days(lines: DataFrame, column: str, days: list[dt.date]) -> DataFrame:
+    """Lines whose ``column`` is one of ``days``.
+
+    Late lines lie far from the others, so the scan gets a range for each stretch of days, not one over all.
     """
-    lines = stored_table(spark, f"{root}/landed/lines", f"{LINE_SCHEMA}, day date")
-    return (lines if with_day else lines.drop("day")), stored_table(spark, f"{root}/landed/uploads", UPLOAD_SCHEMA)
+    stretches = []
+    for day in sorted(days):
+        if stretches and day - stretches[-1][1] <= dt.timedelta(days=31):
+            stretches[-1][1] = day
+        else:
+            stretches.append([day, day])
+    near = F.lit(False)
+    for first, last in stretches:
+        near = near | F.col(column).between(F.lit(first), F.lit(last))
+    return lines.filter(near & F.col(column).isin(days))
 
 
 def resolved_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -142,14 +158,17 @@ def run(spark: SparkSession, lines_dir: str, uploads_dir: str, root: str, on_bat
     q.awaitTermination()
 
 
-def touched_days(spark: SparkSession, root: str, new_lines: DataFrame, new_ups: DataFrame) -> DataFrame:
-    """Sale days whose results a batch can change: days of its lines and of lines it superseded."""
-    days = new_lines.select("day")
-    lines, ups = landed(spark, root, with_day=True)
+def touched_days(spark: SparkSession, root: str, new_lines: DataFrame, new_ups: DataFrame) -> list[dt.date]:
+    """Sale days whose results a batch can change: days of its lines and of lines it superseded.
+
+    At most the calendar days of the data.
+    """
+    lines, ups = stored_table(spark, f"{root}/landed/lines", LANDED_SCHEMA), landed(spark, root)[1]
     files = new_ups.select("file_name").distinct()
     replaced = (upload_status(ups).join(files, "file_name").filter("superseded").select("upload_id"))
-    old = lines.join(replaced, "upload_id").select("day")
-    return days.unionByName(old).filter(F.col("day").isNotNull()).distinct()
+    old = lines.join(replaced, "upload_id")
+    days = new_lines.unionByName(old.select(*new_lines.columns)).select(F.coalesce("day", "sale_day").alias("day"))
+    return [row["day"] for row in days.filter("day IS NOT NULL").distinct().collect()]
 
 
 def period_touched(new_lines: DataFrame, new_ups: DataFrame, start: str, end: str) -> bool:
